@@ -169,7 +169,8 @@ def guarded_corr(x: Column, y: Column) -> Column:
     xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     sx, sy = F.stddev_pop(xs), F.stddev_pop(ys)
     r = F.when((F.count(xs) >= 2) & (sx > 0) & (sy > 0), F.covar_pop(xs, ys) / (sx * sy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # clamp rounding overshoot; greatest/least skip nulls, so guard them
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
