@@ -234,9 +234,11 @@ def flag_duplicates(df: DataFrame, cols: Sequence[str] | None = None, flag: str
     """Flag every member of a duplicate group (``keep='none'``), or all but
     one (``keep='first'``, the first by the key columns themselves)."""
     cols = list(cols or df.columns)
-    groups = duplicate_groups(df, cols).withColumn(flag, F.lit(True))
-    out = df.join(groups.drop("n_copies"), on=[df[c].eqNullSafe(groups[c]) for c in cols], how="left")
-    out = out.select(*[df[c] for c in df.columns], F.coalesce(groups[flag], F.lit(False)).alias(flag))
+    groups = duplicate_groups(df, cols).select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
+                                               F.lit(True).alias("_dup"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cols)]
+    out = df.join(groups, on=cond, how="left")
+    out = out.select(*df.columns, F.coalesce(F.col("_dup"), F.lit(False)).alias(flag))
     if keep == "first":
         w = Window.partitionBy(*cols).orderBy(*cols)
         out = out.withColumn(flag, F.col(flag) & (F.row_number().over(w) > 1))
