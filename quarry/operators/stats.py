@@ -226,3 +226,17 @@ def rank_groups(stats: DataFrame, order: Sequence[Column], top: int | None = Non
     """
     src = stats.orderBy(*order).limit(top) if top else stats
     return src.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def keep_frequent_groups(df: DataFrame, key: str, min_count: int = 5) -> DataFrame:
+    """Rows whose key occurs at least ``min_count`` times (a semi join to the counts)."""
+    keep = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count).select(key)
+    return df.join(keep, key, "left_semi")
+
+
+def keep_top_groups(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Rows of the n most frequent keys (ties by key ascending)."""
+    top = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .orderBy(F.col("_n").desc(), key).limit(n).select(key))
+    # at most n keys
+    return df.join(F.broadcast(top), key, "left_semi")

@@ -348,8 +348,7 @@ def _developers(spark, data_dir, extra=("price",)) -> DataFrame:
 
 def developer_premium(spark: SparkSession, data_dir: str, min_rows: int = 5, top: int = 10) -> DataFrame:
     df = _developers(spark, data_dir).where(F.col("price").isNotNull())
-    keep = df.groupBy("developer").count().where(F.col("count") >= min_rows).select("developer")
-    kept = df.join(keep, "developer", "left_semi")
+    kept = st.keep_frequent_groups(df, "developer", min_rows)
     return cmp.premium_vs_overall(kept, "developer", "price", top=top).select(
         "developer", "n_rows", "median_price", "uplift_pct")
 
