@@ -35,7 +35,7 @@ def sum_revenue(alias: str = "total_revenue") -> Column:
 def current_state(feed: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
-    A hash aggregate with ``max_by`` (partial aggregation before the shuffle)
+    An aggregate with ``max_by`` (partial aggregation before the shuffle)
     instead of a window sort, so late or repeated rows cost one pass.
     """
     cols = [c for c in feed.columns if c != key]
@@ -49,11 +49,19 @@ def distinct_lines(lines: DataFrame, key: Sequence[str] = ("order_id", "item_id"
 
 
 def build_fact(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order-line fact; lines without a current order or a product vanish."""
-    cur = current_state(orders).select(
+    """Order-line fact; lines without a current order or a product vanish.
+
+    Only the order columns the fact needs enter the current-state aggregate
+    (a struct would otherwise defeat column pruning).  Lines are partitioned
+    by order_id once: that shuffle serves both the de-duplication on
+    (order_id, item_id) and the join to the orders, which are grouped by
+    order_id as well.
+    """
+    cur = current_state(orders.select("order_id", "shopper_id", "store_id", "staff_id", "order_date",
+                                      "updated_at")).select(
         "order_id", F.col("shopper_id").alias("customer_id"), "store_id", "staff_id", "order_date")
     prod = products.select("product_id", "brand_id", "category_id")
-    return (distinct_lines(lines)
+    return (distinct_lines(lines.repartition("order_id"))
             .join(cur, "order_id", "inner")
             .join(prod, "product_id", "inner")
             .select(*FACT_COLUMNS))
