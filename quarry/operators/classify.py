@@ -57,7 +57,7 @@ def _with_vector(df: DataFrame, features: str, w, b) -> DataFrame:
 
 def fit_svm_one_vs_all(train: DataFrame, features: str, label: str, classes: Sequence[str],
                        c: float = 100.0, gamma: float = 0.01, n_features: int = 128, seed: int = 42,
-                       max_iter: int = 100, parallelism: int = 4):
+                       max_iter: int = 100, parallelism: int = 4, tol: float = 1e-4):
     """One linear SVM on Fourier features per class against the rest."""
     dim = len(train.select(features).first()[0])
     w, b = rff_params(dim, gamma, n_features, seed)
@@ -67,7 +67,7 @@ def fit_svm_one_vs_all(train: DataFrame, features: str, label: str, classes: Seq
     def fit(cls):
         d = data.withColumn("_y", (F.col(label) == cls).cast("double"))
         return LinearSVC(featuresCol="_fv", labelCol="_y", regParam=1.0 / (c * n), maxIter=max_iter,
-                         standardization=False).fit(d)
+                         tol=tol, standardization=False).fit(d)
 
     with ThreadPoolExecutor(parallelism) as pool:
         models = list(pool.map(fit, classes))
@@ -78,7 +78,7 @@ def fit_svm_one_vs_all(train: DataFrame, features: str, label: str, classes: Seq
 
 def fit_svm_one_vs_one(train: DataFrame, features: str, label: str, classes: Sequence[str],
                        c: float = 50.0, gamma: float = 0.01, n_features: int = 128, seed: int = 42,
-                       max_iter: int = 100, parallelism: int = 6):
+                       max_iter: int = 100, parallelism: int = 6, tol: float = 1e-4):
     """One linear SVM on Fourier features per pair of classes."""
     dim = len(train.select(features).first()[0])
     w, b = rff_params(dim, gamma, n_features, seed)
@@ -90,7 +90,7 @@ def fit_svm_one_vs_one(train: DataFrame, features: str, label: str, classes: Seq
         d = data.where(F.col(label).isin(a, bb)).withColumn("_y", (F.col(label) == a).cast("double"))
         n = d.count()
         return LinearSVC(featuresCol="_fv", labelCol="_y", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter,
-                         standardization=False).fit(d)
+                         tol=tol, standardization=False).fit(d)
 
     with ThreadPoolExecutor(parallelism) as pool:
         models = list(pool.map(fit, pairs))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from quarry.functions.text import is_missing_text, parse_decimal
+from quarry.operators.quantiles import quantile_values
 
 
 def _is_float(df: DataFrame, col: str) -> bool:
@@ -134,8 +135,8 @@ def impute_mean(df: DataFrame, col: str, flag: str | None = None, out_flag: str
 
 def impute_median(df: DataFrame, col: str, flag: str | None = None, out_flag: str = "imputed") -> DataFrame:
     """As ``impute_mean`` with the exact median of present values."""
-    present = F.when(~missing_value(df, col), F.col(col))
-    median = _scalar(df, F.percentile(present, 0.5))
+    q = quantile_values(df, col, [0.5])
+    median = q[0] if q else None
     cond = missing_value(df, col) if flag is None else F.col(flag)
     if median is None:
         return df.withColumn(out_flag, F.lit(False))
@@ -171,11 +172,11 @@ def repair(df: DataFrame, flag: str, col: str, action: str) -> DataFrame:
 def iqr_fences(df: DataFrame, col: str, factor: float = 5.0) -> tuple[float, float] | None:
     """(lower, upper) = (p25 - f*IQR, p75 + f*IQR) over present values.
 
-    Quartiles are exact with linear interpolation.  None when no value.
+    Quartiles are exact with linear interpolation, computed without merging
+    the column in one task (see ``quantiles``).  None when no value.
     """
-    present = F.when(~missing_value(df, col), F.col(col))
-    q = _scalar(df, F.percentile(present, [0.25, 0.75]))
-    if q is None or q[0] is None:
+    q = quantile_values(df, col, [0.25, 0.75])
+    if q is None:
         return None
     iqr = q[1] - q[0]
     return q[0] - factor * iqr, q[1] + factor * iqr
@@ -209,11 +210,10 @@ def outliers_zscore(df: DataFrame, col: str, threshold: float = 3.5, flag: str =
 
 def quantile_trim(df: DataFrame, col: str, q: float) -> DataFrame:
     """Keep rows strictly below the column's q quantile (drops nulls too)."""
-    present = F.when(~missing_value(df, col), F.col(col))
-    cut = _scalar(df, F.percentile(present, q))
+    cut = quantile_values(df, col, [q])
     if cut is None:
         return df.limit(0)
-    return df.where(F.col(col) < F.lit(cut))
+    return df.where(F.col(col) < F.lit(cut[0]))
 
 
 # --- duplicates ------------------------------------------------------------------

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.binning import clamp_width_bucket
+from quarry.operators.quantiles import quantiles
 
 
 def quantile(col: str | Column, q, accuracy: int | None = None) -> Column:
@@ -31,18 +32,26 @@ def median(col: str | Column, accuracy: int | None = None) -> Column:
 
 def group_stats(df: DataFrame, by: Sequence[str], measure: str, prefix: str = "",
                 min_count: int = 0, accuracy: int | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles, median and max per group."""
+    """Count, mean, sample deviation, min, quartiles, median and max per group.
+
+    Moments come from one hash aggregate; exact quartiles from ``quantiles``
+    (no group merged in one task beyond a size bound), joined back by key.
+    """
     m = F.col(measure)
-    out = df.where(m.isNotNull()).groupBy(*by).agg(
+    rows = df.where(m.isNotNull())
+    out = rows.groupBy(*by).agg(
         F.count(m).alias("n_rows"),
         F.avg(m).alias(f"mean_{prefix}"),
         F.stddev_samp(m).alias(f"stddev_{prefix}"),
         F.min(m).alias(f"min_{prefix}"),
-        quantile(m, 0.25, accuracy).alias("q1"),
-        quantile(m, 0.5, accuracy).alias(f"median_{prefix}"),
-        quantile(m, 0.75, accuracy).alias("q3"),
         F.max(m).alias(f"max_{prefix}"),
     )
+    if accuracy:
+        q = rows.groupBy(*by).agg(*[F.percentile_approx(m, p, accuracy).alias(n) for p, n in
+                                    ((0.25, "q1"), (0.5, f"median_{prefix}"), (0.75, "q3"))])
+    else:
+        q = quantiles(rows, measure, [0.25, 0.5, 0.75], by, ["q1", f"median_{prefix}", "q3"])
+    out = out.join(q, list(by), "left") if by else out.crossJoin(q)
     return out.where(F.col("n_rows") >= min_count) if min_count else out
 
 
@@ -135,11 +144,13 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str] = (), accuracy: int | N
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count."""
     by = list(by)
     vals = df.where(F.col(col).isNotNull())
-    q = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        quantile(col, 0.25, accuracy).alias("q1"),
-        quantile(col, 0.5, accuracy).alias("median"),
-        quantile(col, 0.75, accuracy).alias("q3"))
+    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+    if accuracy:
+        qs = vals.groupBy(*by).agg(*[quantile(col, p, accuracy).alias(n)
+                                     for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    else:
+        qs = quantiles(vals, col, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
+    q = counts.join(qs, by, "left") if by else counts.crossJoin(qs)
     j = vals.crossJoin(F.broadcast(q)) if not by else vals.join(q, by)
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
@@ -205,7 +216,7 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], item: str, n: int,
 def above_group_quantile(df: DataFrame, by: Sequence[str], col: str, q: float = 0.75,
                          flag: str = "above_q") -> DataFrame:
     """Flag rows strictly above their group's q quantile (joined back by key)."""
-    cuts = df.groupBy(*by).agg(F.percentile(col, q).alias("_cut"))
+    cuts = quantiles(df, col, [q], by, ["_cut"])
     return (df.join(cuts, list(by), "left")
             .withColumn(flag, F.coalesce(F.col(col) > F.col("_cut"), F.lit(False))).drop("_cut"))
 

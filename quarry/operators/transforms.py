@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.binning import bin_right_closed, bin_rules as _bin_rules
 from quarry.functions.text import positive_flag
+from quarry.operators.quantiles import quantile_values
 
 
 def derive_measures(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
@@ -87,8 +88,8 @@ def bin_rules(df: DataFrame, col: str, rules, out: str, default: str | None = No
 
 def percentile_edges(df: DataFrame, col: str, probs: Sequence[float]) -> list[float]:
     """Exact, linearly interpolated quantiles of a column (a few numbers)."""
-    row = df.agg(F.percentile(F.col(col), list(probs)).alias("q")).collect()[0]
-    return list(row["q"]) if row["q"] is not None else []
+    q = quantile_values(df, col, list(probs))
+    return q if q is not None else []
 
 
 def bin_percentile(df: DataFrame, col: str, labels: Sequence[str] = ("Low", "Medium", "High"),
@@ -100,10 +101,10 @@ def bin_percentile(df: DataFrame, col: str, labels: Sequence[str] = ("Low", "Med
     quantiles come from (default: ``df``).
     """
     src = edges_from if edges_from is not None else df
-    row = src.agg(F.percentile(F.col(col), list(probs)).alias("q"), F.max(col).alias("mx")).collect()[0]
-    if row["q"] is None:
+    q = quantile_values(src, col, [*probs, 1.0])
+    if q is None:
         return df.withColumn(out, F.lit(None).cast("string"))
-    edges = [0.0, *row["q"], row["mx"]]
+    edges = [0.0, *q]
     return df.withColumn(out, bin_right_closed(col, edges, labels))
 
 

@@ -5,6 +5,7 @@ tuning, evaluation and batch scoring of unlabelled customers."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark import StorageLevel
@@ -125,15 +126,23 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_rows = inner.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
     hold = inner.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
     classes = _classes(fit_rows)
+    jobs = [(name, fit, c, g) for name, grid, fit in (("one_vs_all", OVA_GRID, clf.fit_svm_one_vs_all),
+                                                      ("one_vs_one", OVO_GRID, clf.fit_svm_one_vs_one))
+            for c, g in grid]
+
+    def score(job):
+        _, fit, c, g = job
+        model = fit(fit_rows, "features", "label", classes, c, g)
+        return clf.accuracy(clf.predict_svm(model, hold, "features"), "label")
+
+    # settings are independent small jobs: run a few at once to keep the cluster busy
+    with ThreadPoolExecutor(4) as pool:
+        scores = list(pool.map(score, jobs))
     rows = []
-    for name, grid, fit in (("one_vs_all", OVA_GRID, clf.fit_svm_one_vs_all),
-                            ("one_vs_one", OVO_GRID, clf.fit_svm_one_vs_one)):
-        scores = []
-        for c, g in grid:
-            model = fit(fit_rows, "features", "label", classes, c, g)
-            scores.append(clf.accuracy(clf.predict_svm(model, hold, "features"), "label"))
-        best = scores.index(max(scores))
-        rows += [(name, c, g, s, i == best) for i, ((c, g), s) in enumerate(zip(grid, scores))]
+    for name in ("one_vs_all", "one_vs_one"):
+        mine = [(j, s) for j, s in zip(jobs, scores) if j[0] == name]
+        best = max(range(len(mine)), key=lambda i: (mine[i][1], -i))
+        rows += [(name, j[2], j[3], s, i == best) for i, (j, s) in enumerate(mine)]
     return spark.createDataFrame(rows, "model string, c double, gamma double, accuracy double, is_best boolean")
 
 
@@ -142,15 +151,17 @@ def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150) -
     the best setting with ``refit_trees`` balanced trees on the train part."""
     train, _ = prepared_split(spark, data_dir)
     folds = fe.stratified_folds(train, "shopper_id", "label", 3, 42).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for (dmin, dmax), fr, sr in FOREST_GRID:
-        accs = []
-        for k in range(3):
-            fit_rows = folds.where(F.col("fold") != k)
-            score_rows = folds.where(F.col("fold") == k)
-            forest = clf.fit_fast_forest(fit_rows, "features", "label", 60, (dmin, dmax), fr, sr)
-            accs.append(clf.accuracy(clf.predict_fast_forest(forest, score_rows, "features"), "label"))
-        rows.append([dmin, dmax, fr, sr, sum(accs) / 3])
+
+    def fold_accuracy(job):
+        (dmin, dmax), fr, sr, k = job
+        forest = clf.fit_fast_forest(folds.where(F.col("fold") != k), "features", "label", 60, (dmin, dmax), fr, sr)
+        return clf.accuracy(clf.predict_fast_forest(forest, folds.where(F.col("fold") == k), "features"), "label")
+
+    jobs = [(d, fr, sr, k) for d, fr, sr in FOREST_GRID for k in range(3)]
+    # settings and folds are independent fits: run a few at once
+    with ThreadPoolExecutor(6) as pool:
+        accs = list(pool.map(fold_accuracy, jobs))
+    rows = [[d[0], d[1], fr, sr, sum(accs[3 * i:3 * i + 3]) / 3] for i, (d, fr, sr) in enumerate(FOREST_GRID)]
     best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
     dmin, dmax, fr, sr, _ = rows[best]
     clf.fit_balanced_forest(train, "features", "label", refit_trees, (dmin, dmax), fr, sr)

@@ -147,3 +147,27 @@ def test_digest_rank_is_global_order(spark):
     for g in range(3):
         keys = sorted((k for k in range(500) if k % 3 == g), key=lambda k: (hashlib.md5(f"42|{k}".encode()).hexdigest(), k))
         assert [got[k] for k in keys] == list(range(len(keys)))
+
+
+def test_bucketed_quantiles_equal_percentile(spark):
+    import random
+
+    from quarry.operators.quantiles import quantiles
+
+    rng = random.Random(7)
+    rows = []
+    for g, n in enumerate([1, 2, 7, 3000]):
+        for _ in range(n):
+            rows.append((g, rng.choice([rng.random() * 100, float(rng.randint(0, 5)), None, float("nan")])))
+    rows += [(9, 5.0)] * 500
+    df = spark.createDataFrame(rows, "g int, x double").repartition(5)
+    probs = [0, 0.01, 0.25, 0.33, 0.5, 0.66, 0.75, 0.99, 1]
+    bucketed = {r.g: r for r in quantiles(df, "x", probs, ["g"], in_task_limit=0).collect()}
+    direct = {r.g: r for r in quantiles(df, "x", probs, ["g"]).collect()}
+    assert set(bucketed) == set(direct)
+    for g in direct:
+        for i in range(len(probs)):
+            assert bucketed[g][f"q{i}"] == pytest.approx(direct[g][f"q{i}"], abs=1e-9)
+    whole = quantiles(df, "x", probs, in_task_limit=0).collect()[0]
+    ref = quantiles(df, "x", probs).collect()[0]
+    assert [whole[f"q{i}"] for i in range(len(probs))] == pytest.approx([ref[f"q{i}"] for i in range(len(probs))])
