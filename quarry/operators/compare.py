@@ -2,8 +2,9 @@
 bundles, cohorts, correlations and quadrants.
 
 ``uplift(a, b) = (a - b) / b x 100`` and is reported only when both sides
-have rows and ``b > 0``.  Flags are unpivoted to long form so one hash
-aggregate computes every (group, flag) pair in a single pass.
+have rows and ``b > 0``.  Flags are unpivoted to long form so one pass
+computes every (group, flag, side) pair; medians come from ``quantiles``, so
+a hot group is never merged in a single task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.quantiles import quantiles
 from quarry.operators.stats import guarded_corr
 
 
@@ -28,11 +30,13 @@ def segment_premium(df: DataFrame, by: Sequence[str], segment: str, measures: Se
     not positive, are dropped.
     """
     s = F.col(segment)
-    aggs = [F.count_if(s).alias(f"n_{in_name}"), F.count_if(~s).alias(f"n_{out_name}")]
+    out = df.groupBy(*by).agg(F.count_if(s).alias(f"n_{in_name}"), F.count_if(~s).alias(f"n_{out_name}"))
+    sided = df.withColumn("_side", s)
     for m in measures:
-        aggs += [F.percentile(F.when(s, F.col(m)), 0.5).alias(f"median_{m}_{in_name}"),
-                 F.percentile(F.when(~s, F.col(m)), 0.5).alias(f"median_{m}_{out_name}")]
-    out = df.groupBy(*by).agg(*aggs)
+        med = quantiles(sided, m, [0.5], [*by, "_side"], ["_m"]).groupBy(*by).agg(
+            F.max(F.when(F.col("_side"), F.col("_m"))).alias(f"median_{m}_{in_name}"),
+            F.max(F.when(~F.col("_side"), F.col("_m"))).alias(f"median_{m}_{out_name}"))
+        out = out.join(med, list(by), "left") if by else out.crossJoin(med)
     a, b = F.col(f"median_{uplift_measure}_{in_name}"), F.col(f"median_{uplift_measure}_{out_name}")
     return (out.where((F.col(f"n_{in_name}") > 0) & (F.col(f"n_{out_name}") > 0) & (b > 0))
             .withColumn("uplift_pct", uplift(a, b)))
@@ -50,11 +54,16 @@ def flag_uplift(df: DataFrame, by: Sequence[str], flags: Sequence[str], measures
         .unpivot(by + list(measures), list(flags), flag_name, "_flag")
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
     long = long.select(*by, flag_name, "_flag", F.inline(pairs)).where(F.col("value").isNotNull())
-    f = F.col("_flag") == 1
-    out = long.groupBy(*by, flag_name, "measure").agg(
-        F.count_if(f).alias("n_with"), F.count_if(~f).alias("n_without"),
-        F.percentile(F.when(f, F.col("value")), 0.5).alias("median_with"),
-        F.percentile(F.when(~f, F.col("value")), 0.5).alias("median_without"))
+    keys = [*by, flag_name, "measure"]
+    long = long.withColumn("_side", F.col("_flag") == 1)
+    med = quantiles(long, "value", [0.5], [*keys, "_side"], ["_m"])
+    cnt = long.groupBy(*keys, "_side").agg(F.count(F.lit(1)).alias("_n"))
+    sides = cnt.join(med, [*keys, "_side"], "left")
+    out = sides.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_side"), F.col("_n")).otherwise(0)).alias("n_with"),
+        F.sum(F.when(~F.col("_side"), F.col("_n")).otherwise(0)).alias("n_without"),
+        F.max(F.when(F.col("_side"), F.col("_m"))).alias("median_with"),
+        F.max(F.when(~F.col("_side"), F.col("_m"))).alias("median_without"))
     return (out.where((F.col("n_with") > 0) & (F.col("n_without") > 0) & (F.col("median_without") > 0))
             .withColumn("uplift_pct", uplift(F.col("median_with"), F.col("median_without"))))
 
@@ -79,11 +88,15 @@ def bundle_uplift(df: DataFrame, by: Sequence[str], bundles: Mapping[str, Sequen
         held = sum((F.coalesce(F.col(f), F.lit(0)) for f in flags), F.lit(0))
         structs.append(F.struct(F.lit(name).alias("bundle"), (held >= len(flags) // 2).alias("_high")))
     long = df.select(*by, measure, F.inline(F.array(*structs)))
+    keys = [*by, "bundle"]
+    med = quantiles(long, measure, [0.5], [*keys, "_high"], ["_m"])
+    cnt = long.groupBy(*keys, "_high").agg(F.count(F.lit(1)).alias("_n"))
     h = F.col("_high")
-    out = long.groupBy(*by, "bundle").agg(
-        F.count_if(h).alias("n_high"), F.count_if(~h).alias("n_low"),
-        F.percentile(F.when(h, F.col(measure)), 0.5).alias("median_high"),
-        F.percentile(F.when(~h, F.col(measure)), 0.5).alias("median_low"))
+    out = cnt.join(med, [*keys, "_high"], "left").groupBy(*keys).agg(
+        F.sum(F.when(h, F.col("_n")).otherwise(0)).alias("n_high"),
+        F.sum(F.when(~h, F.col("_n")).otherwise(0)).alias("n_low"),
+        F.max(F.when(h, F.col("_m"))).alias("median_high"),
+        F.max(F.when(~h, F.col("_m"))).alias("median_low"))
     return (out.where((F.col("n_high") > 0) & (F.col("n_low") > 0) & (F.col("median_low") > 0))
             .withColumn("uplift_pct", uplift(F.col("median_high"), F.col("median_low"))))
 
@@ -98,9 +111,9 @@ def threshold_ladder(df: DataFrame, by: Sequence[str], total: str, measure: str,
     t = F.col(total)
     cohorts = [F.when(t == 0, F.lit("0"))] + [F.when(t >= s, F.lit(f"{s}+")) for s in steps]
     long = df.select(*by, measure, F.explode(F.array(*cohorts)).alias("cohort")).where(F.col("cohort").isNotNull())
-    return (long.groupBy(*by, "cohort").agg(F.count(F.lit(1)).alias("n_rows"),
-                                            F.percentile(measure, 0.5).alias(f"median_{measure}"))
-            .where(F.col("n_rows") > min_rows))
+    cnt = long.groupBy(*by, "cohort").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > min_rows)
+    med = quantiles(long, measure, [0.5], [*by, "cohort"], [f"median_{measure}"])
+    return cnt.join(med, [*by, "cohort"], "left")
 
 
 def group_gap(df: DataFrame, by: Sequence[str], key: str, a, b, measure: str) -> DataFrame:
@@ -117,9 +130,9 @@ def premium_vs_overall(df: DataFrame, key: str, measure: str, top: int = 10,
                        min_count: int = 1, digits: int = 1) -> DataFrame:
     """Uplift of each group's median over the overall median (rounded half
     to even); the ``top`` largest by absolute value, then sorted by value."""
-    overall = df.agg(F.percentile(measure, 0.5).alias("_overall"))
-    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
-                              F.percentile(measure, 0.5).alias(f"median_{measure}"))
+    overall = quantiles(df, measure, [0.5], [], ["_overall"])
+    per = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).join(
+        quantiles(df, measure, [0.5], [key], [f"median_{measure}"]), key, "left")
     per = per.where(F.col("n_rows") >= min_count).crossJoin(F.broadcast(overall))
     per = per.withColumn("uplift_pct", F.bround(
         (F.col(f"median_{measure}") - F.col("_overall")) / F.col("_overall") * 100.0, digits)).drop("_overall")
@@ -142,11 +155,11 @@ def flag_correlation(df: DataFrame, by: Sequence[str], flags: Sequence[str], mea
 def quadrant_matrix(df: DataFrame, key: str, measure: str, min_count: int = 3) -> DataFrame:
     """Classify groups by their median against the median of group medians,
     and by size against the median group size (at or above is high)."""
-    per = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
-                               F.percentile(measure, 0.5).alias(f"median_{measure}"))
+    per = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+           .join(quantiles(df, measure, [0.5], [key], [f"median_{measure}"]), key, "left")
            .where(F.col("n_rows") >= min_count))
-    cuts = per.agg(F.percentile(f"median_{measure}", 0.5).alias("_pc"),
-                   F.percentile("n_rows", 0.5).alias("_vc"))
+    cuts = quantiles(per, f"median_{measure}", [0.5], [], ["_pc"]).crossJoin(
+        quantiles(per, "n_rows", [0.5], [], ["_vc"]))
     j = per.crossJoin(F.broadcast(cuts))
     hp = F.col(f"median_{measure}") >= F.col("_pc")
     hv = F.col("n_rows") >= F.col("_vc")

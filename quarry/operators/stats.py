@@ -251,3 +251,28 @@ def keep_top_groups(df: DataFrame, key: str, n: int) -> DataFrame:
            .orderBy(F.col("_n").desc(), key).limit(n).select(key))
     # at most n keys
     return df.join(F.broadcast(top), key, "left_semi")
+
+
+def median_table(df: DataFrame, by: Sequence[str], measures: Sequence[tuple[str, str]]) -> DataFrame:
+    """Exact medians of several measures per group, as (out_name, column) pairs.
+
+    Each comes from ``quantiles`` (bounded per-task memory) and they are
+    joined on the group key.  Groups where a measure has no value get null.
+    """
+    by = list(by)
+    out = None
+    for name, col in measures:
+        q = quantiles(df, col, [0.5], by, [name])
+        if out is None:
+            out = q
+        elif by:
+            out = out.join(q, by, "full")
+        else:
+            out = out.crossJoin(q)
+    return out
+
+
+def with_medians(agg: DataFrame, df: DataFrame, by: Sequence[str], measures: Sequence[tuple[str, str]]) -> DataFrame:
+    """Attach exact group medians to a per-group aggregate."""
+    m = median_table(df, by, measures)
+    return agg.join(m, list(by), "left") if by else agg.crossJoin(m)

@@ -84,11 +84,13 @@ def _banded(spark, data_dir, columns) -> DataFrame:
 
 def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _banded(spark, data_dir, ["price", "carpet_area"])
-    return b.groupBy("price_band").agg(
+    agg = b.groupBy("price_band").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("price").alias("mean_price"),
-        F.percentile("price", 0.5).alias("median_price"), F.stddev_samp("price").alias("stddev_price"),
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.percentile("carpet_area", 0.5).alias("median_carpet_area"))
+        F.stddev_samp("price").alias("stddev_price"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    return st.with_medians(agg, b, ["price_band"], [("median_price", "price"), ("median_carpet_area", "carpet_area")]) \
+        .select("price_band", "n_rows", "mean_price", "median_price", "stddev_price", "min_price", "max_price",
+                "median_carpet_area")
 
 
 def price_band_city_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +133,8 @@ def unit_price_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = tr.percentile_edges(u, "unit_price", [0.95])
     rows = u.where(F.col("city").isNotNull() & (F.col("unit_price") < F.lit(cut[0]))) if cut else u.limit(0)
     g = tr.bin_quantile(rows, "carpet_area", 4, out="area_quartile")
-    return g.groupBy("city", "area_quartile").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.percentile("unit_price", 0.5).alias("median_unit_price"))
+    agg = g.groupBy("city", "area_quartile").agg(F.count(F.lit(1)).alias("n_rows"))
+    return st.with_medians(agg, g, ["city", "area_quartile"], [("median_unit_price", "unit_price")])
 
 
 def ratio_of_means_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,10 +260,11 @@ def availability_year_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _priced(spark, data_dir, ["city", "price", "availability_starts_from"]) \
         .withColumn("year", extract_year("availability_starts_from")).where(F.col("year").isNotNull())
-    return df.groupBy("city", "year").agg(
+    agg = df.groupBy("city", "year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("price").alias("mean_price"),
-        F.percentile("price", 0.5).alias("median_price"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"))
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    return st.with_medians(agg, df, ["city", "year"], [("median_price", "price")]).select(
+        "city", "year", "n_rows", "mean_price", "median_price", "min_price", "max_price")
 
 
 # --- value for money -----------------------------------------------------------------
@@ -274,9 +277,10 @@ def _value_rows(spark, data_dir, extra=()) -> DataFrame:
 
 
 def value_for_money_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    per = _value_rows(spark, data_dir).groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.percentile("value_score", 0.5).alias("median_value_score"),
-        F.avg("value_score").alias("mean_value_score"), F.percentile("unit_price", 0.5).alias("median_unit_price"))
+    rows = _value_rows(spark, data_dir)
+    agg = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value_score").alias("mean_value_score"))
+    per = st.with_medians(agg, rows, ["city"], [("median_value_score", "value_score"),
+                                                ("median_unit_price", "unit_price")])
     return st.rank_groups(per, [F.col("median_value_score").desc(), F.col("city")]) \
         .select("city", "rank", "n_rows", "median_value_score", "mean_value_score", "median_unit_price")
 
@@ -291,8 +295,8 @@ def best_bedroom_per_city(spark: SparkSession, data_dir: str, n_cities: int = 5,
     rows = _value_rows(spark, data_dir, ["bedroom"])
     sizes = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"))
     top = sizes.orderBy(F.col("n_rows").desc(), "city").limit(n_cities).where(F.col("n_rows") > min_rows)
-    per_bed = (rows.where(F.col("bedroom").isNotNull()).join(top.select("city"), "city", "left_semi")
-               .groupBy("city", "bedroom").agg(F.percentile("value_score", 0.5).alias("median_value_score")))
+    beds = rows.where(F.col("bedroom").isNotNull()).join(top.select("city"), "city", "left_semi")
+    per_bed = st.median_table(beds, ["city", "bedroom"], [("median_value_score", "value_score")])
     w = Window.partitionBy("city").orderBy(F.col("median_value_score").desc(), "bedroom")
     best = per_bed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     return top.join(best, "city", "left").select("city", "n_rows", "bedroom", "median_value_score")
