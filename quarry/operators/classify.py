@@ -55,14 +55,29 @@ def _with_vector(df: DataFrame, features: str, w, b) -> DataFrame:
     return df.withColumn("_fv", array_to_vector(rff_column(features, w, b)))
 
 
+# Rows per partition of a cached training set: iterative solvers run one job
+# per iteration, so tiny partitions only add scheduling overhead.
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_cache(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache ``df`` in about one partition per ``ROWS_PER_PARTITION`` rows."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    current = df.rdd.getNumPartitions()
+    out = df.coalesce(parts) if parts < current else df.repartition(parts)
+    out = out.cache()
+    out.count()
+    return out, n
+
+
 def fit_svm_one_vs_all(train: DataFrame, features: str, label: str, classes: Sequence[str],
                        c: float = 100.0, gamma: float = 0.01, n_features: int = 128, seed: int = 42,
                        max_iter: int = 100, parallelism: int = 4, tol: float = 1e-4):
     """One linear SVM on Fourier features per class against the rest."""
     dim = len(train.select(features).first()[0])
     w, b = rff_params(dim, gamma, n_features, seed)
-    data = _with_vector(train, features, w, b).select("_fv", label).cache()
-    n = data.count()
+    data, n = sized_cache(_with_vector(train, features, w, b).select("_fv", label))
 
     def fit(cls):
         d = data.withColumn("_y", (F.col(label) == cls).cast("double"))
@@ -82,7 +97,7 @@ def fit_svm_one_vs_one(train: DataFrame, features: str, label: str, classes: Seq
     """One linear SVM on Fourier features per pair of classes."""
     dim = len(train.select(features).first()[0])
     w, b = rff_params(dim, gamma, n_features, seed)
-    data = _with_vector(train, features, w, b).select("_fv", label).cache()
+    data, _ = sized_cache(_with_vector(train, features, w, b).select("_fv", label))
     pairs = list(combinations(sorted(classes), 2))
 
     def fit(pair):
@@ -153,7 +168,7 @@ def balanced_weights(df: DataFrame, label: str, classes: Sequence[str], counts:
 def fit_balanced_forest(train: DataFrame, features: str, label: str, n_trees: int = 80,
                         depth_range: tuple[int, int] = (6, 15), feature_ratio: float = 0.5,
                         sample_ratio: float = 0.8, min_leaf: int = 4, seed: int = 42,
-                        parallelism: int = 8) -> dict:
+                        parallelism: int = 16) -> dict:
     """Trees on class-balanced bootstraps, each with its own feature subset and depth."""
     rng = np.random.default_rng(seed)
     counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
@@ -163,8 +178,8 @@ def fit_balanced_forest(train: DataFrame, features: str, label: str, n_trees: in
     specs = [(t, sorted(rng.choice(dim, n_feat, replace=False).tolist()),
               int(rng.integers(depth_range[0], depth_range[1] + 1))) for t in range(n_trees)]
     idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    base = train.select(array_to_vector(features).alias("_fv"), label,
-                        F.try_element_at(idx, F.col(label)).alias("_y")).cache()
+    base, _ = sized_cache(train.select(array_to_vector(features).alias("_fv"), label,
+                                       F.try_element_at(idx, F.col(label)).alias("_y")))
 
     def fit(spec):
         t, cols, depth = spec

@@ -26,6 +26,12 @@ CATEGORICAL = ["profession", "spending_score", "var_1"]
 OVA_GRID = [(c, g) for c in (50.0, 100.0, 200.0) for g in (0.01, 0.005, 0.001)]
 OVO_GRID = [(c, g) for c in (10.0, 50.0, 100.0) for g in (0.001, 0.01)]
 FOREST_GRID = [(d, f, s) for d, f, s in product([(6, 12), (8, 18), (10, 22)], [0.4, 0.5, 0.6], [0.7, 0.8])]
+# Solver iterations per fit while comparing grid settings (final models use 100).
+GRID_MAX_ITER = 30
+
+# Test-part forest predictions per (application, data folder), shared by the
+# forest's evaluation reports within one session.
+_FOREST_PREDICTIONS: dict[tuple[str, str], DataFrame] = {}
 
 
 def read_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +118,21 @@ def balanced_forest(spark: SparkSession, data_dir: str, n_trees: int = 80) -> Da
     return _rows(clf.predict_forest(forest, test, "features")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _FOREST_PREDICTIONS:
+        pred = balanced_forest(spark, data_dir)
+        pred.count()
+        _FOREST_PREDICTIONS[key] = pred
+    return _FOREST_PREDICTIONS[key]
+
+
 def segment_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.confusion_matrix(balanced_forest(spark, data_dir), "segmentation")
+    return clf.confusion_matrix(_forest_predictions(spark, data_dir), "segmentation")
 
 
 def segment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.classification_report(balanced_forest(spark, data_dir), "segmentation")
+    return clf.classification_report(_forest_predictions(spark, data_dir), "segmentation")
 
 
 def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +147,7 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def score(job):
         _, fit, c, g = job
-        model = fit(fit_rows, "features", "label", classes, c, g)
+        model = fit(fit_rows, "features", "label", classes, c, g, max_iter=GRID_MAX_ITER)
         return clf.accuracy(clf.predict_svm(model, hold, "features"), "label")
 
     # settings are independent small jobs: run a few at once to keep the cluster busy
