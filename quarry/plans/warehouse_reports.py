@@ -327,3 +327,24 @@ FROM order_lines WHERE order_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ord
 UNION ALL
 SELECT 'order_lines', NULL, 'null', count(*) FROM order_lines WHERE order_id IS NULL OR item_id IS NULL HAVING count(*) > 0"""]
 )
+
+
+def order_status_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per current status at each store, with the store's share.
+
+    Built on the current state of every order, so late or repeated feed rows
+    are counted once, in their newest status.
+    """
+    cur = wh.current_state(read_table(spark, data_dir, "store_orders",
+                                      ["order_id", "order_status", "store_id", "updated_at"]))
+    counts = cur.groupBy("store_id", "order_status").agg(F.count(F.lit(1)).alias("n_orders"))
+    totals = counts.groupBy("store_id").agg(F.sum("n_orders").alias("_t"))
+    return (counts.join(totals, "store_id")
+            .withColumn("pct", F.col("n_orders") * 100.0 / F.col("_t")).drop("_t"))
+
+
+ORDER_STATUS_BY_STORE_SQL = """
+WITH cur AS (""" + STORE_ORDER_UPSERT_SQL + """),
+c AS (SELECT store_id, order_status, count(*) AS n_orders FROM cur GROUP BY 1, 2)
+SELECT store_id, order_status, n_orders, 100.0 * n_orders / sum(n_orders) OVER (PARTITION BY store_id) AS pct FROM c
+"""

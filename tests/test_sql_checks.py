@@ -14,6 +14,7 @@ CASES = [
     (wr.star_schema_load, wr.STAR_SCHEMA_FACT_SQL), (wr.date_dimension, wr.DATE_DIMENSION_SQL),
     (wr.staff_dimension_load, wr.STAFF_DIMENSION_SQL), (wr.store_order_upsert, wr.STORE_ORDER_UPSERT_SQL),
     (wr.warehouse_key_violations, wr.WAREHOUSE_KEY_VIOLATIONS_SQL), (wr.orphan_order_lines, wr.ORPHAN_ORDER_LINES_SQL),
+    (wr.order_status_by_store, wr.ORDER_STATUS_BY_STORE_SQL),
     (wr.revenue_time_rollup, wr.REVENUE_TIME_ROLLUP_SQL), (wr.best_month_per_year, wr.BEST_MONTH_PER_YEAR_SQL),
     (wr.revenue_by_category, wr.REVENUE_BY_CATEGORY_SQL),
     (wr.category_product_drilldown, wr.CATEGORY_PRODUCT_DRILLDOWN_SQL),
