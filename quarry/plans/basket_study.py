@@ -21,8 +21,10 @@ SWEEP_CONFIDENCES = [0.01, 0.03, 0.05, 0.07, 0.1]
 
 def basket_build(spark: SparkSession, data_dir: str, eval_set: str = "train") -> DataFrame:
     lines = read_table(spark, data_dir, "basket_lines", ["order_id", "eval_set", "product_id", "add_to_cart_order"])
-    # rows equal in (order_id, add_to_cart_order) are exact copies
-    lines = lines.where(F.col("eval_set") == eval_set).dropDuplicates(["order_id", "add_to_cart_order"])
+    # rows equal in (order_id, add_to_cart_order) are exact copies; one shuffle
+    # by order_id serves the de-duplication and both basket aggregations
+    lines = (lines.where(F.col("eval_set") == eval_set).repartition("order_id")
+             .dropDuplicates(["order_id", "add_to_cart_order"]))
     return bk.build_baskets(lines)
 
 
