@@ -101,7 +101,7 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str]
     biggest = present.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
     if biggest <= in_task_limit:
         return present.groupBy(*by).agg(*[F.percentile("_x", float(p)).alias(n) for p, n in zip(probs, names)])
-    buckets = max(256, int(4 * biggest // in_task_limit) + 1)
+    buckets = min(4096, max(256, int(4 * biggest // max(in_task_limit, 1)) + 1))
     return exact_quantiles(present, "_x", probs, by, names, buckets=buckets)
 
 
