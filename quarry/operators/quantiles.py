@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,9 +99,17 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     x = F.col(col).cast("double")
     present = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    biggest = present.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    # the size check and the in-task aggregate read the same narrow projection
+    kept = present.persist(StorageLevel.MEMORY_AND_DISK)
+    biggest = kept.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
     if biggest <= in_task_limit:
-        return present.groupBy(*by).agg(*[F.percentile("_x", float(p)).alias(n) for p, n in zip(probs, names)])
+        # one row per group: small, so it is kept and the projection released
+        res = kept.groupBy(*by).agg(*[F.percentile("_x", float(p)).alias(n) for p, n in zip(probs, names)])
+        res = res.persist(StorageLevel.MEMORY_AND_DISK)
+        res.count()
+        kept.unpersist()
+        return res
+    kept.unpersist()
     buckets = min(4096, max(256, int(4 * biggest // max(in_task_limit, 1)) + 1))
     return exact_quantiles(present, "_x", probs, by, names, buckets=buckets)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +50,17 @@ def clean_census_steps(census: DataFrame, factor: float = 5.0,
     previous step.  Returns the surviving rows (age parsed to a number) and
     the rows removed by each step (counted only with ``count_steps``).
     """
-    df = census.withColumn("_age_num", parse_decimal("age"))
+    base = census.withColumn("_age_num", parse_decimal("age"))
+    # fences are computed on a persisted parse; the returned rows are the
+    # source filtered by literal conditions, so nothing stays cached
+    df = base.persist(StorageLevel.MEMORY_AND_DISK)
     report: list[tuple[str, int]] = []
+    keeps = []
     n_prev = df.count() if count_steps else 0
 
     def step(name: str, keep, frame: DataFrame) -> DataFrame:
         nonlocal n_prev
+        keeps.append(keep)
         out = frame.where(keep)
         if not count_steps:
             return out
@@ -78,8 +84,12 @@ def clean_census_steps(census: DataFrame, factor: float = 5.0,
     df = step("age_outlier", fence_keep(df, "_age_num"), df)
     df = step("hours_missing", F.col("hours_per_week").isNotNull() & ~F.isnan("hours_per_week"), df)
     df = step("hours_outlier", fence_keep(df, "hours_per_week"), df)
-    df = step("fnlwgt_outlier_again", fence_keep(df, "fnlwgt"), df)
-    out = df.select(*[F.col("_age_num").alias("age") if c == "age" else F.col(c) for c in CENSUS_COLUMNS])
+    step("fnlwgt_outlier_again", fence_keep(df, "fnlwgt"), df)
+    kept = base
+    for keep in keeps:
+        kept = kept.where(keep)
+    out = kept.select(*[F.col("_age_num").alias("age") if c == "age" else F.col(c) for c in CENSUS_COLUMNS])
+    base.unpersist()
     return out, report
 
 
