@@ -4,7 +4,7 @@ The feed is read as a file stream.  Each micro-batch is reduced to the
 newest row per order and written as its own partition of a change log
 (``batch_id=<n>``) with dynamic partition overwrite, so a batch replayed
 after a restart rewrites the same partition instead of appending twice.
-The current-state table is the newest row per order over the log (a hash
+The current-state table is the newest row per order over the log (an
 aggregate with ``max_by``), so a late row with an older ``updated_at`` never
 replaces newer state and exact repeats change nothing.  ``compact`` folds
 the log into a snapshot that later reads start from.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,10 +75,12 @@ def compact(spark: SparkSession, table_path: str) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def run_order_upsert_stream(spark: SparkSession, data_dir: str, table_path: str,

@@ -109,3 +109,33 @@ def test_star_schema_job_writes_tables(spark, small_dir):
     assert res["key_violations"] >= 0
     wr.run_star_schema_job(spark, small_dir, out)
     assert spark.read.parquet(os.path.join(out, "fact")).count() == n
+
+
+def test_upsert_stream_survives_a_stop_midway(spark, small_dir):
+    import glob
+    import time
+
+    work = tempfile.mkdtemp(prefix="quarry-feed-")
+    feed_dir = os.path.join(work, "feed")
+    os.makedirs(feed_dir)
+    parts = os.path.join(work, "parts")
+    orders = spark.read.parquet(os.path.join(small_dir, "store_orders.parquet"))
+    # split the feed into several files so the stream sees several micro-batches
+    orders.repartition(6).write.parquet(parts)
+    for i, f in enumerate(sorted(glob.glob(os.path.join(parts, "part-*.parquet")))):
+        os.rename(f, os.path.join(feed_dir, f"store_orders_{i}.parquet"))
+    table = os.path.join(work, "current")
+    q = ou.run_order_upsert_stream(spark, feed_dir, table, files_per_trigger=1, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and len(q.recentProgress) < 2:
+        time.sleep(0.5)
+    q.stop()
+    partial = ou.read_current(spark, table).count()
+    q2 = ou.run_order_upsert_stream(spark, feed_dir, table, files_per_trigger=1)
+    q2.awaitTermination()
+    con = duck_views(small_dir)
+    final = ou.read_current(spark, table).collect()
+    assert partial <= len(final)
+    assert rows_equal(final, con.execute(wr.STORE_ORDER_UPSERT_SQL).fetchall())
+    ou.compact(spark, table)
+    assert rows_equal(ou.read_current(spark, table).collect(), final)
