@@ -276,3 +276,18 @@ def with_medians(agg: DataFrame, df: DataFrame, by: Sequence[str], measures: Seq
     """Attach exact group medians to a per-group aggregate."""
     m = median_table(df, by, measures)
     return agg.join(m, list(by), "left") if by else agg.crossJoin(m)
+
+
+def best_subgroup(df: DataFrame, by: str, sub: str, measure: str, top_groups: int = 5,
+                  min_rows: int = 10) -> DataFrame:
+    """Among the ``top_groups`` largest groups (ties by key) holding more than
+    ``min_rows`` rows, the subgroup with the highest median of ``measure``
+    (ties to the smaller subgroup).  Output: group, its row count, subgroup,
+    median."""
+    sizes = df.groupBy(by).agg(F.count(F.lit(1)).alias("n_rows"))
+    top = sizes.orderBy(F.col("n_rows").desc(), by).limit(top_groups).where(F.col("n_rows") > min_rows)
+    subs = df.where(F.col(sub).isNotNull()).join(top.select(by), by, "left_semi")
+    med = median_table(subs, [by, sub], [(f"median_{measure}", measure)])
+    w = Window.partitionBy(by).orderBy(F.col(f"median_{measure}").desc(), sub)
+    best = med.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return top.join(best, by, "left").select(by, "n_rows", sub, f"median_{measure}")

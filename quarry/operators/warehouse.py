@@ -139,3 +139,24 @@ def top_by_window(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
     if rank_col:
         return out.withColumnRenamed("_rn", rank_col)
     return out.drop("_rn")
+
+
+def build_dimension(source: DataFrame, key: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Project a typed dimension: the listed (column, type) pairs, key first.
+
+    Key problems are reported separately by ``key_violations``.
+    """
+    cols = [(key, dict(columns).get(key, dict(source.dtypes)[key]))] + [(c, t) for c, t in columns if c != key]
+    return source.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Attach dimensions to the fact with inner joins on their keys, fact first.
+
+    No hints: adaptive execution broadcasts a dimension only when its
+    measured size allows, and sort-merges otherwise.
+    """
+    out = fact
+    for dim, key in dims:
+        out = out.join(dim, key, "inner")
+    return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import extract_year, normalize_name, null_if_nan, parse_decimal, positive_flag, strip_ws
@@ -293,13 +293,7 @@ def top_value_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def best_bedroom_per_city(spark: SparkSession, data_dir: str, n_cities: int = 5, min_rows: int = 10) -> DataFrame:
     rows = _value_rows(spark, data_dir, ["bedroom"])
-    sizes = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"))
-    top = sizes.orderBy(F.col("n_rows").desc(), "city").limit(n_cities).where(F.col("n_rows") > min_rows)
-    beds = rows.where(F.col("bedroom").isNotNull()).join(top.select("city"), "city", "left_semi")
-    per_bed = st.median_table(beds, ["city", "bedroom"], [("median_value_score", "value_score")])
-    w = Window.partitionBy("city").orderBy(F.col("median_value_score").desc(), "bedroom")
-    best = per_bed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return top.join(best, "city", "left").select("city", "n_rows", "bedroom", "median_value_score")
+    return st.best_subgroup(rows, "city", "bedroom", "value_score", n_cities, min_rows)
 
 
 def listing_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Hand-made cases for the operators; expected values follow from their definitions."""
-import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

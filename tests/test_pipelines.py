@@ -1,6 +1,5 @@
 """End-to-end checks against brute force, NumPy and restartable streams."""
 import hashlib
-import itertools
 import math
 import os
 import tempfile
