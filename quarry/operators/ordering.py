@@ -87,3 +87,29 @@ def fill_directional(df: DataFrame, cols: Sequence[str], order_by: str,
             filled = F.coalesce(filled, F.col(f"_head_{c}"))
         out = out.withColumn(c, filled.cast(types[c]))
     return out.drop("_fb", *[f"_carry_{c}" for c in cols], *[f"_head_{c}" for c in cols])
+
+
+def rank_by(df: DataFrame, col: str, descending: bool = True, tiebreak: Sequence[str] = (),
+            rank_col: str = "rank", n_buckets: int = 64) -> DataFrame:
+    """1-based rank of every row by ``col`` (then ``tiebreak`` ascending).
+
+    Rows are range-bucketed on ``col`` (equal values share a bucket), ranked
+    inside buckets, and shifted by the row counts of the buckets before them;
+    no task sees more than one bucket.  Null ``col`` values rank last.
+    """
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = sorted(set(df.approxQuantile(col, probs, 0.001))) if n_buckets > 1 else []
+    nb = len(bounds) + 1
+    raw = _range_bucket(F.col(col), bounds)
+    # descending order walks buckets from the top; nulls go after every bucket
+    b = df.withColumn("_rb", F.when(F.col(col).isNull(), F.lit(nb))
+                      .otherwise((F.lit(nb - 1) - raw) if descending else raw))
+    counts = b.groupBy("_rb").agg(F.count(F.lit(1)).alias("_bn"))
+    offsets = counts.withColumn("_off", F.coalesce(
+        F.sum("_bn").over(Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    order = [F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last(), *tiebreak]
+    inner = Window.partitionBy("_rb").orderBy(*order)
+    # offsets: one row per bucket, bounded by n_buckets + 1
+    return (b.join(F.broadcast(offsets.drop("_bn")), "_rb")
+            .withColumn(rank_col, (F.col("_off") + F.row_number().over(inner)).cast("int"))
+            .drop("_rb", "_off"))

@@ -17,6 +17,7 @@ from quarry.functions.text import extract_year, normalize_name, null_if_nan, par
 from quarry.operators import compare as cmp
 from quarry.operators import stats as st
 from quarry.operators import transforms as tr
+from quarry.operators.ordering import rank_by
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
@@ -281,7 +282,7 @@ def value_for_money_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value_score").alias("mean_value_score"))
     per = st.with_medians(agg, rows, ["city"], [("median_value_score", "value_score"),
                                                 ("median_unit_price", "unit_price")])
-    return st.rank_groups(per, [F.col("median_value_score").desc(), F.col("city")]) \
+    return rank_by(per, "median_value_score", descending=True, tiebreak=["city"]) \
         .select("city", "rank", "n_rows", "median_value_score", "mean_value_score", "median_unit_price")
 
 

@@ -169,3 +169,16 @@ def test_bucketed_quantiles_equal_percentile(spark):
     whole = quantiles(df, "x", probs, in_task_limit=0).collect()[0]
     ref = quantiles(df, "x", probs).collect()[0]
     assert [whole[f"q{i}"] for i in range(len(probs))] == pytest.approx([ref[f"q{i}"] for i in range(len(probs))])
+
+
+def test_rank_by_matches_sorting(spark):
+    import random
+
+    from quarry.operators.ordering import rank_by
+
+    rng = random.Random(3)
+    rows = [(i, float(rng.randint(0, 40)) if i % 11 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(4)
+    got = {r.k: r.rank for r in rank_by(df, "v", True, ["k"], n_buckets=8).collect()}
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))
