@@ -49,24 +49,46 @@ def weighted_mean(x: str | Column, weight: str | Column) -> Column:
     return F.try_divide(F.sum(xc.cast("double") * wc.cast("double")), F.sum(wx))
 
 
-def weighted_median_mode(df: DataFrame, value: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
+def weighted_median_mode(df: DataFrame, value: str, weight: str, by: Sequence[str] = (),
+                         in_task_limit: int = 2_000_000, buckets: int = 256) -> DataFrame:
     """Lower weighted median and weighted mode of ``value`` per ``by`` group.
 
     The median is the smallest value whose cumulative weight reaches half the
     total (no interpolation); the mode is the value with the most weight,
-    the smallest on a tie.  Weights are first summed per distinct value, so the
-    ordered window sees one row per distinct value, not per input row.
+    the smallest on a tie.  Weights are first summed per distinct value.  When
+    a group has more distinct values than ``in_task_limit``, the values are
+    cut into sketch-chosen buckets, bucket weights locate the bucket where the
+    cumulative weight crosses half, and only that bucket is ordered.
     """
     by = list(by)
     per_value = (df.where(F.col(value).isNotNull())
                  .groupBy(*by, value).agg(F.sum(weight).alias("_w")))
-    w_order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (per_value.withColumn("_cum", F.sum("_w").over(w_order))
-              .withColumn("_tot", F.sum("_w").over(Window.partitionBy(*by))))
-    return ranked.groupBy(*by).agg(
-        F.min(F.when(F.col("_cum") * 2 >= F.col("_tot"), F.col(value))).alias("weighted_median"),
-        F.max_by(value, F.struct(F.col("_w"), -F.col(value))).alias("weighted_mode"),
-    )
+    mode = per_value.groupBy(*by).agg(F.max_by(value, F.struct(F.col("_w"), -F.col(value))).alias("weighted_mode"))
+    biggest = per_value.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    if biggest <= in_task_limit:
+        w_order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (per_value.withColumn("_cum", F.sum("_w").over(w_order))
+                  .withColumn("_tot", F.sum("_w").over(Window.partitionBy(*by))))
+        med = ranked.groupBy(*by).agg(
+            F.min(F.when(F.col("_cum") * 2 >= F.col("_tot"), F.col(value))).alias("weighted_median"))
+    else:
+        cuts = [i / buckets for i in range(1, buckets)]
+        sketch = per_value.groupBy(*by).agg(F.percentile_approx(value, cuts, 10000).alias("_cuts"),
+                                            F.sum("_w").alias("_tot"))
+        tagged = per_value.join(sketch, by) if by else per_value.crossJoin(F.broadcast(sketch))
+        tagged = tagged.withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+        per_bucket = tagged.groupBy(*by, "_b").agg(F.sum("_w").alias("_bw"), F.first("_tot").alias("_tot"))
+        wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        crossing = (per_bucket.withColumn("_cumb", F.sum("_bw").over(wb))
+                    .withColumn("_before", F.col("_cumb") - F.col("_bw"))
+                    .where((F.col("_cumb") * 2 >= F.col("_tot")) & (F.col("_before") * 2 < F.col("_tot")))
+                    .select(*by, "_b", "_before", "_tot"))
+        inside = tagged.drop("_tot").join(crossing, by + ["_b"])
+        wi = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        med = (inside.withColumn("_cum", F.col("_before") + F.sum("_w").over(wi))
+               .groupBy(*by).agg(F.min(F.when(F.col("_cum") * 2 >= F.col("_tot"), F.col(value)))
+                                 .alias("weighted_median")))
+    return med.join(mode, by) if by else med.crossJoin(mode)
 
 
 def weighted_share(df: DataFrame, conditions: Mapping[str, Column], weight: str,

@@ -182,3 +182,23 @@ def test_rank_by_matches_sorting(spark):
     got = {r.k: r.rank for r in rank_by(df, "v", True, ["k"], n_buckets=8).collect()}
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))
+
+
+def test_weighted_median_bucketed_equals_window(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(g, float(rng.randint(0, 300)), rng.randint(1, 9)) for g in range(3) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g int, x double, w int")
+    small = {r.g: (r.weighted_median, r.weighted_mode) for r in wt.weighted_median_mode(df, "x", "w", ["g"]).collect()}
+    big = {r.g: (r.weighted_median, r.weighted_mode)
+           for r in wt.weighted_median_mode(df, "x", "w", ["g"], in_task_limit=0, buckets=16).collect()}
+    assert small == big
+    for g in range(3):
+        vals = sorted((x, w) for gg, x, w in rows if gg == g)
+        total, cum = sum(w for _, w in vals), 0
+        for x, w in vals:
+            cum += w
+            if 2 * cum >= total:
+                assert small[g][0] == x
+                break
