@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from quarry.session import sized_cache
+
 
 # --- random Fourier features ----------------------------------------------------------
 
@@ -55,22 +57,6 @@ def _with_vector(df: DataFrame, features: str, w, b) -> DataFrame:
     return df.withColumn("_fv", array_to_vector(rff_column(features, w, b)))
 
 
-# Rows per partition of a cached training set: iterative solvers run one job
-# per iteration, so tiny partitions only add scheduling overhead.
-ROWS_PER_PARTITION = 100_000
-
-
-def sized_cache(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cache ``df`` in about one partition per ``ROWS_PER_PARTITION`` rows."""
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    current = df.rdd.getNumPartitions()
-    out = df.coalesce(parts) if parts < current else df.repartition(parts)
-    out = out.cache()
-    out.count()
-    return out, n
-
-
 def fit_svm_one_vs_all(train: DataFrame, features: str, label: str, classes: Sequence[str],
                        c: float = 100.0, gamma: float = 0.01, n_features: int = 128, seed: int = 42,
                        max_iter: int = 100, parallelism: int = 4, tol: float = 1e-4):

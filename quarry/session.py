@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,3 +71,22 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+# Rows per partition of a cached working set: iterative algorithms run one job
+# per iteration, so tiny partitions only add scheduling overhead.
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
+    """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Returns the cached frame and its row count.  The cache is recomputed from
+    lineage if an executor holding it is lost.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    # a shuffle, not coalesce: coalesce would also shrink the upstream stage
+    out = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out, n
