@@ -89,14 +89,25 @@ def fill_directional(df: DataFrame, cols: Sequence[str], order_by: str,
     return out.drop("_fb", *[f"_carry_{c}" for c in cols], *[f"_head_{c}" for c in cols])
 
 
+# Row count up to which one ordered window (a single task) ranks a whole table.
+SINGLE_TASK_RANK_LIMIT = 1_000_000
+
+
 def rank_by(df: DataFrame, col: str, descending: bool = True, tiebreak: Sequence[str] = (),
-            rank_col: str = "rank", n_buckets: int = 64) -> DataFrame:
+            rank_col: str = "rank", n_buckets: int = 64,
+            single_task_limit: int = SINGLE_TASK_RANK_LIMIT) -> DataFrame:
     """1-based rank of every row by ``col`` (then ``tiebreak`` ascending).
 
-    Rows are range-bucketed on ``col`` (equal values share a bucket), ranked
-    inside buckets, and shifted by the row counts of the buckets before them;
-    no task sees more than one bucket.  Null ``col`` values rank last.
+    Tables of at most ``single_task_limit`` rows are ranked by one ordered
+    window.  Larger ones are range-bucketed on ``col`` (equal values share a
+    bucket), ranked inside buckets, and shifted by the row counts of the
+    buckets before them; no task sees more than one bucket.  Null ``col``
+    values rank last.
     """
+    order = [F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last(), *tiebreak]
+    if df.count() <= single_task_limit:
+        # bounded by single_task_limit rows
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(df.approxQuantile(col, probs, 0.001))) if n_buckets > 1 else []
     nb = len(bounds) + 1
@@ -107,7 +118,6 @@ def rank_by(df: DataFrame, col: str, descending: bool = True, tiebreak: Sequence
     counts = b.groupBy("_rb").agg(F.count(F.lit(1)).alias("_bn"))
     offsets = counts.withColumn("_off", F.coalesce(
         F.sum("_bn").over(Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    order = [F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last(), *tiebreak]
     inner = Window.partitionBy("_rb").orderBy(*order)
     # offsets: one row per bucket, bounded by n_buckets + 1
     return (b.join(F.broadcast(offsets.drop("_bn")), "_rb")

@@ -179,9 +179,10 @@ def test_rank_by_matches_sorting(spark):
     rng = random.Random(3)
     rows = [(i, float(rng.randint(0, 40)) if i % 11 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "k int, v double").repartition(4)
-    got = {r.k: r.rank for r in rank_by(df, "v", True, ["k"], n_buckets=8).collect()}
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
-    assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))
+    for limit in (0, 10_000):
+        got = {r.k: r.rank for r in rank_by(df, "v", True, ["k"], n_buckets=8, single_task_limit=limit).collect()}
+        assert [got[k] for k, _ in expected] == list(range(1, len(rows) + 1))
 
 
 def test_weighted_median_bucketed_equals_window(spark):
