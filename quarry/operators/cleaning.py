@@ -37,7 +37,9 @@ def profile_columns(df: DataFrame, approx: bool = False, exact_below: int = 1000
 
     Exact by default.  ``approx=True`` estimates distinct counts with
     HyperLogLog++ (relative error ``rsd``) in one pass, then recounts exactly
-    the columns whose estimate is below ``exact_below`` (cheap: few values).
+    the columns whose estimate is below ``exact_below``: their value sets are
+    small, so one hash aggregate of ``collect_set`` sizes does it without
+    expanding the table per column.
     Output is ordered by distinct count descending, then column name.
     """
     cols = df.columns
@@ -52,7 +54,7 @@ def profile_columns(df: DataFrame, approx: bool = False, exact_below: int = 1000
     if approx:
         small = [c for c in cols if counts[c] < exact_below]
         if small:
-            exact = df.agg(*[F.count_distinct(present[c]).alias(c) for c in small]).collect()[0]
+            exact = df.agg(*[F.size(F.collect_set(present[c])).alias(c) for c in small]).collect()[0]
             counts.update({c: exact[c] for c in small})
     types = dict(df.dtypes)
     rows = [(c, types[c], int(row[f"n_{i}"]), int(counts[c])) for i, c in enumerate(cols)]

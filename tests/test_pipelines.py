@@ -138,3 +138,18 @@ def test_upsert_stream_survives_a_stop_midway(spark, small_dir):
     assert rows_equal(final, con.execute(wr.STORE_ORDER_UPSERT_SQL).fetchall())
     ou.compact(spark, table)
     assert rows_equal(ou.read_current(spark, table).collect(), final)
+
+
+def test_approx_profile_within_error(spark, small_dir):
+    from quarry.plans import census_survey as cs
+
+    exact = {r.column_name: r for r in cs.census_profile(spark, small_dir).collect()}
+    approx = {r.column_name: r for r in cs.approx_census_profile(spark, small_dir).collect()}
+    assert set(exact) == set(approx)
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.data_type, a.null_count) == (e.data_type, e.null_count)
+        if e.distinct_count < 100:
+            assert a.distinct_estimate == e.distinct_count
+        else:
+            assert abs(a.distinct_estimate - e.distinct_count) <= 0.05 * e.distinct_count

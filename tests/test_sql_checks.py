@@ -70,12 +70,9 @@ def test_matches_sql(spark, small_dir, fn, sql):
     assert rows_equal(fn(spark, small_dir).collect(), con.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("fn,sql", [(wr.revenue_time_rollup, wr.REVENUE_TIME_ROLLUP_SQL),
-                                    (cs.census_clean, cs.CENSUS_CLEAN_SQL),
-                                    (ls.amenity_uplift, ls.AMENITY_UPLIFT_SQL),
-                                    (cm.campaign_full_cube, cm.CAMPAIGN_FULL_CUBE_SQL)],
-                         ids=["rollup", "clean", "uplift", "cube"])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, fn, sql):
+    """The same checks on a copy of the tables with nulls, repeated rows and keys."""
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
