@@ -102,3 +102,12 @@ def store_order_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     q = run_order_upsert_stream(spark, data_dir, path)
     q.awaitTermination()
     return read_current(spark, path)
+
+
+def compact_order_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the current-state table up to date, fold its change log into a
+    snapshot, and return the table read from the new snapshot."""
+    path = stream_folder(spark, "store_orders_current", data_dir, out_dir)
+    run_order_upsert_stream(spark, data_dir, path).awaitTermination()
+    compact(spark, path)
+    return spark.read.parquet(os.path.join(path, "snapshot")).select(*ORDER_COLUMNS)

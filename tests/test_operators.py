@@ -1,5 +1,7 @@
 """Hand-made cases for the operators; expected values follow from their definitions."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,3 +205,23 @@ def test_weighted_median_bucketed_equals_window(spark):
             if 2 * cum >= total:
                 assert small[g][0] == x
                 break
+
+
+def test_approx_quantiles_exact_rank_for_small_groups(spark, small_dir):
+    from quarry.plans import listings_study as ls
+
+    got = {(r.city, r.q): r.unit_price for r in ls.approx_unit_price_quantiles(spark, small_dir).collect()}
+    rows = ls._unit_prices(spark, small_dir).where(F.col("city").isNotNull()).select("city", "unit_price").collect()
+    by_city = {}
+    for r in rows:
+        by_city.setdefault(r.city, []).append(r.unit_price)
+    for city, vals in by_city.items():
+        vals.sort()
+        n = len(vals)
+        for q in (0.25, 0.5, 0.75, 0.95, 0.99):
+            rank = max(1, -(-int(round(q * n * 1e9)) // int(1e9)))
+            if n < 100:
+                assert got[(city, q)] == vals[rank - 1]
+            else:
+                lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
+                assert got[(city, q)] in vals[max(lo - 1, 0):hi]
