@@ -1,8 +1,9 @@
 """Session helpers: a local session for tests and scripts, and shared folders.
 
 Jobs read folders from the session rather than inventing machine-local paths:
-lineage is cut under ``spark.checkpoint.dir`` and written tables go under
-``spark.sql.warehouse.dir``; both are shared locations on a cluster.
+lineage is cut and written tables go under ``spark.checkpoint.dir`` when the
+cluster names it, else under ``spark.sql.warehouse.dir``; both are shared
+locations on a cluster.
 """
 
 from __future__ import annotations
@@ -62,11 +63,27 @@ def output_root(spark: SparkSession) -> str:
         spark.conf.get("spark.sql.warehouse.dir")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared folder for written tables.
+
+    ``spark.checkpoint.dir`` when the cluster names one (its root, stable
+    across applications, so restartable jobs find their progress again);
+    else the parent of the context's checkpoint folder, which Spark suffixes
+    with an application id; else ``spark.sql.warehouse.dir``.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.getCheckpointDir():
+        d = os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
+    if d:
+        return d.replace("file:", "", 1) if d.startswith("file:") else d
+    return output_root(spark)
+
+
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """``out_dir`` if given, else ``<warehouse>/<job>``."""
+    """``out_dir`` if given, else ``<shared folder>/quarry/<job>``."""
     if out_dir:
         return out_dir
-    return os.path.join(output_root(spark), job)
+    return os.path.join(shared_root(spark), "quarry", job)
 
 
 def unique_name(prefix: str) -> str:
