@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,8 +62,13 @@ def frequent_itemsets(baskets: DataFrame, n: int, min_count: int, items: str = "
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets.select(F.array_distinct(items).alias(items)))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"),
-                                     (F.col("freq") / F.lit(float(n))).alias("support"))
+    # the model's itemsets are an unpersisted RDD: keep them so that rule
+    # generation, which reads them three times, does not mine three times
+    out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"),
+                                    (F.col("freq") / F.lit(float(n))).alias("support"))
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float,

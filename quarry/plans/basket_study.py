@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,20 +83,30 @@ def basket_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.basket_holdout(test)
 
 
+def _rules_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rules mined on the train part and the held-out test baskets, from one
+    build of the split baskets."""
+    split = _split_baskets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = split.where(F.col("split") == "train").select("order_id", "items")
+    n = train.count()
+    rules = bk.association_rules(bk.frequent_itemsets(train, n, bk.min_count_for(MIN_SUPPORT, n)), n, MIN_CONFIDENCE)
+    hold = bk.basket_holdout(split.where(F.col("split") == "test"))
+    return rules, hold
+
+
 def recommend_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return bk.recommend(association_rules(spark, data_dir), basket_holdout(spark, data_dir), k)
+    rules, hold = _rules_and_holdout(spark, data_dir)
+    return bk.recommend(rules, hold, k)
 
 
 def recommender_eval_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    hold = basket_holdout(spark, data_dir)
-    recs = bk.recommend(association_rules(spark, data_dir), hold, 10)
-    return bk.evaluate_at_k(recs, hold, 10)
+    rules, hold = _rules_and_holdout(spark, data_dir)
+    return bk.evaluate_at_k(bk.recommend(rules, hold, 10), hold, 10)
 
 
 def basket_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    hold = basket_holdout(spark, data_dir)
-    recs = bk.recommend(association_rules(spark, data_dir), hold, 10)
-    return bk.basket_curves(recs, hold, 5, 10)
+    rules, hold = _rules_and_holdout(spark, data_dir)
+    return bk.basket_curves(bk.recommend(rules, hold, 10), hold, 5, 10)
 
 
 def basket_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
