@@ -88,17 +88,25 @@ IN_TASK_LIMIT = 2_000_000
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-              names: Sequence[str] | None = None, in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+              names: Sequence[str] | None = None, in_task_limit: int = IN_TASK_LIMIT,
+              biggest: int | None = None) -> DataFrame:
     """Exact quantiles per group, choosing the plan by the largest group's size.
 
     One count per group decides: groups small enough are merged in one task
     by ``percentile``; otherwise the bucketed plan of ``exact_quantiles`` is
     used, so no task ever holds more than about ``in_task_limit`` values.
+    A caller that already knows the largest group's row count passes it as
+    ``biggest`` and the check is skipped.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     x = F.col(col).cast("double")
     present = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    if biggest is not None:
+        if biggest <= in_task_limit:
+            return present.groupBy(*by).agg(*[F.percentile("_x", float(p)).alias(n) for p, n in zip(probs, names)])
+        buckets = min(4096, max(256, int(4 * biggest // max(in_task_limit, 1)) + 1))
+        return exact_quantiles(present, "_x", probs, by, names, buckets=buckets)
     # the size check and the in-task aggregate read the same narrow projection
     kept = present.persist(StorageLevel.MEMORY_AND_DISK)
     biggest = kept.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
