@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cluster as cu
 from quarry.operators import warehouse as wh
 from quarry.plans.warehouse_reports import load_fact
-from quarry.session import job_folder
+from quarry.session import job_folder, session_memo
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "family_size", "married", "n_orders", "total_spend", "recency_days"]
@@ -39,27 +39,36 @@ def shopper_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark, data_dir) -> DataFrame:
-    return shopper_cluster_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return session_memo(spark, ("cluster_points", os.path.abspath(data_dir)),
+                        lambda: shopper_cluster_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _fit(points: DataFrame, k: int):
     return cu.kmeans(points, k, "shopper_id")
 
 
+def _fitted(spark, data_dir, k: int):
+    """k-means on the customer points, fitted once per session and k."""
+    def build():
+        assigned, cents, it = _fit(_points(spark, data_dir), k)
+        return assigned.persist(StorageLevel.MEMORY_AND_DISK), cents, it
+    return session_memo(spark, ("kmeans", os.path.abspath(data_dir), k), build)
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    assigned, _, _ = _fit(_points(spark, data_dir), k)
+    assigned, _, _ = _fitted(spark, data_dir, k)
     return assigned
 
 
 def cluster_inertia(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     pts = _points(spark, data_dir)
-    _, cents, _ = _fit(pts, k)
+    _, cents, _ = _fitted(spark, data_dir, k)
     return spark.createDataFrame([(k, cu.inertia(pts, cents))], "k int, inertia double")
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     pts = _points(spark, data_dir)
-    assigned, _, _ = _fit(pts, k)
+    assigned, _, _ = _fitted(spark, data_dir, k)
     s = cu.silhouette(pts.join(assigned, "shopper_id"), key="shopper_id")
     return spark.createDataFrame([(k, s)], "k int, silhouette double")
 
@@ -68,14 +77,14 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=tuple(K_SWEEP)) -> DataFrame:
     pts = _points(spark, data_dir)
     rows = []
     for k in ks:
-        assigned, cents, _ = _fit(pts, k)
+        assigned, cents, _ = _fitted(spark, data_dir, k)
         rows.append((k, cu.inertia(pts, cents), cu.silhouette(pts.join(assigned, "shopper_id"), key="shopper_id")))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     pts = _points(spark, data_dir)
-    assigned, _, _ = _fit(pts, k)
+    assigned, _, _ = _fitted(spark, data_dir, k)
     j = pts.join(assigned, "shopper_id")
     return j.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("age").alias("mean_age"),
@@ -87,7 +96,7 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
 def pca_projection(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     pts = _points(spark, data_dir)
     comps, mean, _ = cu.principal_components(pts, "features", len(FEATURES))
-    assigned, _, _ = _fit(pts, k)
+    assigned, _, _ = _fitted(spark, data_dir, k)
     return cu.pca_project(pts, "features", comps, mean).join(assigned, "shopper_id") \
         .select("shopper_id", "pc1", "pc2", "cluster")
 

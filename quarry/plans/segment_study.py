@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import classify as clf
 from quarry.operators import features as fe
 from quarry.operators.ordering import fill_directional
-from quarry.session import job_folder
+from quarry.session import job_folder, session_memo
 from quarry.sources.tables import read_table
 
 PROFILE = ["gender", "ever_married", "age", "graduated", "profession", "work_experience",
@@ -29,10 +29,6 @@ FOREST_GRID = [(d, f, s) for d, f, s in product([(6, 12), (8, 18), (10, 22)], [0
 # Solver iterations per fit while comparing grid settings (final models use 100).
 GRID_MAX_ITER = 30
 
-# Test-part forest predictions per (application, data folder), shared by the
-# forest's evaluation reports within one session.
-_FOREST_PREDICTIONS: dict[tuple[str, str], DataFrame] = {}
-
 
 def read_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shoppers", ["shopper_id", *PROFILE, "segmentation"])
@@ -80,7 +76,12 @@ def segment_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) with features; each part filled on its own rows, codes
-    and scaling fitted on the train part only."""
+    and scaling fitted on the train part only.  Built once per session."""
+    return session_memo(spark, ("segment_split", os.path.abspath(data_dir)),
+                        lambda: _prepare_split(spark, data_dir))
+
+
+def _prepare_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     shoppers = read_shoppers(spark, data_dir)
     split = segment_stratified_split(spark, data_dir).select("shopper_id", "split")
     rows = shoppers.join(split, "shopper_id")
@@ -113,18 +114,18 @@ def svm_one_vs_one(spark: SparkSession, data_dir: str, c: float = 50.0, gamma: f
 
 
 def balanced_forest(spark: SparkSession, data_dir: str, n_trees: int = 80) -> DataFrame:
-    train, test = prepared_split(spark, data_dir)
-    forest = clf.fit_balanced_forest(train, "features", "label", n_trees=n_trees)
-    return _rows(clf.predict_forest(forest, test, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    """Test-part predictions of the balanced forest, fitted once per session."""
+    def build():
+        train, test = prepared_split(spark, data_dir)
+        forest = clf.fit_balanced_forest(train, "features", "label", n_trees=n_trees)
+        pred = _rows(clf.predict_forest(forest, test, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+        pred.count()
+        return pred
+    return session_memo(spark, ("forest_predictions", os.path.abspath(data_dir), n_trees), build)
 
 
 def _forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _FOREST_PREDICTIONS:
-        pred = balanced_forest(spark, data_dir)
-        pred.count()
-        _FOREST_PREDICTIONS[key] = pred
-    return _FOREST_PREDICTIONS[key]
+    return balanced_forest(spark, data_dir)
 
 
 def segment_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

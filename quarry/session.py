@@ -107,3 +107,18 @@ def sized_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     out = df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out, n
+
+
+_MEMO: dict[tuple, object] = {}
+
+
+def session_memo(spark: SparkSession, key: tuple, build):
+    """Build a deterministic intermediate once per application and key.
+
+    Used for results several reports share within one session (a fitted
+    model, a prepared split); ``build`` should return persisted frames.
+    """
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _MEMO:
+        _MEMO[k] = build()
+    return _MEMO[k]
