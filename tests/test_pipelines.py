@@ -153,3 +153,29 @@ def test_approx_profile_within_error(spark, small_dir):
             assert a.distinct_estimate == e.distinct_count
         else:
             assert abs(a.distinct_estimate - e.distinct_count) <= 0.05 * e.distinct_count
+
+
+def test_olap_export_writes_headed_csv_with_empty_nulls(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="quarry-olap-")
+    summary = {r.report: r.n_rows for r in wr.olap_report_export(spark, small_dir, out).collect()}
+    assert summary["revenue_time_rollup"] == wr.revenue_time_rollup(spark, small_dir).count()
+    lines = []
+    folder = os.path.join(out, "revenue_time_rollup")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".csv"):
+            lines += open(os.path.join(folder, f)).read().splitlines()
+    assert lines[0] == "year,quarter,month,total_revenue"
+    assert any(line.startswith(",,,") for line in lines)
+
+
+def test_census_report_lists_every_cleaning_step(spark, small_dir):
+    from quarry.plans import census_survey as cs
+
+    out = tempfile.mkdtemp(prefix="quarry-census-")
+    rows = {r.result: r.n_rows for r in cs.census_weighted_report(spark, small_dir, out).collect()}
+    steps = [k for k in rows if k.startswith("clean_step:")]
+    assert len(steps) == 9
+    raw = spark.read.parquet(os.path.join(small_dir, "census.parquet")).count()
+    kept = spark.read.parquet(os.path.join(out, "census_clean")).count()
+    assert raw - sum(rows[k] for k in steps) == kept
+    assert rows["education_hierarchy_rollup"] == 23 and rows["capital_gain_histogram"] == 50
