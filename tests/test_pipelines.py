@@ -179,3 +179,17 @@ def test_census_report_lists_every_cleaning_step(spark, small_dir):
     kept = spark.read.parquet(os.path.join(out, "census_clean")).count()
     assert raw - sum(rows[k] for k in steps) == kept
     assert rows["education_hierarchy_rollup"] == 23 and rows["capital_gain_histogram"] == 50
+
+
+def test_basket_job_writes_both_rule_lists(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="quarry-rules-")
+    rules = bs.basket_rules_job(spark, small_dir, out)
+    n_rules = rules.count()
+    for by in ("support", "confidence"):
+        lines = [r.value for r in spark.read.text(os.path.join(out, f"top100_rules_by_{by}")).collect()]
+        assert len(lines) == 5 * min(100, n_rules)
+        if lines:
+            assert lines[0] == "Rule 1:" and lines[4] == "-" * 60
+    counts = {r.split: int(r.n_baskets) for r in spark.read.option("header", True).csv(os.path.join(out, "split_counts")).collect()}
+    total = counts.get("train", 0) + counts.get("test", 0)
+    assert counts.get("train", 0) == math.floor(0.8 * total)
