@@ -193,3 +193,19 @@ def test_basket_job_writes_both_rule_lists(spark, small_dir):
     counts = {r.split: int(r.n_baskets) for r in spark.read.option("header", True).csv(os.path.join(out, "split_counts")).collect()}
     total = counts.get("train", 0) + counts.get("test", 0)
     assert counts.get("train", 0) == math.floor(0.8 * total)
+
+
+def test_batch_scoring_covers_every_unlabelled_customer(spark, small_dir):
+    from quarry.operators import features as fe
+    from quarry.plans import segment_study as sg
+
+    out = tempfile.mkdtemp(prefix="quarry-score-")
+    pred = sg.segment_batch_score(spark, small_dir, out).collect()
+    shoppers = spark.read.parquet(os.path.join(small_dir, "shoppers.parquet"))
+    unlabelled = {r.shopper_id for r in shoppers.where("segmentation is null").select("shopper_id").collect()}
+    labels = {r.segmentation for r in shoppers.where("segmentation is not null").select("segmentation").distinct().collect()}
+    assert {r.shopper_id for r in pred} == unlabelled and len(pred) == len(unlabelled)
+    assert all(r.prediction in labels for r in pred)
+    state = fe.load_state(os.path.join(out, "preparation"), spark)
+    assert sorted(state["classes"]) == sorted(labels) and len(state["trees"]) == 80
+    assert len(os.listdir(os.path.join(out, "trees"))) == 80
