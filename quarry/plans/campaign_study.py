@@ -12,6 +12,7 @@ from quarry.functions.binning import bin_right_closed
 from quarry.operators import cleaning as cl
 from quarry.operators import cubes as cu
 from quarry.session import job_folder
+from quarry.sources.files import csv_sink
 from quarry.sources.tables import read_table
 
 INF = float("inf")
@@ -134,7 +135,9 @@ def campaign_cube_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = []
     for name, df in results.items():
         path = os.path.join(out, name)
-        df.write.mode("overwrite").option("header", True).csv(path) if name == "full_cube" else \
+        if name == "full_cube":
+            csv_sink(df, path)
+        else:
             df.write.mode("overwrite").parquet(path)
         rows.append((name, df.count()))
     return spark.createDataFrame(rows, "result string, n_rows bigint")
