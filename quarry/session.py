@@ -122,3 +122,13 @@ def session_memo(spark: SparkSession, key: tuple, build):
     if k not in _MEMO:
         _MEMO[k] = build()
     return _MEMO[k]
+
+
+def clear_session_memo(spark: SparkSession) -> None:
+    """Forget (and unpersist) the shared fits of this application."""
+    app = spark.sparkContext.applicationId
+    for k in [k for k in _MEMO if k[0] == app]:
+        value = _MEMO.pop(k)
+        for item in value if isinstance(value, tuple) else (value,):
+            if isinstance(item, DataFrame):
+                item.unpersist()
