@@ -9,6 +9,7 @@ locations on a cluster.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -37,10 +38,17 @@ def local_session(app: str = "quarry", cores: int | str = "*",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; an error if none is set."""
+    """The shared checkpoint folder the session names.
+
+    Where none is set, a local session gets a new temporary folder; on a
+    cluster that would lose data, so there it is an error.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        d = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
