@@ -72,14 +72,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def _segments(data: np.ndarray, offsets: np.ndarray, blank_bytes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Stretches of about SEGMENT_BYTES that end where a word cannot go on."""
     at, n = 0, len(data)
     while at < n:
         end = min(n, at + SEGMENT_BYTES)
         while end < n:
             row = offsets[np.searchsorted(offsets, end)]      # next start of a row
-            gap = np.flatnonzero(_BLANK[data[end:min(row, end + SEGMENT_BYTES)]])
+            gap = np.flatnonzero(blank_bytes[data[end:min(row, end + SEGMENT_BYTES)]])
             if len(gap):
                 end += int(gap[0])
                 break
@@ -90,12 +90,18 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]
         at = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and per row the index of its first word (n + 1 values)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, blank_bytes: np.ndarray = _BLANK,
+                prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and per row the index of its first word (n + 1 values).
+
+    ``blank_bytes`` marks the 256 byte values that separate words.  With
+    ``prefixes``, a matrix has a column for the word and one for each prefix of
+    so many bytes.
+    """
     hashes, starts = [], []
-    for lo, hi in _segments(data, offsets):
+    for lo, hi in _segments(data, offsets, blank_bytes):
         part = data[lo:hi]
-        blank = _BLANK[part]
+        blank = blank_bytes[part]
         first = np.zeros(len(part), bool)
         rows = offsets[np.searchsorted(offsets, lo):np.searchsorted(offsets, hi)] - lo
         first[rows] = True
@@ -111,10 +117,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         up, down = _powers(len(part))
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUE[part] * up, out=total[1:])
-        hashes.append(mix((total[stops] - total[begins]) * down[begins]))
+        ends = [stops, *(np.minimum(stops, begins + n) for n in prefixes)]
+        found = [mix((total[end] - total[begins]) * down[begins]) for end in ends]
+        hashes.append(np.stack(found, axis=1) if prefixes else found[0])
         starts.append(begins + lo)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
