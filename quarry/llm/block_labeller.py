@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.page_layouts import layout
-from quarry.llm.shingles import text_buffer, word_hashes
+from quarry.llm.shingles import text_buffer, text_slices, word_hashes
 from quarry.sources.tables import read_any
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 64, 24
-PAGES, BATCH, ROUNDS, RATE = 1600, 48, 3, 0.01      # training layouts, pages per step, passes, step size
+PAGES, BATCH, ROUNDS, RATE = 2400, 48, 3, 0.01      # training layouts, pages per step, passes, step size
 PADDED_BLOCKS = 20_000                              # blocks, with padding, labelled together
 
 # Tags inside a line of text; all others end a block.
@@ -233,8 +233,7 @@ def label_pages(model: Labeller, pages: list[list[tuple[str, str, float]]]) -> l
 def _extract(model: Labeller, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for part in text_slices(batch, "_html"):
                 pages = [leaf_blocks(page or "") for page in part.column("_html").to_pylist()]
                 texts = ["\n\n".join(text for (_, text, _), p in zip(page, chance) if p >= threshold)
                          for page, chance in zip(pages, label_pages(model, pages))]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.shingles import distinct_per_row, min_hashes, mix, shingle_hashes
+from quarry.llm.shingles import distinct_per_row, min_hashes, mix, shingle_hashes, text_slices
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_any
 
@@ -43,7 +43,7 @@ def half_keys(similarity: float, half_band: int = HALF_BAND, miss: float = MISS)
 
 def _signatures(words: int, keys: int, half_band: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             hashes, bounds = shingle_hashes(batch.column(1), words)
             sets = distinct_per_row(hashes, bounds)
             sizes = np.array([len(s) for s in sets], np.int64)
@@ -125,7 +125,8 @@ def _verify(words: int, percent: int):
         node = group.column("node").to_numpy()
         order = np.argsort(node, kind="stable")
         node = node[order]
-        sets = distinct_per_row(*shingle_hashes(group.column("text").combine_chunks(), words))
+        sets = [s for batch in group.combine_chunks().to_batches() for part in text_slices(batch, "text")
+                for s in distinct_per_row(*shingle_hashes(part.column("text"), words))]
         root = linked_to([sets[i] for i in order], percent)
         moved = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"node": node[moved], "linked": node[root[moved]]})

@@ -65,8 +65,9 @@ def layout(rng: np.random.Generator) -> list[tuple[str, str, float, bool]]:
     base = f"{outer} {wrapper}"
     if rng.random() < 0.8:
         page.append((f"{base} h1", words(rng, int(rng.integers(1, 14))), 0.0, True))
-    for _ in range(rng.integers(1, 16)):
-        size = int(rng.integers(1, 8) if rng.random() < 0.25 else rng.integers(5, 120))
+    short = 1.0 if rng.random() < 0.15 else 0.25          # some articles are verses or lists of short lines
+    for _ in range(rng.integers(1, 40 if short == 1 else 16)):
+        size = int(rng.integers(1, 8) if rng.random() < short else rng.integers(5, 120))
         page.append((f"{base} {rng.choice(TEXT_TAGS)}", words(rng, size), float(rng.random() < 0.04), True))
         if rng.random() < 0.06:
             other(INSIDE, base)

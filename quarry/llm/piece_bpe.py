@@ -26,6 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.shingles import text_slices
 from quarry.sources.tables import read_any
 
 # The pattern that cuts texts into pre-tokens for the vocabulary's rank file.
@@ -37,7 +38,6 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 KNOWN_WORDS = 200_000      # pre-tokens whose ids a worker remembers at most
 STRETCH = 1 << 20          # characters cut into pre-tokens at a time
-ROWS_OUT = 512             # rows in a batch that leaves a task
 
 # a blank between two letters always starts a pre-token
 _CERTAIN_CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
@@ -156,8 +156,7 @@ def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_OUT):
-                part = batch.slice(at, ROWS_OUT)
+            for part in text_slices(batch, 1):
                 ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -169,8 +168,7 @@ def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_OUT):
-                part = batch.slice(at, ROWS_OUT)
+            for part in text_slices(batch, 2):
                 texts = [codec.decode(ids or b"") for ids in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=["id", "n_tokens", "token_ids", "decoded"])

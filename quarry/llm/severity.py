@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.shingles import text_buffer, word_hashes
+from quarry.llm.shingles import text_buffer, text_slices, word_hashes
 from quarry.sources.tables import read_any
 
 SAMPLE_ROWS = 12_000       # labelled rows of each class that a fit reads at most
@@ -73,7 +73,7 @@ def _held(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_slices(whole, "text")):
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         rows, hashes = document_features(batch.column("text"))
         order = np.lexsort((rows, hashes))
@@ -90,7 +90,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _index(features: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             rows, held = _held(batch.column("text"), features)
             bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
@@ -175,7 +175,7 @@ def _fit(features: np.ndarray, toxic: np.ndarray, held: list[np.ndarray],
 
 def _score(model: SeverityModel, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "_text")):
             rows, held = _held(batch.column("_text"), model.features)
             reach = model.reach(np.bincount(rows, weights=model.weights[held], minlength=batch.num_rows))
             added = [pa.array(reach.sum(axis=1)), pa.array((reach >= 0.5).sum(axis=1).astype(np.int32)),

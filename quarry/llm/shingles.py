@@ -12,10 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed in one go; temporary arrays take about 60 times as much memory.
 SEGMENT_BYTES = 1 << 19
 
+# Text bytes that a task works on at a time, so that its memory doesn't depend on the batches it gets.
+SLICE_BYTES = 1 << 21
+
 _BASE = 0x9E3779B97F4A7C15          # odd, so it has an inverse modulo 2**64
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -56,6 +60,17 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def text_slices(batch: pa.RecordBatch, column: int | str) -> Iterator[pa.RecordBatch]:
+    """The batch in stretches of rows with about SLICE_BYTES in a text column; a longer text comes alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and the n + 1 offsets of its rows.
 

@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.shingles import text_slices
 from quarry.session import cut_lineage, job_folder, unique_name
 from quarry.sources.tables import read_any
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 KNOWN_WORDS = 200_000       # words whose ids a worker remembers at most
-ROWS = 512                  # documents encoded or read together
+ROWS = 512                  # frames that are written or read together
 LEVEL = 3                   # compression level
 
 _END = b"\x8f"              # the last byte of the seek table's closing number
@@ -127,8 +128,7 @@ def _write(definition: str):
 
         def documents():
             for batch in batches:
-                for at in range(0, batch.num_rows, ROWS):
-                    part = batch.slice(at, ROWS)
+                for part in text_slices(batch, 1):
                     for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                         yield doc_id, codec.encode(text or "") + end
 
