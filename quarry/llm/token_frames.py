@@ -16,6 +16,7 @@ in, and the last record leaves off its last byte.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -35,10 +36,15 @@ from quarry.sources.tables import read_any
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-KNOWN_WORDS = 200_000       # words whose ids a worker remembers at most
+KNOWN_WORDS = 600_000       # words whose ids a worker remembers at most
 ROWS = 512                  # frames that are written or read together
 LEVEL = 3                   # compression level
 
+PARTS_TOGETHER = 256        # parts of words that the tokenizer gets as one text
+
+# Latin letters, then ASCII punctuation other than the apostrophe; İ is left out, as its small form is two characters
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+
 _END = b"\x8f"              # the last byte of the seek table's closing number
 _TAKES_END = struct.pack("<II", 0x184D2A50, 1)       # skippable frame of one byte
 _INDEX, _TABLE, _MAGIC = 0x184D2A51, 0x184D2A5E, 0x8F92EAB1
@@ -48,26 +54,46 @@ _NO_ID = -(1 << 63)
 class WordCodec:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
-    No token spans white space, so a text's ids are those of its words; each
-    different word is encoded by the tokenizer once.
+    No token spans white space, so a text's ids are those of its words, and a
+    word's ids are remembered.  In a word of Latin letters and closing
+    punctuation the two are encoded apart, as the tokenizer does; many such
+    parts go through it as one text, for each ends with a word-end token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True      # in a text they are ordinary characters
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.ids_of: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ") if text.isascii() else text.replace("\n", " ").split(" ")
-        ids = list(map(self.ids_of.get, words))
-        if None in ids:
-            if len(self.ids_of) > KNOWN_WORDS:
-                self.ids_of.clear()
-            new = list(set(words).difference(self.ids_of))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.ids_of[word] = np.array(found.ids, "<u4").tobytes()
-            ids = map(self.ids_of.__getitem__, words)
-        return b"".join(ids)
+        self.ids_of_part: dict[str, bytes] = {"": b""}
+
+    def _encode_all(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.ids_of_part) > KNOWN_WORDS:
+            self.ids_of_part = {"": b""}
+        split = {word: (m[1].lower() if m[1].isascii() else m[1], m[2]) for word in words if (m := _LETTERS_AND_MARKS.fullmatch(word))}
+        parts = list({part for pair in split.values() for part in pair}.difference(self.ids_of_part))
+        groups = [parts[at:at + PARTS_TOGETHER] for at in range(0, len(parts), PARTS_TOGETHER)]
+        for group, ids in zip(groups, self._encode_all([" ".join(group) for group in groups])):
+            packed, ends = ids.tobytes(), 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            for part, begin, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                self.ids_of_part[part] = packed[begin:end]
+        for word, (letters, marks) in split.items():
+            self.ids_of[word] = self.ids_of_part[letters] + self.ids_of_part[marks]
+        rest = [word for word in words if word not in split]
+        self.ids_of.update((word, ids.tobytes()) for word, ids in zip(rest, self._encode_all(rest)))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The packed ids of each text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.ids_of) > KNOWN_WORDS:
+            self.ids_of.clear()
+        self._learn(set().union(*split).difference(self.ids_of))
+        for words in split:
+            yield b"".join(map(self.ids_of.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -129,8 +155,9 @@ def _write(definition: str):
         def documents():
             for batch in batches:
                 for part in text_slices(batch, 1):
-                    for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                        yield doc_id, codec.encode(text or "") + end
+                    texts = [text or "" for text in part.column(1).to_pylist()]
+                    for doc_id, ids in zip(part.column(0).to_pylist(), codec.encode(texts)):
+                        yield doc_id, ids + end
 
         held = []
         for record in file_records(documents(), TaskContext.get().partitionId()):

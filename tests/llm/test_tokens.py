@@ -49,8 +49,9 @@ def test_words_equal_whole_texts(odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_frames.VOCABULARY))
     tokenizer.encode_special_tokens = True
     codec = WordCodec(token_frames.vocabulary_definition())
-    for text in odd_texts:
-        assert np.frombuffer(codec.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [*odd_texts, "Thé, thé; THÉ... the's don't (so) a_b x-y İx! ŉ Ǆ"]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_frames_are_independent_and_checked():
