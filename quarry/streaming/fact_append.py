@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.warehouse import FACT_COLUMNS, current_state
 from quarry.sources.tables import read_table
-from quarry.streaming.order_upsert import _exists, feed_stream, stream_folder
+from quarry.streaming.order_upsert import FILES_PER_BATCH, _exists, feed_stream, stream_folder
+from quarry.session import cut_lineage
 
 
 def _write_batch(batch: DataFrame, batch_id: int, orders: DataFrame, products: DataFrame, out: str) -> None:
@@ -35,10 +36,11 @@ def _write_batch(batch: DataFrame, batch_id: int, orders: DataFrame, products: D
     tagged.unpersist()
 
 
-def run_fact_append_stream(spark: SparkSession, data_dir: str, out: str, files_per_trigger: int = 1,
+def run_fact_append_stream(spark: SparkSession, data_dir: str, out: str, files_per_trigger: int = FILES_PER_BATCH,
                            available_now: bool = True):
-    orders = current_state(read_table(spark, data_dir, "store_orders")).select(
-        "order_id", F.col("shopper_id").alias("customer_id"), "store_id", "staff_id", "order_date")
+    # settled once per run, not aggregated again for every batch
+    orders = cut_lineage(current_state(read_table(spark, data_dir, "store_orders")).select(
+        "order_id", F.col("shopper_id").alias("customer_id"), "store_id", "staff_id", "order_date"))
     products = read_table(spark, data_dir, "products", ["product_id", "brand_id", "category_id"])
     lines = feed_stream(spark, data_dir, "order_lines", files_per_trigger).dropDuplicates(["order_id", "item_id"])
     writer = (lines.writeStream

@@ -24,6 +24,8 @@ from quarry.operators.warehouse import current_state
 from quarry.session import job_folder
 from quarry.sources.tables import SCHEMAS
 
+# Files that a micro-batch takes at most; each batch has a fixed cost, so few large ones are cheaper.
+FILES_PER_BATCH = 1000
 ORDER_COLUMNS = [c for c, _ in SCHEMAS["store_orders"]]
 
 
@@ -31,10 +33,10 @@ def _schema(name: str) -> StructType:
     return StructType.fromDDL(", ".join(f"{c} {t}" for c, t in SCHEMAS[name]))
 
 
-def feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files under ``data_dir`` read as a stream."""
-    return (spark.readStream.schema(_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
+def feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A table's Parquet files read as a stream: one file, several, or a folder of them."""
+    return (spark.readStream.schema(_schema(table)).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def stream_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
@@ -84,7 +86,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_order_upsert_stream(spark: SparkSession, data_dir: str, table_path: str,
-                            files_per_trigger: int = 1, available_now: bool = True):
+                            files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
     """Start the upsert stream; progress is kept in ``<table_path>/_checkpoint``."""
     log_path = os.path.join(table_path, "log")
     writer = (feed_stream(spark, data_dir, "store_orders", files_per_trigger).writeStream
