@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import digest_rank
+from quarry.session import cut_lineage
 
 CONF_TYPE = "decimal(10,4)"
 
@@ -66,7 +66,7 @@ def frequent_itemsets(baskets: DataFrame, n: int, min_count: int, items: str = "
     # generation, which reads them three times, does not mine three times
     out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"),
                                     (F.col("freq") / F.lit(float(n))).alias("support"))
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cut_lineage(out)
     out.count()
     return out
 

@@ -127,12 +127,13 @@ def predict_svm(model: dict, df: DataFrame, features: str, out: str = "predictio
 
 # --- balanced forest --------------------------------------------------------------------
 
-def _poisson_thresholds(lam: float, kmax: int = 20) -> list[float]:
+def _poisson_thresholds(lam: float) -> list[float]:
+    """Cumulative chances of 0, 1, 2... draws, up to all but a billionth."""
     cdf, p, out = 0.0, math.exp(-lam), []
-    for k in range(kmax):
+    while cdf < 1 - 1e-9 and (not out or len(out) < lam or p > 1e-12):
         cdf += p
+        p *= lam / (len(out) + 1)
         out.append(cdf)
-        p *= lam / (k + 1)
     return out
 
 

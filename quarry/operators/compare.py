@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.quantiles import quantiles
 from quarry.operators.stats import guarded_corr
+from quarry.session import cut_lineage
 
 
 def uplift(a: Column, b: Column) -> Column:
@@ -57,7 +57,7 @@ def flag_uplift(df: DataFrame, by: Sequence[str], flags: Sequence[str], measures
     long = long.select(*by, flag_name, "_flag", F.inline(pairs)).where(F.col("value").isNotNull())
     keys = [*by, flag_name, "measure"]
     long = long.withColumn("_side", F.col("_flag") == 1)
-    cnt = long.groupBy(*keys, "_side").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    cnt = cut_lineage(long.groupBy(*keys, "_side").agg(F.count(F.lit(1)).alias("_n")))
     biggest = cnt.agg(F.max("_n")).collect()[0][0] or 0
     med = quantiles(long, "value", [0.5], [*keys, "_side"], ["_m"], biggest=biggest)
     sides = cnt.join(med, [*keys, "_side"], "left")
@@ -91,7 +91,7 @@ def bundle_uplift(df: DataFrame, by: Sequence[str], bundles: Mapping[str, Sequen
         structs.append(F.struct(F.lit(name).alias("bundle"), (held >= len(flags) // 2).alias("_high")))
     long = df.select(*by, measure, F.inline(F.array(*structs)))
     keys = [*by, "bundle"]
-    cnt = long.groupBy(*keys, "_high").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    cnt = cut_lineage(long.groupBy(*keys, "_high").agg(F.count(F.lit(1)).alias("_n")))
     biggest = cnt.agg(F.max("_n")).collect()[0][0] or 0
     med = quantiles(long, measure, [0.5], [*keys, "_high"], ["_m"], biggest=biggest)
     h = F.col("_high")
@@ -114,7 +114,7 @@ def threshold_ladder(df: DataFrame, by: Sequence[str], total: str, measure: str,
     t = F.col(total)
     cohorts = [F.when(t == 0, F.lit("0"))] + [F.when(t >= s, F.lit(f"{s}+")) for s in steps]
     long = df.select(*by, measure, F.explode(F.array(*cohorts)).alias("cohort")).where(F.col("cohort").isNotNull())
-    counts = long.groupBy(*by, "cohort").agg(F.count(F.lit(1)).alias("n_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cut_lineage(long.groupBy(*by, "cohort").agg(F.count(F.lit(1)).alias("n_rows")))
     biggest = counts.agg(F.max("n_rows")).collect()[0][0] or 0
     cnt = counts.where(F.col("n_rows") > min_rows)
     med = quantiles(long, measure, [0.5], [*by, "cohort"], [f"median_{measure}"], biggest=biggest)

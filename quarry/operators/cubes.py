@@ -17,6 +17,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 ALL = "ALL"
 
 
@@ -79,7 +81,7 @@ def iceberg_cube(df: DataFrame, dims: Sequence[str], measures: Sequence[str], mi
     for d in dims:
         flagged = flagged.join(frequent[d], flagged[d].eqNullSafe(frequent[d][d]), "left") \
             .drop(frequent[d][d]).withColumn(f"_ok_{d}", F.coalesce(F.col(f"_ok_{d}"), F.lit(False)))
-    flagged = flagged.cache()
+    flagged = cut_lineage(flagged)
     parts = []
     for k in range(len(dims) + 1):
         for keep in combinations(dims, k):

@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
                     names: Sequence[str] | None = None, buckets: int = 256,
@@ -113,8 +115,7 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str]
     if biggest <= in_task_limit:
         # one row per group: small, so it is kept and the projection released
         res = kept.groupBy(*by).agg(*[F.percentile("_x", float(p)).alias(n) for p, n in zip(probs, names)])
-        res = res.persist(StorageLevel.MEMORY_AND_DISK)
-        res.count()
+        res = cut_lineage(res)
         kept.unpersist()
         return res
     kept.unpersist()

@@ -5,12 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import baskets as bk
-from quarry.session import job_folder
+from quarry.session import cut_lineage, job_folder
 from quarry.sources.files import text_sink
 from quarry.sources.tables import read_table
 
@@ -68,12 +67,12 @@ def top_rules_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = association_rules(spark, data_dir).cache()
+    rules = cut_lineage(association_rules(spark, data_dir))
     return bk.common_top_rules(bk.top_rules(rules, "support"), bk.top_rules(rules, "confidence"))
 
 
 def rules_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = association_rules(spark, data_dir).cache()
+    rules = cut_lineage(association_rules(spark, data_dir))
     return bk.rules_text(bk.top_rules(rules, "support"), "support").unionByName(
         bk.rules_text(bk.top_rules(rules, "confidence"), "confidence"))
 
@@ -86,7 +85,7 @@ def basket_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rules_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Rules mined on the train part and the held-out test baskets, from one
     build of the split baskets."""
-    split = _split_baskets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cut_lineage(_split_baskets(spark, data_dir))
     train = split.where(F.col("split") == "train").select("order_id", "items")
     n = train.count()
     rules = bk.association_rules(bk.frequent_itemsets(train, n, bk.min_count_for(MIN_SUPPORT, n)), n, MIN_CONFIDENCE)

@@ -6,14 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cluster as cu
 from quarry.operators import warehouse as wh
 from quarry.plans.warehouse_reports import load_fact
-from quarry.session import job_folder, session_memo
+from quarry.session import cut_lineage, job_folder, session_memo
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "family_size", "married", "n_orders", "total_spend", "recency_days"]
@@ -39,8 +38,8 @@ def shopper_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark, data_dir) -> DataFrame:
-    return session_memo(spark, ("cluster_points", os.path.abspath(data_dir)),
-                        lambda: shopper_cluster_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    return session_memo(spark, ("cluster_points",), data_dir,
+                        lambda: cut_lineage(shopper_cluster_features(spark, data_dir)))
 
 
 def _fit(points: DataFrame, k: int):
@@ -51,8 +50,8 @@ def _fitted(spark, data_dir, k: int):
     """k-means on the customer points, fitted once per session and k."""
     def build():
         assigned, cents, it = _fit(_points(spark, data_dir), k)
-        return assigned.persist(StorageLevel.MEMORY_AND_DISK), cents, it
-    return session_memo(spark, ("kmeans", os.path.abspath(data_dir), k), build)
+        return cut_lineage(assigned), cents, it
+    return session_memo(spark, ("kmeans", k), data_dir, build)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -118,7 +117,7 @@ def customer_clustering_job(spark: SparkSession, data_dir: str, out_dir: str | N
     out = job_folder(spark, "customer_clusters", out_dir)
     feat_path = os.path.join(out, "features")
     shopper_cluster_features(spark, data_dir).write.mode("overwrite").parquet(feat_path)
-    pts = spark.read.parquet(feat_path).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = cut_lineage(spark.read.parquet(feat_path))
     sweep = []
     for kk in K_SWEEP:
         a, c, _ = _fit(pts, kk)

@@ -8,14 +8,13 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classify as clf
 from quarry.operators import features as fe
 from quarry.operators.ordering import fill_directional
-from quarry.session import job_folder, session_memo
+from quarry.session import cut_lineage, job_folder, session_memo
 from quarry.sources.tables import read_table
 
 PROFILE = ["gender", "ever_married", "age", "graduated", "profession", "work_experience",
@@ -26,8 +25,6 @@ CATEGORICAL = ["profession", "spending_score", "var_1"]
 OVA_GRID = [(c, g) for c in (50.0, 100.0, 200.0) for g in (0.01, 0.005, 0.001)]
 OVO_GRID = [(c, g) for c in (10.0, 50.0, 100.0) for g in (0.001, 0.01)]
 FOREST_GRID = [(d, f, s) for d, f, s in product([(6, 12), (8, 18), (10, 22)], [0.4, 0.5, 0.6], [0.7, 0.8])]
-# Solver iterations per fit while comparing grid settings (final models use 100).
-GRID_MAX_ITER = 30
 
 
 def read_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +55,7 @@ def fill(df: DataFrame) -> DataFrame:
 
 
 def segment_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = fill(read_shoppers(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    filled = cut_lineage(fill(read_shoppers(spark, data_dir)))
     state = fit_preparation(filled.where(F.col("segmentation").isNotNull()))
     return apply_preparation(filled, state)
 
@@ -77,7 +74,7 @@ def segment_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) with features; each part filled on its own rows, codes
     and scaling fitted on the train part only.  Built once per session."""
-    return session_memo(spark, ("segment_split", os.path.abspath(data_dir)),
+    return session_memo(spark, ("segment_split",), data_dir,
                         lambda: _prepare_split(spark, data_dir))
 
 
@@ -85,11 +82,11 @@ def _prepare_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     shoppers = read_shoppers(spark, data_dir)
     split = segment_stratified_split(spark, data_dir).select("shopper_id", "split")
     rows = shoppers.join(split, "shopper_id")
-    train_raw = fill(rows.where(F.col("split") == "train").drop("split")).persist(StorageLevel.MEMORY_AND_DISK)
+    train_raw = cut_lineage(fill(rows.where(F.col("split") == "train").drop("split")))
     test_raw = fill(rows.where(F.col("split") == "test").drop("split"))
     state = fit_preparation(train_raw)
-    train = apply_preparation(train_raw, state).persist(StorageLevel.MEMORY_AND_DISK)
-    test = apply_preparation(test_raw, state).persist(StorageLevel.MEMORY_AND_DISK)
+    train = cut_lineage(apply_preparation(train_raw, state))
+    test = cut_lineage(apply_preparation(test_raw, state))
     return train, test
 
 
@@ -118,10 +115,10 @@ def balanced_forest(spark: SparkSession, data_dir: str, n_trees: int = 80) -> Da
     def build():
         train, test = prepared_split(spark, data_dir)
         forest = clf.fit_balanced_forest(train, "features", "label", n_trees=n_trees)
-        pred = _rows(clf.predict_forest(forest, test, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+        pred = cut_lineage(_rows(clf.predict_forest(forest, test, "features")))
         pred.count()
         return pred
-    return session_memo(spark, ("forest_predictions", os.path.abspath(data_dir), n_trees), build)
+    return session_memo(spark, ("forest_predictions", n_trees), data_dir, build)
 
 
 def _forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +136,8 @@ def segment_classification_report(spark: SparkSession, data_dir: str) -> DataFra
 def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = prepared_split(spark, data_dir)
     inner = fe.stratified_split(train, "shopper_id", "label", 0.25, 42)
-    fit_rows = inner.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-    hold = inner.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = cut_lineage(inner.where(F.col("split") == "train").drop("split"))
+    hold = cut_lineage(inner.where(F.col("split") == "test").drop("split"))
     classes = _classes(fit_rows)
     jobs = [(name, fit, c, g) for name, grid, fit in (("one_vs_all", OVA_GRID, clf.fit_svm_one_vs_all),
                                                       ("one_vs_one", OVO_GRID, clf.fit_svm_one_vs_one))
@@ -148,7 +145,7 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def score(job):
         _, fit, c, g = job
-        model = fit(fit_rows, "features", "label", classes, c, g, max_iter=GRID_MAX_ITER)
+        model = fit(fit_rows, "features", "label", classes, c, g)
         return clf.accuracy(clf.predict_svm(model, hold, "features"), "label")
 
     # settings are independent small jobs: run a few at once to keep the cluster busy
@@ -166,7 +163,7 @@ def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150) -
     """Three-fold tuning of the forest (fast mode per fold), then a refit of
     the best setting with ``refit_trees`` balanced trees on the train part."""
     train, _ = prepared_split(spark, data_dir)
-    folds = fe.stratified_folds(train, "shopper_id", "label", 3, 42).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = cut_lineage(fe.stratified_folds(train, "shopper_id", "label", 3, 42))
 
     def fold_accuracy(job):
         (dmin, dmax), fr, sr, k = job
@@ -194,10 +191,10 @@ def segment_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = job_folder(spark, "segment_scores", out_dir)
     shoppers = read_shoppers(spark, data_dir)
-    labelled = fill(shoppers.where(F.col("segmentation").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = cut_lineage(fill(shoppers.where(F.col("segmentation").isNotNull())))
     unlabelled = fill(shoppers.where(F.col("segmentation").isNull()))
     state = fit_preparation(labelled)
-    train = apply_preparation(labelled, state).persist(StorageLevel.MEMORY_AND_DISK)
+    train = cut_lineage(apply_preparation(labelled, state))
     score = apply_preparation(unlabelled, state)
     forest = clf.fit_balanced_forest(train, "features", "label")
     fe.save_state({"codes": state["codes"], "scaler": state["scaler"], "classes": forest["classes"],

@@ -8,6 +8,7 @@ locations on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -117,26 +118,38 @@ def sized_cache(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     return out, n
 
 
-_MEMO: dict[tuple, object] = {}
+_MEMO: dict[tuple, tuple[str, object]] = {}
 
 
-def session_memo(spark: SparkSession, key: tuple, build):
-    """Build a deterministic intermediate once per application and key.
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and modification times of all files under ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
+def session_memo(spark: SparkSession, key: tuple, data_dir: str, build):
+    """Build a deterministic intermediate once per application, key and state of the data folder.
 
     Used for results several reports share within one session (a fitted
-    model, a prepared split); ``build`` should return persisted frames.
+    model, a prepared split).  When a file under ``data_dir`` changes, the
+    result is built anew and the old one forgotten.  ``build`` should return
+    checkpointed frames: Spark would answer later queries on the same path
+    from persisted ones, even after the files have changed.
     """
-    k = (spark.sparkContext.applicationId, *key)
-    if k not in _MEMO:
-        _MEMO[k] = build()
-    return _MEMO[k]
+    k = (spark.sparkContext.applicationId, os.path.abspath(data_dir), *key)
+    state = folder_state(spark, data_dir)
+    if k not in _MEMO or _MEMO[k][0] != state:
+        _MEMO[k] = (state, build())
+    return _MEMO[k][1]
 
 
 def clear_session_memo(spark: SparkSession) -> None:
-    """Forget (and unpersist) the shared fits of this application."""
+    """Forget the shared fits of this application."""
     app = spark.sparkContext.applicationId
     for k in [k for k in _MEMO if k[0] == app]:
-        value = _MEMO.pop(k)
-        for item in value if isinstance(value, tuple) else (value,):
-            if isinstance(item, DataFrame):
-                item.unpersist()
+        del _MEMO[k]
