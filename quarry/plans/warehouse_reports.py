@@ -8,6 +8,7 @@ SQL over the raw tables and serve as independent checks.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +27,44 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.build_fact(lines, orders, products)
 
 
-def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line fact: current order state, de-duplicated lines, no orphans."""
-    return load_fact(spark, data_dir)
+def _own_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
+    """``out_dir``, or the job's folder for this input in the session's shared folder."""
+    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return job_folder(spark, f"{job}_{tag}", out_dir)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse and return its order-line fact as written.
+
+    The fact has the current order state, de-duplicated lines and no orphans;
+    dimensions, key violations and orphan lines are written beside it.
+    """
+    out = _own_folder(spark, "star_schema", data_dir, out_dir)
+    run_star_schema_job(spark, data_dir, out)
+    return spark.read.parquet(os.path.join(out, "fact")).drop("order_year")
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.build_date_dimension(read_table(spark, data_dir, "store_orders", ["order_date"]))
 
 
-def staff_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.type_staff(read_table(spark, data_dir, "staffs"))
+def staff_dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed staff table, and beside it the manager ids that name no staff member; return the table."""
+    out = _own_folder(spark, "staff_dimension", data_dir, out_dir)
+    table = os.path.join(out, "staff")
+    wh.type_staff(read_table(spark, data_dir, "staffs")).write.mode("overwrite").parquet(table)
+    typed = spark.read.parquet(table)
+    (typed.where(F.col("manager_id").isNotNull())
+     .join(typed.select(F.col("staff_id").alias("manager_id")), "manager_id", "left_anti")
+     .select("staff_id", "manager_id").write.mode("overwrite").parquet(os.path.join(out, "unknown_managers")))
+    return typed
 
 
-def store_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every order: its row with the greatest updated_at."""
-    return wh.current_state(read_table(spark, data_dir, "store_orders"))
+def store_order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current-state table, each order's row with the greatest updated_at, and return it."""
+    out = _own_folder(spark, "current_orders", data_dir, out_dir)
+    wh.current_state(read_table(spark, data_dir, "store_orders")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,17 +210,6 @@ def olap_report_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "report string, path string, n_rows bigint")
 
 
-def write_staff_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed staff table; return manager ids naming no staff member."""
-    out = job_folder(spark, "staff_dimension", out_dir)
-    staff = staff_dimension_load(spark, data_dir)
-    staff.write.mode("overwrite").parquet(out)
-    typed = spark.read.parquet(out)
-    return (typed.where(F.col("manager_id").isNotNull())
-            .join(typed.select(F.col("staff_id").alias("manager_id")), "manager_id", "left_anti")
-            .select("staff_id", "manager_id"))
-
-
 # --- independent SQL statements of the same results --------------------------
 
 FACT_SQL = """

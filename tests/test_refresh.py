@@ -6,10 +6,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from quarry.plans import basket_study, census_survey, customer_clusters, listings_study
+from quarry.plans import basket_study, census_survey, customer_clusters, listings_study, warehouse_reports
 from quarry.streaming.fact_append import fact_stream_append
 from quarry.streaming.order_upsert import store_order_stream_upsert
-from quarry.plans import warehouse_reports
 
 
 @pytest.fixture
@@ -66,3 +65,17 @@ def test_streams_read_tables_stored_as_folders(spark, own_dir, tmp_path):
 def test_prime_places_exist_in_the_table(spark, medium_dir):
     premium = listings_study.location_premium(spark, medium_dir)
     assert premium.count() > 0
+
+
+def test_warehouse_jobs_write_their_tables(spark, small_dir, tmp_path):
+    for _ in range(2):          # a rerun replaces what the first run wrote
+        fact = warehouse_reports.star_schema_load(spark, small_dir, str(tmp_path / "star"))
+        staff = warehouse_reports.staff_dimension_load(spark, small_dir, str(tmp_path / "staff"))
+        orders = warehouse_reports.store_order_upsert(spark, small_dir, str(tmp_path / "orders"))
+    assert rows(fact) == rows(warehouse_reports.load_fact(spark, small_dir))
+    assert {"brands", "customers", "date_dim", "fact", "key_violations", "orphan_lines"} <= set(os.listdir(tmp_path / "star"))
+    known = {r["staff_id"] for r in staff.collect()}
+    unknown = spark.read.parquet(str(tmp_path / "staff" / "unknown_managers")).collect()
+    assert sorted(r["staff_id"] for r in unknown) == sorted(
+        r["staff_id"] for r in staff.collect() if r["manager_id"] is not None and r["manager_id"] not in known)
+    assert orders.count() == orders.select("order_id").distinct().count() > 0
