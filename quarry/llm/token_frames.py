@@ -36,7 +36,7 @@ from quarry.sources.tables import read_any
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-KNOWN_WORDS = 200_000       # words whose ids a worker remembers at most
+KNOWN_WORDS = 300_000       # words after which a worker forgets those it hasn't met lately
 ROWS = 512                  # frames that are written or read together
 LEVEL = 3                   # compression level
 
@@ -51,6 +51,24 @@ _INDEX, _TABLE, _MAGIC = 0x184D2A51, 0x184D2A5E, 0x8F92EAB1
 _NO_ID = -(1 << 63)
 
 
+class RecentIds(dict):
+    """Packed ids by text.  Those not asked for lately are forgotten, so frequent ones stay."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, texts: set[str]) -> set[str]:
+        """The ``texts`` whose ids aren't known; those of all others can be looked up until the next call."""
+        if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        new = texts.difference(self)
+        again = new.intersection(self.older)
+        self.update((text, self.older[text]) for text in again)
+        return new - again
+
+
 class WordCodec:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
@@ -65,33 +83,28 @@ class WordCodec:
         self.tokenizer.encode_special_tokens = True      # in a text they are ordinary characters
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.ids_of: dict[str, bytes] = {}
-        self.ids_of_part: dict[str, bytes] = {"": b""}
+        self.ids_of, self.ids_of_part = RecentIds(), RecentIds()
 
     def _encode_all(self, words: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.ids_of_part) > KNOWN_WORDS:
-            self.ids_of_part = {"": b""}
         split = {word: (m[1].lower() if m[1].isascii() else m[1], m[2]) for word in words if (m := _LETTERS_AND_MARKS.fullmatch(word))}
-        parts = list({part for pair in split.values() for part in pair}.difference(self.ids_of_part))
+        parts = list(self.ids_of_part.missing({part for pair in split.values() for part in pair if part}))
         groups = [parts[at:at + PARTS_TOGETHER] for at in range(0, len(parts), PARTS_TOGETHER)]
         for group, ids in zip(groups, self._encode_all([" ".join(group) for group in groups])):
             packed, ends = ids.tobytes(), 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
             for part, begin, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
                 self.ids_of_part[part] = packed[begin:end]
         for word, (letters, marks) in split.items():
-            self.ids_of[word] = self.ids_of_part[letters] + self.ids_of_part[marks]
+            self.ids_of[word] = self.ids_of_part[letters] + (self.ids_of_part[marks] if marks else b"")
         rest = [word for word in words if word not in split]
         self.ids_of.update((word, ids.tobytes()) for word, ids in zip(rest, self._encode_all(rest)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids_of) > KNOWN_WORDS:
-            self.ids_of.clear()
-        self._learn(set().union(*split).difference(self.ids_of))
+        self._learn(self.ids_of.missing(set().union(*split)))
         for words in split:
             yield b"".join(map(self.ids_of.__getitem__, words))
 
