@@ -5,7 +5,7 @@
   followed by MLlib ``LinearSVC`` with regParam = 1 / (C n).  The feature map
   is a vectorised pandas UDF (Arrow batches); the solvers are MLlib's.
 * The balanced forest grows each tree as its own distributed MLlib decision
-  tree on a class-balanced bootstrap (Poisson row weights), a per-tree
+  tree on a bootstrap with equal class totals (Poisson row weights), a per-tree
   feature subset and a per-tree depth; trees are fitted concurrently from a
   thread pool so the cluster stays busy.  A fast mode uses MLlib's
   ``RandomForestClassifier`` with class weights for tuning sweeps.
@@ -14,13 +14,15 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, LinearSVC,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -137,26 +139,33 @@ def _poisson_thresholds(lam: float) -> list[float]:
     return out
 
 
-def balanced_weights(df: DataFrame, label: str, classes: Sequence[str], counts: dict, sample_ratio: float,
-                     seed: int) -> Column:
-    """Poisson bootstrap weights giving each class an equal expected number
-    of draws, sample_ratio x n draws in all."""
-    n = sum(counts.values())
-    per_class = sample_ratio * n / len(classes)
-    u = F.rand(seed)
-    expr = F.lit(0.0)
-    for c in classes:
-        th = _poisson_thresholds(per_class / counts[c])
-        draws = sum((F.when(u > F.lit(t), 1).otherwise(0) for t in th), F.lit(0))
-        expr = F.when(F.col(label) == c, draws.cast("double")).otherwise(expr)
-    return expr
-
-
-def fit_balanced_forest(train: DataFrame, features: str, label: str, n_trees: int = 80,
+def balanced_sample(df: DataFrame, key: str, label: str, counts: dict, sample_ratio: float, seed: int,
+                    weight: str = "_w") -> DataFrame:
+    """The rows a Poisson bootstrap draws, weighted so that every class has the same total.
+
+    The weights sum to sample_ratio x n.  Draws depend on ``key`` and ``seed``
+    only, not on partitioning.  A class of which nothing was drawn enters whole.
+    """
+    per_class = sample_ratio * sum(counts.values()) / len(counts)
+    u = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draws = F.lit(0)
+    for c, n in counts.items():
+        of_class = sum((F.when(F.col("_u") > t, 1).otherwise(0) for t in _poisson_thresholds(per_class / n)), F.lit(0))
+        draws = F.when(F.col(label) == c, of_class).otherwise(draws)
+    drawn = df.withColumn("_u", u).withColumn("_draws", draws)
+    totals = {r[label]: r["n"] for r in drawn.groupBy(label).agg(F.sum("_draws").alias("n")).collect()}
+    scaled = F.lit(0.0)
+    for c, n in counts.items():
+        share = F.col("_draws") * F.lit(per_class / totals[c]) if totals.get(c) else F.lit(per_class / n)
+        scaled = F.when(F.col(label) == c, share).otherwise(scaled)
+    return drawn.withColumn(weight, scaled).where(F.col(weight) > 0).drop("_u", "_draws")
+
+
+def fit_balanced_forest(train: DataFrame, key: str, features: str, label: str, n_trees: int = 80,
                         depth_range: tuple[int, int] = (6, 15), feature_ratio: float = 0.5,
                         sample_ratio: float = 0.8, min_leaf: int = 4, seed: int = 42,
                         parallelism: int = 16) -> dict:
-    """Trees on class-balanced bootstraps, each with its own feature subset and depth."""
+    """Trees on class-balanced bootstraps of the rows (told apart by ``key``), each with its own feature subset and depth."""
     rng = np.random.default_rng(seed)
     counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
     classes = sorted(counts)
@@ -165,13 +174,12 @@ def fit_balanced_forest(train: DataFrame, features: str, label: str, n_trees: in
     specs = [(t, sorted(rng.choice(dim, n_feat, replace=False).tolist()),
               int(rng.integers(depth_range[0], depth_range[1] + 1))) for t in range(n_trees)]
     idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    base, _ = sized_cache(train.select(array_to_vector(features).alias("_fv"), label,
+    base, _ = sized_cache(train.select(key, array_to_vector(features).alias("_fv"), label,
                                        F.try_element_at(idx, F.col(label)).alias("_y")))
 
     def fit(spec):
         t, cols, depth = spec
-        d = base.withColumn("_w", balanced_weights(base, label, classes, counts, sample_ratio, seed * 1000 + t)) \
-            .where(F.col("_w") > 0)
+        d = balanced_sample(base, key, label, counts, sample_ratio, seed * 1000 + t)
         d = VectorSlicer(inputCol="_fv", outputCol="_sv", indices=cols).transform(d)
         tree = DecisionTreeClassifier(featuresCol="_sv", labelCol="_y", weightCol="_w", maxDepth=depth,
                                       impurity="entropy", minInstancesPerNode=min_leaf, seed=seed + t, maxBins=64)
@@ -183,6 +191,18 @@ def fit_balanced_forest(train: DataFrame, features: str, label: str, n_trees: in
     return {"classes": classes, "specs": specs, "models": models}
 
 
+def save_forest(forest: dict, path: str) -> None:
+    """Write every tree to a folder of its own under ``path``; ``classes`` and ``specs`` are for the caller to keep."""
+    for (t, _, _), model in zip(forest["specs"], forest["models"]):
+        model.write().overwrite().save(os.path.join(path, f"tree_{t:03d}"))
+
+
+def load_forest(classes: Sequence[str], specs: Sequence[Sequence], path: str) -> dict:
+    """The forest that ``save_forest`` wrote to ``path``."""
+    return {"classes": list(classes), "specs": specs,
+            "models": [DecisionTreeClassificationModel.load(os.path.join(path, f"tree_{t:03d}")) for t, _, _ in specs]}
+
+
 def predict_forest(forest: dict, df: DataFrame, features: str, out: str = "prediction") -> DataFrame:
     """Hard vote of the trees; a tie goes to the class voted first."""
     cur = df.withColumn("_fv", array_to_vector(features))

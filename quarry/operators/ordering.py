@@ -51,13 +51,14 @@ def _range_bucket(key: Column, bounds: list[float]) -> Column:
 
 
 def fill_directional(df: DataFrame, cols: Sequence[str], order_by: str,
-                     backfill: bool = True, n_buckets: int = 64) -> DataFrame:
+                     backfill: bool = True, n_buckets: int = 64, sources: Column | None = None) -> DataFrame:
     """Forward-fill nulls in ``order_by`` order, then back-fill leading gaps.
 
     A null takes the last non-null value before it; with ``backfill`` the
     nulls before a column's first value take that first value.  NaN in a
-    floating-point column is treated as null.  Runs as range buckets of the
-    order key with a carried last value, so no task sees the whole table.
+    floating-point column is treated as null.  With ``sources``, only rows where
+    it is true pass their values on.  Runs as range buckets of the order key
+    with a carried last value, so no task sees the whole table.
     """
     cols = list(cols)
     types = dict(df.dtypes)
@@ -67,10 +68,12 @@ def fill_directional(df: DataFrame, cols: Sequence[str], order_by: str,
             clean = clean.withColumn(c, F.when(~F.isnan(c), F.col(c)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(clean.approxQuantile(order_by, probs, 0.001))) if n_buckets > 1 else []
-    b = clean.withColumn("_fb", _range_bucket(F.col(order_by), bounds))
+    gives = F.lit(True) if sources is None else sources
+    b = clean.withColumn("_fb", _range_bucket(F.col(order_by), bounds)).withColumns(
+        {f"_give_{c}": F.when(gives, F.col(c)) for c in cols})
     summary = b.groupBy("_fb").agg(*(
-        [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_by))).alias(f"_last_{c}") for c in cols]
-        + [F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order_by))).alias(f"_first_{c}") for c in cols]
+        [F.max_by(f"_give_{c}", F.when(F.col(f"_give_{c}").isNotNull(), F.col(order_by))).alias(f"_last_{c}") for c in cols]
+        + [F.min_by(f"_give_{c}", F.when(F.col(f"_give_{c}").isNotNull(), F.col(order_by))).alias(f"_first_{c}") for c in cols]
     ))
     before = Window.orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("_fb").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -82,11 +85,11 @@ def fill_directional(df: DataFrame, cols: Sequence[str], order_by: str,
     within = Window.partitionBy("_fb").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     out = b.join(F.broadcast(carry), on="_fb", how="left")
     for c in cols:
-        filled = F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_carry_{c}"))
+        filled = F.coalesce(c, F.last(f"_give_{c}", ignorenulls=True).over(within), F.col(f"_carry_{c}"))
         if backfill:
             filled = F.coalesce(filled, F.col(f"_head_{c}"))
         out = out.withColumn(c, filled.cast(types[c]))
-    return out.drop("_fb", *[f"_carry_{c}" for c in cols], *[f"_head_{c}" for c in cols])
+    return out.drop("_fb", *[f"{kind}_{c}" for kind in ("_give", "_carry", "_head") for c in cols])
 
 
 # Row count up to which one ordered window (a single task) ranks a whole table.

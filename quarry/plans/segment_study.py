@@ -8,7 +8,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import classify as clf
@@ -49,9 +49,9 @@ def apply_preparation(filled: DataFrame, state: dict) -> DataFrame:
     return out.select("shopper_id", "features", F.col("segmentation").alias("label"))
 
 
-def fill(df: DataFrame) -> DataFrame:
-    """Forward fill in shopper order, then back fill leading gaps."""
-    return fill_directional(df, PROFILE, "shopper_id", backfill=True)
+def fill(df: DataFrame, sources: Column | None = None) -> DataFrame:
+    """Forward fill in shopper order, then back fill leading gaps, from all rows or from ``sources`` only."""
+    return fill_directional(df, PROFILE, "shopper_id", backfill=True, sources=sources)
 
 
 def segment_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def segment_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) with features; each part filled on its own rows, codes
-    and scaling fitted on the train part only.  Built once per session."""
+    """(train, test) with features; both are filled, coded and scaled by the
+    train part only.  Built once per session."""
     return session_memo(spark, ("segment_split",), data_dir,
                         lambda: _prepare_split(spark, data_dir))
 
@@ -81,13 +81,11 @@ def prepared_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def _prepare_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     shoppers = read_shoppers(spark, data_dir)
     split = segment_stratified_split(spark, data_dir).select("shopper_id", "split")
-    rows = shoppers.join(split, "shopper_id")
-    train_raw = cut_lineage(fill(rows.where(F.col("split") == "train").drop("split")))
-    test_raw = fill(rows.where(F.col("split") == "test").drop("split"))
-    state = fit_preparation(train_raw)
-    train = cut_lineage(apply_preparation(train_raw, state))
-    test = cut_lineage(apply_preparation(test_raw, state))
-    return train, test
+    in_train = F.col("split") == "train"
+    filled = cut_lineage(fill(shoppers.join(split, "shopper_id"), in_train))
+    state = fit_preparation(filled.where(in_train))
+    return (cut_lineage(apply_preparation(filled.where(in_train), state)),
+            cut_lineage(apply_preparation(filled.where(~in_train), state)))
 
 
 def _classes(train: DataFrame) -> list[str]:
@@ -114,7 +112,7 @@ def balanced_forest(spark: SparkSession, data_dir: str, n_trees: int = 80) -> Da
     """Test-part predictions of the balanced forest, fitted once per session."""
     def build():
         train, test = prepared_split(spark, data_dir)
-        forest = clf.fit_balanced_forest(train, "features", "label", n_trees=n_trees)
+        forest = clf.fit_balanced_forest(train, "shopper_id", "features", "label", n_trees=n_trees)
         pred = cut_lineage(_rows(clf.predict_forest(forest, test, "features")))
         pred.count()
         return pred
@@ -159,9 +157,12 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, c double, gamma double, accuracy double, is_best boolean")
 
 
-def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150) -> DataFrame:
+def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150, out_dir: str | None = None) -> DataFrame:
     """Three-fold tuning of the forest (fast mode per fold), then a refit of
-    the best setting with ``refit_trees`` balanced trees on the train part."""
+    the best setting with ``refit_trees`` balanced trees on the train part.
+
+    The refitted trees are saved under ``out_dir`` (default: the session's shared folder).
+    """
     train, _ = prepared_split(spark, data_dir)
     folds = cut_lineage(fe.stratified_folds(train, "shopper_id", "label", 3, 42))
 
@@ -177,31 +178,51 @@ def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150) -
     rows = [[d[0], d[1], fr, sr, sum(accs[3 * i:3 * i + 3]) / 3] for i, (d, fr, sr) in enumerate(FOREST_GRID)]
     best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
     dmin, dmax, fr, sr, _ = rows[best]
-    clf.fit_balanced_forest(train, "features", "label", refit_trees, (dmin, dmax), fr, sr)
+    refit = clf.fit_balanced_forest(train, "shopper_id", "features", "label", refit_trees, (dmin, dmax), fr, sr)
+    out = job_folder(spark, "tuned_forest", out_dir)
+    _save_model(spark, refit, {}, out)
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "depth_min int, depth_max int, feature_ratio double, sample_ratio double, "
                                  "mean_accuracy double, is_best boolean")
 
 
+def _save_model(spark: SparkSession, forest: dict, state: dict, out: str) -> None:
+    """Write the preparation, the forest's description and its trees under ``out``."""
+    fe.save_state({**state, "classes": forest["classes"], "trees": forest["specs"]}, os.path.join(out, "preparation"), spark)
+    clf.save_forest(forest, os.path.join(out, "trees"))
+
+
+def score_with_saved_model(spark: SparkSession, customers: DataFrame, model_dir: str) -> DataFrame:
+    """Predicted segment of every customer by the model that ``segment_batch_score`` saved; nothing is fitted.
+
+    ``customers`` has ``shopper_id`` and the profile columns.  Their gaps are
+    filled from the saved training profiles, never from each other.
+    """
+    state = fe.load_state(os.path.join(model_dir, "preparation"), spark)
+    known = spark.read.parquet(os.path.join(model_dir, "profiles")).withColumn("known", F.lit(True))
+    new = customers.select("shopper_id", *PROFILE).withColumn("known", F.lit(False))
+    filled = fill(known.unionByName(new), F.col("known")).where(~F.col("known")).withColumn("segmentation", F.lit(None))
+    forest = clf.load_forest(state["classes"], state["trees"], os.path.join(model_dir, "trees"))
+    return clf.predict_forest(forest, apply_preparation(filled, state), "features").select("shopper_id", "prediction")
+
+
 def segment_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on every labelled customer; predict every unlabelled one.
 
-    Writes the predictions keyed by shopper, the preparation state and the
-    tree models under ``out_dir`` (default: the session's warehouse folder).
+    Writes the predictions keyed by shopper, the preparation state, the
+    training profiles that gaps are filled from and the tree models under
+    ``out_dir`` (default: the session's shared folder).  Later customers can be
+    scored from these by ``score_with_saved_model``.
     """
     out = job_folder(spark, "segment_scores", out_dir)
-    shoppers = read_shoppers(spark, data_dir)
-    labelled = cut_lineage(fill(shoppers.where(F.col("segmentation").isNotNull())))
-    unlabelled = fill(shoppers.where(F.col("segmentation").isNull()))
-    state = fit_preparation(labelled)
-    train = cut_lineage(apply_preparation(labelled, state))
-    score = apply_preparation(unlabelled, state)
-    forest = clf.fit_balanced_forest(train, "features", "label")
-    fe.save_state({"codes": state["codes"], "scaler": state["scaler"], "classes": forest["classes"],
-                   "trees": [[t, cols, depth] for t, cols, depth in forest["specs"]]},
-                  os.path.join(out, "preparation"), spark)
-    for (t, _, _), m in zip(forest["specs"], forest["models"]):
-        m.write().overwrite().save(os.path.join(out, "trees", f"tree_{t:03d}"))
+    shoppers, is_labelled = read_shoppers(spark, data_dir), F.col("segmentation").isNotNull()
+    filled = cut_lineage(fill(shoppers, is_labelled))
+    state = fit_preparation(filled.where(is_labelled))
+    train = cut_lineage(apply_preparation(filled.where(is_labelled), state))
+    forest = clf.fit_balanced_forest(train, "shopper_id", "features", "label")
+    _save_model(spark, forest, state, out)
+    shoppers.where(is_labelled).drop("segmentation").write.mode("overwrite").parquet(os.path.join(out, "profiles"))
+    score = apply_preparation(filled.where(~is_labelled), state)
     pred = clf.predict_forest(forest, score, "features").select("shopper_id", "prediction")
     pred.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
     return spark.read.parquet(os.path.join(out, "predictions"))

@@ -40,6 +40,13 @@ def test_duplicates_flag_every_copy(spark):
     assert [(r.k, r.n_copies) for r in g.collect()] == [("a", 2)]
 
 
+def test_fill_directional_from_source_rows_only(spark):
+    rows = [(1, None, False), (2, 20, False), (3, 30, True), (4, 40, False), (5, None, False), (6, None, True), (7, 70, True)]
+    df = spark.createDataFrame(rows, "id int, v int, train boolean")
+    out = fill_directional(df, ["v"], "id", n_buckets=3, sources=F.col("train")).orderBy("id")
+    assert [r.v for r in out.collect()] == [30, 20, 30, 40, 30, 30, 70]
+
+
 def test_fill_directional_any_partitioning(spark):
     df = spark.createDataFrame([(1, None), (2, 1.0), (3, None), (4, 3.0), (5, None)], "id int, v double")
     for parts in (1, 3, 5):

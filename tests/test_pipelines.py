@@ -209,3 +209,5 @@ def test_batch_scoring_covers_every_unlabelled_customer(spark, small_dir):
     state = fe.load_state(os.path.join(out, "preparation"), spark)
     assert sorted(state["classes"]) == sorted(labels) and len(state["trees"]) == 80
     assert len(os.listdir(os.path.join(out, "trees"))) == 80
+    later = sg.score_with_saved_model(spark, shoppers.where("segmentation is null"), out)
+    assert sorted(later.collect()) == sorted(pred)

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import classify as clf
 from quarry.plans import census_survey as cs
@@ -43,7 +44,7 @@ def test_balanced_forest_learns_blobs(spark):
         for i in range(n):
             rows.append((len(rows), [rng.gauss(cx, 0.8), rng.gauss(cy, 0.8), rng.random()], label, i % 4 == 0))
     df = spark.createDataFrame(rows, "id int, features array<double>, label string, held_out boolean")
-    forest = clf.fit_balanced_forest(df.where("not held_out"), "features", "label", n_trees=12,
+    forest = clf.fit_balanced_forest(df.where("not held_out"), "id", "features", "label", n_trees=12,
                                      depth_range=(3, 6), feature_ratio=0.67)
     pred = clf.predict_forest(forest, df.where("held_out"), "features")
     assert clf.accuracy(pred, "label") >= 0.85
@@ -53,6 +54,17 @@ def test_balanced_forest_learns_blobs(spark):
     assert len(cm) == 9 and sum(r.n_rows for r in cm) == pred.count()
 
 
+def test_rare_class_weighs_as_much_as_the_others(spark):
+    rows = [(i, "rare" if i % 200 == 0 else "ab"[i % 2]) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id int, label string")
+    counts = {r.label: r["count"] for r in df.groupBy("label").count().collect()}
+    drawn = clf.balanced_sample(df, "id", "label", counts, 0.8, seed=5)
+    again = clf.balanced_sample(df.repartition(7), "id", "label", counts, 0.8, seed=5)
+    totals = {r.label: r.w for r in drawn.groupBy("label").agg(F.sum("_w").alias("w")).collect()}
+    assert all(abs(w - 0.8 * 4000 / 3) < 1e-6 for w in totals.values()) and len(totals) == 3
+    assert sorted(drawn.collect()) == sorted(again.collect())
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
