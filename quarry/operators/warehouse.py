@@ -32,6 +32,16 @@ def sum_revenue(alias: str = "total_revenue") -> Column:
     return F.sum(line_revenue()).cast(REVENUE_TYPE).alias(alias)
 
 
+def revenue_per(fact: DataFrame, *keys: str) -> DataFrame:
+    """Exact revenue per combination of ``keys``: what roll-ups and cubes expand instead of single lines."""
+    return fact.groupBy(*keys).agg(F.sum(line_revenue()).alias("revenue"))
+
+
+def total_revenue(alias: str = "total_revenue") -> Column:
+    """Sum over the rows of ``revenue_per``."""
+    return F.sum("revenue").cast(REVENUE_TYPE).alias(alias)
+
+
 def current_state(feed: DataFrame, key: str = "order_id", version: str = "updated_at") -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 

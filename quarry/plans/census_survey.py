@@ -18,7 +18,7 @@ from quarry.functions.text import is_missing_text, parse_decimal, strip_ws
 from quarry.operators import cleaning as cl
 from quarry.operators import stats as st
 from quarry.operators import weighted as wt
-from quarry.session import job_folder
+from quarry.session import input_job_folder, job_folder
 from quarry.sources.tables import read_table
 
 CENSUS_COLUMNS = ["respondent_id", "age", "workclass", "fnlwgt", "education", "education_num",
@@ -93,8 +93,13 @@ def clean_census_steps(census: DataFrame, factor: float = 5.0,
     return out, report
 
 
-def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_census_steps(read_census(spark, data_dir), count_steps=False)[0]
+def census_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that survive all cleaning steps; how many each step removed is written to ``removed_rows``."""
+    clean, removed = clean_census_steps(read_census(spark, data_dir))
+    out = input_job_folder(spark, "census_clean", data_dir, out_dir)
+    (spark.createDataFrame([(i, *step) for i, step in enumerate(removed, 1)], "position int, step string, n_rows bigint")
+     .coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "removed_rows")))
+    return clean
 
 
 def census_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +194,7 @@ def education_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return census_clean(spark, data_dir)
+    return clean_census_steps(read_census(spark, data_dir), count_steps=False)[0]
 
 
 def _measures_long(clean: DataFrame) -> DataFrame:
@@ -279,6 +284,8 @@ def census_weighted_report(spark: SparkSession, data_dir: str, out_dir: str | No
         "capital_activity_shares": wt.weighted_share(
             cleaned, {"gain": gain, "loss": loss, "none": ~gain & ~loss}, "fnlwgt"),
         "capital_gain_histogram": st.histogram(cleaned, "capital_gain", 50),
+        "net_capital_by_band": net_capital_by_band(spark, data_dir),
+        "capital_box_stats": capital_box_stats(spark, data_dir),
     }
     rows = [(f"clean_step:{name}", removed) for name, removed in steps]
     for name, df in reports.items():

@@ -8,14 +8,13 @@ SQL over the raw tables and serve as independent checks.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import warehouse as wh
-from quarry.session import job_folder
+from quarry.session import input_job_folder, job_folder
 from quarry.sources.files import csv_sink
 from quarry.sources.tables import read_table
 
@@ -27,19 +26,13 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.build_fact(lines, orders, products)
 
 
-def _own_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
-    """``out_dir``, or the job's folder for this input in the session's shared folder."""
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return job_folder(spark, f"{job}_{tag}", out_dir)
-
-
 def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the warehouse and return its order-line fact as written.
 
     The fact has the current order state, de-duplicated lines and no orphans;
     dimensions, key violations and orphan lines are written beside it.
     """
-    out = _own_folder(spark, "star_schema", data_dir, out_dir)
+    out = input_job_folder(spark, "star_schema", data_dir, out_dir)
     run_star_schema_job(spark, data_dir, out)
     return spark.read.parquet(os.path.join(out, "fact")).drop("order_year")
 
@@ -50,7 +43,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed staff table, and beside it the manager ids that name no staff member; return the table."""
-    out = _own_folder(spark, "staff_dimension", data_dir, out_dir)
+    out = input_job_folder(spark, "staff_dimension", data_dir, out_dir)
     table = os.path.join(out, "staff")
     wh.type_staff(read_table(spark, data_dir, "staffs")).write.mode("overwrite").parquet(table)
     typed = spark.read.parquet(table)
@@ -62,7 +55,7 @@ def staff_dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def store_order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-state table, each order's row with the greatest updated_at, and return it."""
-    out = _own_folder(spark, "current_orders", data_dir, out_dir)
+    out = input_job_folder(spark, "current_orders", data_dir, out_dir)
     wh.current_state(read_table(spark, data_dir, "store_orders")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -86,8 +79,8 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year, quarter, month with subtotals and a grand total."""
-    f = wh.with_calendar(load_fact(spark, data_dir))
-    return (f.rollup("year", "quarter", "month").agg(wh.sum_revenue())
+    daily = wh.with_calendar(wh.revenue_per(load_fact(spark, data_dir), "order_date"))
+    return (daily.rollup("year", "quarter", "month").agg(wh.total_revenue())
             .orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(),
                      F.col("month").asc_nulls_last()))
 
@@ -109,18 +102,19 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_product_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = read_table(spark, data_dir, "categories")
     prods = read_table(spark, data_dir, "products", ["product_id", "product_name"])
-    f = load_fact(spark, data_dir).join(prods, "product_id").join(cats, "category_id")
+    f = (wh.revenue_per(load_fact(spark, data_dir), "product_id", "category_id")
+         .join(prods, "product_id").join(cats, "category_id"))
     return (f.groupingSets([["category_name", "product_name"], ["category_name"]],
                            "category_name", "product_name")
-            .agg(wh.sum_revenue())
+            .agg(wh.total_revenue())
             .orderBy("category_name", F.col("product_name").asc_nulls_last()))
 
 
 def cube_brand_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = (wh.with_calendar(load_fact(spark, data_dir))
+    f = (wh.revenue_per(wh.with_calendar(load_fact(spark, data_dir)), "brand_id", "category_id", "year")
          .join(read_table(spark, data_dir, "brands"), "brand_id")
          .join(read_table(spark, data_dir, "categories"), "category_id"))
-    return f.cube("brand_name", "category_name", "year").agg(wh.sum_revenue())
+    return f.cube("brand_name", "category_name", "year").agg(wh.total_revenue())
 
 
 def top_customers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -146,10 +140,10 @@ def staff_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_category_store_year(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = read_table(spark, data_dir, "stores", ["store_id", "store_name"])
-    f = (wh.with_calendar(load_fact(spark, data_dir))
+    f = (wh.revenue_per(wh.with_calendar(load_fact(spark, data_dir)), "category_id", "store_id", "year")
          .join(read_table(spark, data_dir, "categories"), "category_id")
          .join(stores, "store_id"))
-    return f.cube("category_name", "store_name", "year").agg(wh.sum_revenue())
+    return f.cube("category_name", "store_name", "year").agg(wh.total_revenue())
 
 
 REPORTS = {

@@ -95,6 +95,12 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return os.path.join(shared_root(spark), "quarry", job)
 
 
+def input_job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
+    """``out_dir`` if given, else a folder for this job and this input, so that jobs on other inputs keep theirs."""
+    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return job_folder(spark, f"{job}_{tag}", out_dir)
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 

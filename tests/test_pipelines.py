@@ -179,6 +179,10 @@ def test_census_report_lists_every_cleaning_step(spark, small_dir):
     kept = spark.read.parquet(os.path.join(out, "census_clean")).count()
     assert raw - sum(rows[k] for k in steps) == kept
     assert rows["education_hierarchy_rollup"] == 23 and rows["capital_gain_histogram"] == 50
+    assert rows["net_capital_by_band"] > 0 and rows["capital_box_stats"] > 0
+    assert cs.census_clean(spark, small_dir, out).count() == kept
+    removed = spark.read.parquet(os.path.join(out, "removed_rows")).orderBy("position").collect()
+    assert [(f"clean_step:{r.step}", r.n_rows) for r in removed] == [(k, rows[k]) for k in steps]
 
 
 def test_basket_job_writes_both_rule_lists(spark, small_dir):
