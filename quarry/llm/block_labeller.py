@@ -32,10 +32,12 @@ PADDED_BLOCKS = 20_000                              # blocks, with padding, labe
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never text of the page.
-_HIDDEN = r"script|style|head|noscript|template|svg|textarea|select|iframe|object"
+# Elements whose content is never text of the page.  ``head`` isn't one: its end
+# tag may be left out, and what it holds is hidden by itself.
+_HIDDEN = r"script|style|title|noscript|template|svg|textarea|select|iframe|object"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    rf"|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -82,7 +84,7 @@ def leaf_blocks(page: str) -> list[tuple[str, str, float]]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif tag not in VOID and not token[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not token[4].endswith("/"):
             if tag not in INLINE:
                 # an open paragraph or inline tag doesn't reach over a new block
                 while open_tags and (open_tags[-1][0] in INLINE or open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li"):
