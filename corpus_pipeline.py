@@ -8,7 +8,7 @@ the columns of ``documents``: doc_id, text, lang, source, n_chars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.cube_mix import mix_sources, word_count
@@ -31,19 +31,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_severity(docs, model, keep=COLUMNS).where("not toxic").select(*COLUMNS)
 
 
+def _text_digest() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group (five-word shingles, similarity 0.8 or more).
 
-    The one with the smallest id stays; of rows that repeat its id, one.
+    The one with the smallest id stays.  Different texts under one id are
+    documents of their own: the first of them by digest keeps the id's place, the
+    others come after all ids.  Of rows that repeat id and text, one stays.
     Documents without words or without an id have no duplicates and stay.
     """
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    rest = docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    docs = docs.select(*COLUMNS)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min(_text_digest()).alias("first_digest")).where("rows > 1").drop("rows")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*")
-    return rest.join(repeated, "doc_id", "left_anti").union(once)
+        dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+        return docs.join(dropped, "doc_id", "left_anti")
+    late = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("doc_id", _text_digest()), 2)
+    other = F.col("first_digest").isNotNull() & (_text_digest() != F.col("first_digest"))
+    keyed = docs.join(repeated, "doc_id", "left").withColumn("key", F.when(other, late).otherwise(F.col("doc_id").cast("bigint")))
+    dropped = near_duplicates(keyed, id_col="key").where("not kept").select("key").distinct()
+    rest = keyed.join(dropped, "key", "left_anti")
+    once = rest.where("first_digest is not null").groupBy("key").agg(F.min(F.struct(*COLUMNS)).alias("row")).select("row.*")
+    return rest.where("first_digest is null").select(*COLUMNS).union(once)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,3 +22,13 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(kept["minhash_near_dedup"]) == {*range(60), 201, 202, None}
     assert "<secret>" in kept["secret_scans"][201] and kept["secret_scans"][3] == clean[3]
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "token_ids"]
+
+
+def test_different_texts_under_one_id_stay(spark):
+    # made-up texts
+    a, b, c = (" ".join(f"{w}{k}" for k in range(30)) for w in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, b + " more"), (3, c), (4, c), (5, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(t for i, t in kept if i is not None) == ["a", "b", "c"]
+    assert (3, "c") in kept and (None, "a") in kept and len(kept) == 4
