@@ -52,6 +52,8 @@ def index_texts(spark: SparkSession, source: str, state_dir: str, digest: Callab
     """
     stream = spark.newSession()
     stream.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # without this each partition's store reserves several megabytes of disk, however small it is
+    stream.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     stored = spark.read.parquet(source).select("doc_id", "text").schema
     # a stream takes a single file only by a pattern; this one matches the path alone
     path = source.rstrip("/")
