@@ -27,6 +27,8 @@ from quarry.session import cut_lineage
 from quarry.sources.tables import read_any
 
 COMPONENTS = 4
+TASK_BYTES = 16 << 20    # of vectors that a task multiplies
+PARTS = 1000             # partial sums that are added up in one place
 GRID = 256               # vectors are rounded down to multiples of 1/GRID
 TOLERANCE = 1e-14        # residual of a settled component, relative to the largest deviation
 FLAT = 1e-12             # a component with a smaller share of the largest deviation has no direction
@@ -49,20 +51,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], names=["block"])
 
 
-def _summed(blocks: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray], exact: bool = False) -> np.ndarray:
+def _summed(blocks: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all blocks of what ``measure`` gives for each: an array of fixed length."""
-    kind = "bigint" if exact else "double"
+    def add(batches: Iterator[pa.RecordBatch], values: Callable[[pa.Scalar], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        parts = [values(row) for batch in batches for row in batch.column(0)]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0)], pa.list_(pa.float64()))], names=["part"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.column(0):
-                values = measure(np.frombuffer(block.as_buffer(), "<i8").reshape(-1, width))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)],
-                                                 names=["place", "value"])
-
-    value = F.col("value").cast("decimal(38,0)") if exact else F.col("value")
-    rows = blocks.mapInArrow(run, f"place int, value {kind}").groupBy("place").agg(F.sum(value).alias("value")).collect()
-    return np.array([r["value"] for r in sorted(rows)])
+    sums = blocks.mapInArrow(lambda batches: add(
+        batches, lambda row: measure(np.frombuffer(row.as_buffer(), "<i8").reshape(-1, width))), "part array<double>")
+    tasks = blocks.rdd.getNumPartitions()
+    if tasks > PARTS:                                       # add up in tasks first, so that few sums reach the driver
+        sums = sums.repartition(-(-tasks // PARTS)).mapInArrow(lambda batches: add(
+            batches, lambda row: row.values.to_numpy()), "part array<double>")
+    return np.sum([r["part"] for r in sums.collect()], axis=0)
 
 
 def _without(w: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
@@ -118,9 +120,11 @@ def leading_components(gram: Callable[[np.ndarray], np.ndarray], width: int, cou
 
 def fit_whitening(grid: DataFrame, width: int, count: int = COMPONENTS) -> Whitening:
     """Fit on the distinct vectors of column ``x``: arrays of ``width`` whole numbers."""
-    blocks = cut_lineage(grid.select("x").distinct().mapInArrow(_blocks, "block binary"))
-    totals = _summed(blocks, width, lambda x: np.append(x.sum(axis=0), len(x)), exact=True)
-    sums, n = [int(s) for s in totals[:-1]], int(totals[-1])
+    fitted = cut_lineage(grid.select("x").distinct())
+    totals = (fitted.select(F.posexplode("x").alias("place", "value")).groupBy("place")
+              .agg(F.count("*").alias("n"), F.sum(F.col("value").cast("decimal(38,0)")).alias("total")).orderBy("place").collect())
+    n, sums = totals[0]["n"], [int(r["total"]) for r in totals]
+    blocks = cut_lineage(fitted.mapInArrow(_blocks, "block binary")).coalesce(1 + n * width * 8 // TASK_BYTES)
     mean = np.array([s / n for s in sums])
     total = float(_summed(blocks, width, lambda x: np.array([((x - mean) ** 2).sum()]))[0])
 
