@@ -77,7 +77,8 @@ def _with_groups(rows: DataFrame, groups: DataFrame, hot: DataFrame) -> DataFram
     near = rows.join(F.broadcast(packed(hot, "hot")), F.col("digest") == F.col("hot_digest"), "left")
     # a longer key than any digest: spreads the rows that have their group already
     key = F.when(F.col("hot").isNull(), F.col("digest")).otherwise(F.concat("digest", F.unhex(F.hex("row"))))
-    return (near.withColumn("key", key).join(packed(groups, "cold"), F.col("key") == F.col("cold_digest"), "left")
+    # repeated digests grow with the corpus, so they are never broadcast
+    return (near.withColumn("key", key).join(packed(groups, "cold").hint("shuffle_hash"), F.col("key") == F.col("cold_digest"), "left")
             .select(*rows.columns, F.coalesce("hot", "cold").alias("group")))
 
 
