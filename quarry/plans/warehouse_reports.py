@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import warehouse as wh
-from quarry.session import input_job_folder, job_folder
-from quarry.sources.files import csv_sink
-from quarry.sources.tables import read_table
+from quarry.session import input_job_folder
+from quarry.sources.files import csv_sink, read_csv_table
+from quarry.sources.tables import SCHEMAS, read_table
+from quarry.sources.versions import current_version, new_version, publish_version, replace_tables, write_tables
+
+TABLES = ("brands", "categories", "products", "stores", "staffs", "shoppers", "store_orders", "order_lines")
 
 
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +35,21 @@ def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The fact has the current order state, de-duplicated lines and no orphans;
     dimensions, key violations and orphan lines are written beside it.
     """
-    out = input_job_folder(spark, "star_schema", data_dir, out_dir)
-    run_star_schema_job(spark, data_dir, out)
-    return spark.read.parquet(os.path.join(out, "fact")).drop("order_year")
+    version = run_star_schema_job(spark, data_dir, out_dir)["folder"]
+    return spark.read.parquet(os.path.join(version, "fact")).drop("order_year")
+
+
+def warehouse_csv_load(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse from headed CSV exports and return its order-line fact.
+
+    ``csv_dir`` holds a file or folder ``<table>.csv`` for each raw table.  Every
+    export is read once, strictly (see ``read_csv_table``), into typed tables that
+    all other reports can read as well; the star schema is built from those.
+    """
+    out = input_job_folder(spark, "warehouse_csv", csv_dir, out_dir)
+    typed = replace_tables(spark, os.path.join(out, "raw"), {
+        f"{name}.parquet": read_csv_table(spark, os.path.join(csv_dir, f"{name}.csv"), SCHEMAS[name]) for name in TABLES})
+    return star_schema_load(spark, typed, os.path.join(out, "star_schema"))
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +59,29 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_dimension_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed staff table, and beside it the manager ids that name no staff member; return the table."""
     out = input_job_folder(spark, "staff_dimension", data_dir, out_dir)
-    table = os.path.join(out, "staff")
-    wh.type_staff(read_table(spark, data_dir, "staffs")).write.mode("overwrite").parquet(table)
-    typed = spark.read.parquet(table)
-    (typed.where(F.col("manager_id").isNotNull())
-     .join(typed.select(F.col("staff_id").alias("manager_id")), "manager_id", "left_anti")
-     .select("staff_id", "manager_id").write.mode("overwrite").parquet(os.path.join(out, "unknown_managers")))
+    version = new_version(out)
+    write_tables({"staff": wh.type_staff(read_table(spark, data_dir, "staffs"))}, version)
+    typed = spark.read.parquet(os.path.join(version, "staff"))
+    unknown = (typed.where(F.col("manager_id").isNotNull())
+               .join(typed.select(F.col("staff_id").alias("manager_id")), "manager_id", "left_anti"))
+    write_tables({"unknown_managers": unknown.select("staff_id", "manager_id")}, version)
+    publish_version(spark, out, version)
     return typed
 
 
 def store_order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current-state table, each order's row with the greatest updated_at, and return it."""
+    """Merge the feed into the current-state table; return the state of the feed's orders.
+
+    The table keeps each order's row with the greatest updated_at among all
+    feeds merged so far, so an older feed never takes newer states back, and
+    orders absent from a later feed stay.
+    """
     out = input_job_folder(spark, "current_orders", data_dir, out_dir)
-    wh.current_state(read_table(spark, data_dir, "store_orders")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    feed = read_table(spark, data_dir, "store_orders")
+    before = current_version(spark, out)
+    known = feed if before is None else feed.unionByName(spark.read.parquet(os.path.join(before, "orders")))
+    version = replace_tables(spark, out, {"orders": wh.current_state(known)})
+    return spark.read.parquet(os.path.join(version, "orders")).join(feed.select("order_id"), "order_id", "left_semi")
 
 
 def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,33 +185,22 @@ REPORTS = {
 def run_star_schema_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Load the warehouse: typed dimensions, date dimension, fact by year.
 
-    Writes Parquet tables under ``out_dir`` (default: the session's warehouse
-    folder), replacing earlier runs, and returns the key-violation and orphan
-    counts it found.
+    Writes a new version of the tables under ``out_dir`` (default: a shared
+    folder for this input), side by side, and makes it current.  Returns the
+    version's folder and the key violations and orphan lines it found.
     """
-    out = job_folder(spark, "star_schema", out_dir)
-    dims = {
-        "brands": read_table(spark, data_dir, "brands"),
-        "categories": read_table(spark, data_dir, "categories"),
-        "products": read_table(spark, data_dir, "products"),
-        "stores": read_table(spark, data_dir, "stores"),
+    out = input_job_folder(spark, "star_schema", data_dir, out_dir)
+    dimensions = {name: read_table(spark, data_dir, name) for name in ("brands", "categories", "products", "stores")}
+    version = replace_tables(spark, out, dimensions | {
         "staffs": wh.type_staff(read_table(spark, data_dir, "staffs")),
         "customers": read_table(spark, data_dir, "shoppers"),
-    }
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
-    date_dimension(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out, "date_dim"))
-    (load_fact(spark, data_dir).withColumn("order_year", F.year("order_date"))
-     .write.mode("overwrite").partitionBy("order_year").parquet(os.path.join(out, "fact")))
-    violations = warehouse_key_violations(spark, data_dir)
-    violations.write.mode("overwrite").parquet(os.path.join(out, "key_violations"))
-    orphans = orphan_order_lines(spark, data_dir)
-    orphans.write.mode("overwrite").parquet(os.path.join(out, "orphan_lines"))
-    return {
-        "key_violations": spark.read.parquet(os.path.join(out, "key_violations")).count(),
-        "orphan_lines": spark.read.parquet(os.path.join(out, "orphan_lines")).count(),
-        "folder": out,
-    }
+        "date_dim": date_dimension(spark, data_dir),
+        "fact": load_fact(spark, data_dir).withColumn("order_year", F.year("order_date")),
+        "key_violations": warehouse_key_violations(spark, data_dir),
+        "orphan_lines": orphan_order_lines(spark, data_dir),
+    }, {"fact": ["order_year"]})
+    found = {name: spark.read.parquet(os.path.join(version, name)).count() for name in ("key_violations", "orphan_lines")}
+    return found | {"folder": version}
 
 
 def olap_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,7 +208,7 @@ def olap_report_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns one row per report with its file folder and row count.
     """
-    out = job_folder(spark, "olap_reports", out_dir)
+    out = input_job_folder(spark, "olap_reports", data_dir, out_dir)
     rows = []
     for name, fn in REPORTS.items():
         path = os.path.join(out, name)

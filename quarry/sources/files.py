@@ -1,57 +1,65 @@
-"""File sources and sinks: CSV in and out, typed loads, text output."""
+"""File sources and sinks: typed CSV in, CSV and text out."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Text that stands for a value of each type, spaces around it aside.
+_FORMS = {
+    "bigint": r"[+-]?\d+", "int": r"[+-]?\d+", "date": r"\d{4}-\d{2}-\d{2}",
+    "timestamp_ntz": r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?",
+}
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with inferred types; doubled quotes are an escaped quote."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("escape", '"').option("multiLine", False).csv(path))
 
+def _typed(name: str, kind: str) -> Column:
+    """The column's text as ``kind``; text that stands for no such value stops the job."""
+    text = F.col(f"`{name}`")
+    if kind == "string":
+        return text
+    bare = F.trim(text)
+    if kind == "boolean":
+        value = F.when(F.lower(bare).isin("1", "true"), True).when(F.lower(bare).isin("0", "false"), False)
+        form = None
+    else:
+        value, form = bare.try_cast(kind), _FORMS.get(kind)
+    if kind.startswith("decimal"):
+        scale = kind.rstrip(")").split(",")[1].strip()
+        form = rf"[+-]?\d+(\.\d{{0,{scale}}}0*)?"            # more digits would be rounded off
+    fits = value.isNotNull() if form is None else value.isNotNull() & bare.rlike(f"^{form}$")
+    message = F.concat(F.lit(f"column {name}: no {kind}: "), text)
+    return F.when(text.isNull() | (bare == ""), F.lit(None)).when(fits, value).otherwise(F.raise_error(message).cast(kind))
 
-def csv_typed_load(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]],
-                   date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Read a headed CSV as text, keep the declared columns and cast them.
 
-    0/1 text becomes boolean where the declared type is boolean; zip codes
-    and other text stay text.  A declared column absent from the file fails.
+def read_csv_table(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """The ``columns`` (name, type) of a headed CSV file, or of a folder of them.
+
+    Columns are found by the header's names; others are ignored.  A missing
+    column, a row with more or fewer fields than the header, a file whose header
+    differs from the others', or a value that doesn't fit its type stops the job.
+    Text keeps every character, line breaks and outer spaces included; an empty
+    field is null.  A file with line breaks inside values can't be split, so each
+    file is one task: large exports should come in many files.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("dateFormat", date_format).csv(path))
-    missing = [c for c, _ in schema if c not in raw.columns]
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("mode", "FAILFAST").option("enforceSchema", False))
+    header = reader.csv(path).columns
+    missing = [name for name, _ in columns if name not in header]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for c, t in schema:
-        v = F.trim(F.col(c))
-        if t == "boolean":
-            cols.append(F.when(v.isin("1", "true", "True"), True)
-                        .when(v.isin("0", "false", "False"), False).alias(c))
-        elif t == "date":
-            cols.append(F.try_to_timestamp(v, F.lit(date_format)).cast("date").alias(c))
-        elif t == "string":
-            cols.append(F.col(c).alias(c))
-        else:
-            cols.append(F.expr(f"try_cast(trim(`{c}`) as {t})").alias(c))
-    return raw.select(cols)
-
-
-def table_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a typed Parquet table, replacing an earlier one."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    text = reader.schema(", ".join(f"`{name}` string" for name in header)).csv(path)
+    return text.select(*[_typed(name, kind).alias(name) for name, kind in columns])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Headed CSV; null is an empty field; quotes are doubled."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Headed CSV that ``read_csv_table`` reads back unchanged: null is an empty field, quotes are doubled."""
+    # Spark's own format for times drops microseconds
+    plain = df.select(*[F.col(f"`{name}`").cast("string").alias(name) if kind.startswith("timestamp") else F.col(f"`{name}`")
+                        for name, kind in df.dtypes])
+    (plain.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 

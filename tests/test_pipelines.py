@@ -12,6 +12,7 @@ from quarry.plans import basket_study as bs
 from quarry.plans import customer_clusters as cc
 from quarry.plans import warehouse_reports as wr
 from quarry.streaming import fact_append as fa
+from quarry.sources.versions import current_version
 from quarry.streaming import order_upsert as ou
 
 from .conftest import duck_views
@@ -102,12 +103,13 @@ def test_streams_restart_without_duplicates(spark, small_dir):
 def test_star_schema_job_writes_tables(spark, small_dir):
     out = tempfile.mkdtemp(prefix="quarry-star-")
     res = wr.run_star_schema_job(spark, small_dir, out)
-    fact = spark.read.parquet(os.path.join(out, "fact"))
+    fact = spark.read.parquet(os.path.join(res["folder"], "fact"))
     n = fact.count()
     assert "order_year" in fact.columns and n == wr.star_schema_load(spark, small_dir).count()
     assert res["key_violations"] >= 0
-    wr.run_star_schema_job(spark, small_dir, out)
-    assert spark.read.parquet(os.path.join(out, "fact")).count() == n
+    again = wr.run_star_schema_job(spark, small_dir, out)["folder"]
+    assert spark.read.parquet(os.path.join(again, "fact")).count() == n == fact.count()
+    assert current_version(spark, out) == again != res["folder"]
 
 
 def test_upsert_stream_survives_a_stop_midway(spark, small_dir):

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import basket_study, census_survey, customer_clusters, listings_study, warehouse_reports
+from quarry.sources.versions import current_version
 from quarry.streaming.fact_append import fact_stream_append
 from quarry.streaming.order_upsert import store_order_stream_upsert
+from tests.conftest import duck_views
 
 
 @pytest.fixture
@@ -68,14 +70,47 @@ def test_prime_places_exist_in_the_table(spark, medium_dir):
 
 
 def test_warehouse_jobs_write_their_tables(spark, small_dir, tmp_path):
-    for _ in range(2):          # a rerun replaces what the first run wrote
-        fact = warehouse_reports.star_schema_load(spark, small_dir, str(tmp_path / "star"))
-        staff = warehouse_reports.staff_dimension_load(spark, small_dir, str(tmp_path / "staff"))
-        orders = warehouse_reports.store_order_upsert(spark, small_dir, str(tmp_path / "orders"))
+    def load():
+        return (warehouse_reports.star_schema_load(spark, small_dir, str(tmp_path / "star")),
+                warehouse_reports.staff_dimension_load(spark, small_dir, str(tmp_path / "staff")),
+                warehouse_reports.store_order_upsert(spark, small_dir, str(tmp_path / "orders")))
+
+    first = load()
+    fact, staff, orders = load()
+    for old, new in zip(first, (fact, staff, orders)):       # results of the first run stay readable
+        assert rows(old) == rows(new)
     assert rows(fact) == rows(warehouse_reports.load_fact(spark, small_dir))
-    assert {"brands", "customers", "date_dim", "fact", "key_violations", "orphan_lines"} <= set(os.listdir(tmp_path / "star"))
+    star, people = (current_version(spark, str(tmp_path / name)) for name in ("star", "staff"))
+    assert {"brands", "customers", "date_dim", "fact", "key_violations", "orphan_lines"} <= set(os.listdir(star))
     known = {r["staff_id"] for r in staff.collect()}
-    unknown = spark.read.parquet(str(tmp_path / "staff" / "unknown_managers")).collect()
+    unknown = spark.read.parquet(os.path.join(people, "unknown_managers")).collect()
     assert sorted(r["staff_id"] for r in unknown) == sorted(
         r["staff_id"] for r in staff.collect() if r["manager_id"] is not None and r["manager_id"] not in known)
     assert orders.count() == orders.select("order_id").distinct().count() > 0
+
+
+def test_current_orders_keep_what_earlier_feeds_told(spark, own_dir, tmp_path):
+    path, out = own_dir / "store_orders.parquet", str(tmp_path / "current")
+    feed = pq.read_table(path)
+    half = feed.num_rows // 2
+    whole = rows(warehouse_reports.store_order_upsert(spark, str(own_dir), out))
+    pq.write_table(feed.slice(0, half), path)                # a later feed with fewer orders and older states
+    spark.catalog.refreshByPath(str(path))
+    part = rows(warehouse_reports.store_order_upsert(spark, str(own_dir), out))
+    assert set(part) < set(whole) and len(part) == len(set(feed.slice(0, half)["order_id"].to_pylist()))
+    table = spark.read.parquet(os.path.join(current_version(spark, out), "orders"))
+    assert rows(table) == whole
+
+
+def test_warehouse_from_csv_equals_warehouse_from_tables(spark, medium_dir, tmp_path):
+    con = duck_views(medium_dir)
+    for name in warehouse_reports.TABLES:                    # columns in reverse order, as another tool writes them
+        columns = [c[0] for c in con.execute(f"DESCRIBE {name}").fetchall()][::-1]
+        con.execute(f"COPY (SELECT {', '.join(columns)} FROM {name}) TO '{tmp_path}/{name}.csv' (HEADER, DELIMITER ',')")
+    loaded = warehouse_reports.warehouse_csv_load(spark, str(tmp_path), str(tmp_path / "out"))
+    plain = warehouse_reports.star_schema_load(spark, medium_dir, str(tmp_path / "plain"))
+    assert loaded.dtypes == plain.dtypes and rows(loaded) == rows(plain) != []
+    from_csv = current_version(spark, str(tmp_path / "out" / "star_schema"))
+    from_tables = current_version(spark, str(tmp_path / "plain"))
+    for name in os.listdir(from_tables):
+        assert rows(spark.read.parquet(f"{from_csv}/{name}")) == rows(spark.read.parquet(f"{from_tables}/{name}"))
