@@ -146,29 +146,6 @@ def impute_median(df: DataFrame, col: str, flag: str | None = None, out_flag: st
             .withColumn(col, F.when(F.col(out_flag), F.lit(float(median))).otherwise(F.col(col))))
 
 
-def delete_flagged(df: DataFrame, flag: str, key: str | None = None,
-                   key_range: tuple | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Delete flagged rows; or flagged rows whose key lies in an inclusive
-    range; or rows whose key is listed in ``keys`` (flagged or not)."""
-    if keys is not None:
-        return df.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_anti")
-    if key_range is not None:
-        lo, hi = key_range
-        return df.where(~(F.col(flag) & F.col(key).between(lo, hi)))
-    return df.where(~F.col(flag))
-
-
-def repair(df: DataFrame, flag: str, col: str, action: str) -> DataFrame:
-    """Send a detector's flagged rows to ``mean``, ``median`` or ``delete``."""
-    if action == "delete":
-        return delete_flagged(df, flag).drop(flag)
-    if action == "mean":
-        return impute_mean(df, col, flag=flag, out_flag=flag).drop(flag)
-    if action == "median":
-        return impute_median(df, col, flag=flag, out_flag=flag).drop(flag)
-    raise ValueError(f"unknown action {action!r}")
-
-
 # --- outliers ------------------------------------------------------------------
 
 def iqr_fences(df: DataFrame, col: str, factor: float = 5.0) -> tuple[float, float] | None:

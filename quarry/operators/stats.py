@@ -98,13 +98,20 @@ def crosstab_share(df: DataFrame, row: str, col: str, normalize: str = "index",
             .drop("_total"))
 
 
-def pivot_aggregate(df: DataFrame, row: str, col: str, value: str, agg: str = "mean",
-                    out: str = "value") -> DataFrame:
-    """Two-way table in long form (row, col, value); ``pivot`` only to present it."""
-    v = F.col(value)
-    fn = {"count": F.count(v), "sum": F.sum(v), "mean": F.avg(v), "median": F.percentile(v, 0.5)}[agg]
-    return (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-            .groupBy(row, col).agg(fn.alias(out)))
+def two_way_table(df: DataFrame, row: str, col: str, shown: Sequence, value: str | None = None) -> DataFrame:
+    """Counts of every ``row`` value by each ``shown`` value of ``col``, in long form.
+
+    ``n_rows`` is 0 and ``mean_<value>`` null for combinations that don't occur;
+    ``row_total`` sums ``n_rows`` over the shown values.  Rows are those with a
+    non-null ``row`` and ``col``, whether or not their ``col`` value is shown.
+    """
+    means = [F.avg(value).alias(f"mean_{value}")] if value else []
+    base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    cells = base.groupBy(row, col).agg(F.count(F.lit(1)).alias("n_rows"), *means)
+    full = (cells.select(row).distinct()
+            .withColumn(col, F.explode(F.array(*[F.lit(v) for v in shown]).cast(f"array<{dict(df.dtypes)[col]}>")))
+            .join(cells, [row, col], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0))))
+    return full.join(full.groupBy(row).agg(F.sum("n_rows").alias("row_total")), row)
 
 
 def unpivot_flags(df: DataFrame, keep: Sequence[str], flags: Sequence[str],

@@ -35,13 +35,14 @@ BUNDLES = {
 
 # Default gazetteer: the sought-after localities of each city, and keywords that mark one anywhere.
 PRIME_PLACES = {
-    "Varesh": ["Gulmohar Park", "Bhoomi Park", "Vasant Park"],
-    "Kolimar": ["Kesar Gardens", "Vasant Gardens", "Neel Gardens"],
-    "Dhanvi Nagar": ["Devika Park", "Indra Park", "Ratna Park"],
-    "Port Aravali": ["Devika Gardens", "Indra Gardens", "Uday Gardens"],
-    "Surapet": ["Parijat Heights", "Laxmi Heights", "Tara Heights"],
-    "Ebrapur": ["Hira Gardens", "Chandra Gardens", "Yamuna Gardens"],
-    "Meruvali": ["Neel Heights", "Kesar Heights", "Vasant Heights"],
+    "Varesh": ["Hira Layout", "Neel Park"],
+    "Kolimar": ["Neel Gardens", "Uday Enclave"],
+    "Surapet": ["Uday Extension", "Chandra Heights"],
+    "Dhanvi Nagar": ["Chandra Nagar", "Kesar Layout"],
+    "Port Aravali": ["Kesar Vihar", "Ratna Gardens"],
+    "Meruvali": ["Ratna Colony", "Yamuna Extension"],
+    "Tanjora": ["Yamuna Park", "Gulmohar Nagar"],
+    "Ebrapur": ["Gulmohar Enclave", "Mohan Vihar"],
 }
 PRIME_KEYWORDS = ["heights"]
 DEFAULT_GAZETTEER = [(city, place) for city, places in PRIME_PLACES.items() for place in places]
@@ -63,7 +64,7 @@ def _priced(spark, data_dir, columns=None) -> DataFrame:
     return read_listings(spark, data_dir, columns).where(F.col("city").isNotNull() & F.col("price").isNotNull())
 
 
-def _flags(df: DataFrame, cols=AMENITIES) -> DataFrame:
+def flags(df: DataFrame, cols=AMENITIES) -> DataFrame:
     return df.withColumns({c: positive_flag(c) for c in cols})
 
 
@@ -94,7 +95,7 @@ def price_band_city_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amenity_rates_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _flags(_banded(spark, data_dir, AMENITIES))
+    b = flags(_banded(spark, data_dir, AMENITIES))
     return st.flag_rates(b, ["price_band"], AMENITIES)
 
 
@@ -175,12 +176,18 @@ def prime_location_flags(spark: SparkSession, data_dir: str, gazetteer=DEFAULT_G
     return flag_prime(df, gazetteer, keywords).select("listing_id", "city", "area_name", "is_prime")
 
 
+def typical_places(spark, data_dir, extra=()) -> DataFrame:
+    """Priced rows of known localities below the 0.99 quantile of unit price; ``high_budget`` marks each city's dearest quarter."""
+    df = _priced(spark, data_dir, ["city", "area_name", "price", "carpet_area", *extra]).where(F.col("area_name").isNotNull())
+    df = df.withColumn("unit_price", unit_price())
+    cut = tr.percentile_edges(df, "unit_price", [0.99])
+    rows = df.where(F.col("unit_price") < F.lit(cut[0])) if cut else df.limit(0)
+    return st.above_group_quantile(rows, ["city"], "price", 0.75, flag="high_budget")
+
+
 def location_premium(spark: SparkSession, data_dir: str, gazetteer=DEFAULT_GAZETTEER,
                      keywords=PRIME_KEYWORDS) -> DataFrame:
-    df = _priced(spark, data_dir, ["city", "area_name", "price", "carpet_area"]).withColumn("unit_price", unit_price())
-    cut = tr.percentile_edges(df, "unit_price", [0.99])
-    step1 = df.where(F.col("unit_price") < F.lit(cut[0])) if cut else df.limit(0)
-    step2 = st.above_group_quantile(step1, ["city"], "price", 0.75, flag="_high").where("_high")
+    step2 = typical_places(spark, data_dir).where("high_budget")
     prime = flag_prime(step2, gazetteer, keywords)
     p = cmp.segment_premium(prime, ["city"], "is_prime", ["price", "unit_price", "carpet_area"], "unit_price")
     return p.select("city", "n_prime", "n_non_prime", "median_price_prime", "median_price_non_prime",
@@ -193,7 +200,7 @@ def location_premium(spark: SparkSession, data_dir: str, gazetteer=DEFAULT_GAZET
 
 def _amenity_rows(spark, data_dir) -> DataFrame:
     df = _priced(spark, data_dir, ["city", "price", "carpet_area", *AMENITIES])
-    return _flags(df).withColumn("unit_price", unit_price())
+    return flags(df).withColumn("unit_price", unit_price())
 
 
 def amenity_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +270,7 @@ def availability_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- value for money -----------------------------------------------------------------
 
-def _value_rows(spark, data_dir, extra=()) -> DataFrame:
+def value_rows(spark, data_dir, extra=()) -> DataFrame:
     df = _priced(spark, data_dir, ["listing_id", "city", "price", "carpet_area", *extra])
     df = df.withColumn("unit_price", unit_price())
     df = df.where(tr.open_range("carpet_area", 100, 10000) & tr.open_range("unit_price", 1000, 50000))
@@ -271,7 +278,7 @@ def _value_rows(spark, data_dir, extra=()) -> DataFrame:
 
 
 def value_for_money_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _value_rows(spark, data_dir)
+    rows = value_rows(spark, data_dir)
     agg = rows.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("value_score").alias("mean_value_score"))
     per = st.with_medians(agg, rows, ["city"], [("median_value_score", "value_score"),
                                                 ("median_unit_price", "unit_price")])
@@ -280,13 +287,13 @@ def value_for_money_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_value_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    rows = _value_rows(spark, data_dir).dropDuplicates(["listing_id"])
+    rows = value_rows(spark, data_dir).dropDuplicates(["listing_id"])
     return st.top_k_rows(rows, [F.col("value_score").desc(), F.col("listing_id")], k) \
         .select("rank", "listing_id", "city", "price", "carpet_area", "value_score")
 
 
 def best_bedroom_per_city(spark: SparkSession, data_dir: str, n_cities: int = 5, min_rows: int = 10) -> DataFrame:
-    rows = _value_rows(spark, data_dir, ["bedroom"])
+    rows = value_rows(spark, data_dir, ["bedroom"])
     return st.best_subgroup(rows, "city", "bedroom", "value_score", n_cities, min_rows)
 
 
@@ -333,27 +340,27 @@ def developer_name_normalization(spark: SparkSession, data_dir: str) -> DataFram
             .withColumn("normalized", normalize_name("developer")))
 
 
-def _developers(spark, data_dir, extra=("price",)) -> DataFrame:
+def developers(spark, data_dir, extra=("price",)) -> DataFrame:
     df = read_listings(spark, data_dir, ["developer", *extra])
     return df.withColumn("developer", normalize_name("developer")).where(F.col("developer").isNotNull())
 
 
 def developer_premium(spark: SparkSession, data_dir: str, min_rows: int = 5, top: int = 10) -> DataFrame:
-    df = _developers(spark, data_dir).where(F.col("price").isNotNull())
+    df = developers(spark, data_dir).where(F.col("price").isNotNull())
     kept = st.keep_frequent_groups(df, "developer", min_rows)
     return cmp.premium_vs_overall(kept, "developer", "price", top=top).select(
         "developer", "n_rows", "median_price", "uplift_pct")
 
 
 def developer_quadrants(spark: SparkSession, data_dir: str, min_rows: int = 3) -> DataFrame:
-    df = _developers(spark, data_dir).where(F.col("price").isNotNull())
+    df = developers(spark, data_dir).where(F.col("price").isNotNull())
     return cmp.quadrant_matrix(df, "developer", "price", min_rows).select(
         "developer", "n_rows", "median_price", "quadrant")
 
 
 def developer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["swimming_pool", "gymnasium", "club_house"]
-    df = _developers(spark, data_dir, cols)
+    df = developers(spark, data_dir, cols)
     return st.completeness_score(df, ["developer"], cols)
 
 
@@ -552,24 +559,24 @@ SELECT city, year, count(*) AS n_rows, avg(price) AS mean_price, quantile_cont(p
        min(price) AS min_price, max(price) AS max_price
 FROM y WHERE city IS NOT NULL AND price IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2"""
 
-_VALUE = f"""{_L},
+VALUE_ROWS_SQL = f"""{_L},
 v0 AS (SELECT *, {_UP} AS unit_price FROM l WHERE city IS NOT NULL AND price IS NOT NULL),
 v AS (SELECT *, carpet_area / price * 1000000 AS value_score FROM v0
       WHERE carpet_area > 100 AND carpet_area < 10000 AND unit_price > 1000 AND unit_price < 50000)"""
 
-VALUE_FOR_MONEY_RANKING_SQL = f"""WITH {_VALUE},
+VALUE_FOR_MONEY_RANKING_SQL = f"""WITH {VALUE_ROWS_SQL},
 g AS (SELECT city, count(*) AS n_rows, quantile_cont(value_score, 0.5) AS median_value_score,
              avg(value_score) AS mean_value_score, quantile_cont(unit_price, 0.5) AS median_unit_price
       FROM v GROUP BY city)
 SELECT city, (row_number() OVER (ORDER BY median_value_score DESC, city))::INT AS rank, n_rows,
        median_value_score, mean_value_score, median_unit_price FROM g"""
 
-TOP_VALUE_LISTINGS_SQL = f"""WITH {_VALUE},
+TOP_VALUE_LISTINGS_SQL = f"""WITH {VALUE_ROWS_SQL},
 d AS (SELECT DISTINCT listing_id, city, price, carpet_area, value_score FROM v)
 SELECT (row_number() OVER (ORDER BY value_score DESC, listing_id))::INT AS rank, listing_id, city, price,
        carpet_area, value_score FROM d ORDER BY value_score DESC, listing_id LIMIT 10"""
 
-BEST_BEDROOM_PER_CITY_SQL = f"""WITH {_VALUE},
+BEST_BEDROOM_PER_CITY_SQL = f"""WITH {VALUE_ROWS_SQL},
 s AS (SELECT city, count(*) AS n_rows FROM v GROUP BY city ORDER BY n_rows DESC, city LIMIT 5),
 t AS (SELECT * FROM s WHERE n_rows > 10),
 m AS (SELECT city, bedroom, quantile_cont(value_score, 0.5) AS med FROM v

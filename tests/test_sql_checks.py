@@ -5,6 +5,7 @@ from quarry.plans import basket_study as bs
 from quarry.plans import campaign_study as cm
 from quarry.plans import census_survey as cs
 from quarry.plans import listings_study as ls
+from quarry.plans import listings_tables as lt
 from quarry.plans import warehouse_reports as wr
 
 from .conftest import duck_views
@@ -54,6 +55,8 @@ CASES = [
     (ls.listing_price_extremes, ls.LISTING_PRICE_EXTREMES_SQL),
     (ls.property_type_value_counts, ls.PROPERTY_TYPE_VALUE_COUNTS_SQL),
     (ls.prime_location_flags, ls.PRIME_LOCATION_FLAGS_SQL),
+    (lt.listings_repair_job, lt.LISTINGS_REPAIR_SQL), (lt.possession_price_segments, lt.POSSESSION_PRICE_SEGMENTS_SQL),
+    (lt.city_type_prices, lt.CITY_TYPE_PRICES_SQL), (lt.value_for_money_breakdown, lt.VALUE_FOR_MONEY_BREAKDOWN_SQL),
     (cm.attribute_induction_fine, cm.ATTRIBUTE_INDUCTION_FINE_SQL),
     (cm.attribute_induction_coarse, cm.ATTRIBUTE_INDUCTION_COARSE_SQL),
     (cm.attribute_induction_core, cm.ATTRIBUTE_INDUCTION_CORE_SQL),
