@@ -4,26 +4,18 @@
   Recht, 2007): z = sqrt(2/D) cos(Wx + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi),
   followed by MLlib ``LinearSVC`` with regParam = 1 / (C n).  The feature map
   is a vectorised pandas UDF (Arrow batches); the solvers are MLlib's.
-* The balanced forest grows each tree as its own distributed MLlib decision
-  tree on a bootstrap with equal class totals (Poisson row weights), a per-tree
-  feature subset and a per-tree depth; trees are fitted concurrently from a
-  thread pool so the cluster stays busy.  A fast mode uses MLlib's
-  ``RandomForestClassifier`` with class weights for tuning sweeps.
 """
 
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier, LinearSVC,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,132 +119,6 @@ def predict_svm(model: dict, df: DataFrame, features: str, out: str = "predictio
     return z.withColumn(out, F.element_at(names, idx + 1)).drop("_z")
 
 
-# --- balanced forest --------------------------------------------------------------------
-
-def _poisson_thresholds(lam: float) -> list[float]:
-    """Cumulative chances of 0, 1, 2... draws, up to all but a billionth."""
-    cdf, p, out = 0.0, math.exp(-lam), []
-    while cdf < 1 - 1e-9 and (not out or len(out) < lam or p > 1e-12):
-        cdf += p
-        p *= lam / (len(out) + 1)
-        out.append(cdf)
-    return out
-
-
-def balanced_sample(df: DataFrame, key: str, label: str, counts: dict, sample_ratio: float, seed: int,
-                    weight: str = "_w") -> DataFrame:
-    """The rows a Poisson bootstrap draws, weighted so that every class has the same total.
-
-    The weights sum to sample_ratio x n.  Draws depend on ``key`` and ``seed``
-    only, not on partitioning.  A class of which nothing was drawn enters whole.
-    """
-    per_class = sample_ratio * sum(counts.values()) / len(counts)
-    u = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    draws = F.lit(0)
-    for c, n in counts.items():
-        of_class = sum((F.when(F.col("_u") > t, 1).otherwise(0) for t in _poisson_thresholds(per_class / n)), F.lit(0))
-        draws = F.when(F.col(label) == c, of_class).otherwise(draws)
-    drawn = df.withColumn("_u", u).withColumn("_draws", draws)
-    totals = {r[label]: r["n"] for r in drawn.groupBy(label).agg(F.sum("_draws").alias("n")).collect()}
-    scaled = F.lit(0.0)
-    for c, n in counts.items():
-        share = F.col("_draws") * F.lit(per_class / totals[c]) if totals.get(c) else F.lit(per_class / n)
-        scaled = F.when(F.col(label) == c, share).otherwise(scaled)
-    return drawn.withColumn(weight, scaled).where(F.col(weight) > 0).drop("_u", "_draws")
-
-
-def fit_balanced_forest(train: DataFrame, key: str, features: str, label: str, n_trees: int = 80,
-                        depth_range: tuple[int, int] = (6, 15), feature_ratio: float = 0.5,
-                        sample_ratio: float = 0.8, min_leaf: int = 4, seed: int = 42,
-                        parallelism: int = 16) -> dict:
-    """Trees on class-balanced bootstraps of the rows (told apart by ``key``), each with its own feature subset and depth."""
-    rng = np.random.default_rng(seed)
-    counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
-    classes = sorted(counts)
-    dim = len(train.select(features).first()[0])
-    n_feat = max(1, math.floor(feature_ratio * dim))
-    specs = [(t, sorted(rng.choice(dim, n_feat, replace=False).tolist()),
-              int(rng.integers(depth_range[0], depth_range[1] + 1))) for t in range(n_trees)]
-    idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    base, _ = sized_cache(train.select(key, array_to_vector(features).alias("_fv"), label,
-                                       F.try_element_at(idx, F.col(label)).alias("_y")))
-
-    def fit(spec):
-        t, cols, depth = spec
-        d = balanced_sample(base, key, label, counts, sample_ratio, seed * 1000 + t)
-        d = VectorSlicer(inputCol="_fv", outputCol="_sv", indices=cols).transform(d)
-        tree = DecisionTreeClassifier(featuresCol="_sv", labelCol="_y", weightCol="_w", maxDepth=depth,
-                                      impurity="entropy", minInstancesPerNode=min_leaf, seed=seed + t, maxBins=64)
-        return tree.fit(d)
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        models = list(pool.map(fit, specs))
-    base.unpersist()
-    return {"classes": classes, "specs": specs, "models": models}
-
-
-def save_forest(forest: dict, path: str) -> None:
-    """Write every tree to a folder of its own under ``path``; ``classes`` and ``specs`` are for the caller to keep."""
-    for (t, _, _), model in zip(forest["specs"], forest["models"]):
-        model.write().overwrite().save(os.path.join(path, f"tree_{t:03d}"))
-
-
-def load_forest(classes: Sequence[str], specs: Sequence[Sequence], path: str) -> dict:
-    """The forest that ``save_forest`` wrote to ``path``."""
-    return {"classes": list(classes), "specs": specs,
-            "models": [DecisionTreeClassificationModel.load(os.path.join(path, f"tree_{t:03d}")) for t, _, _ in specs]}
-
-
-def predict_forest(forest: dict, df: DataFrame, features: str, out: str = "prediction") -> DataFrame:
-    """Hard vote of the trees; a tie goes to the class voted first."""
-    cur = df.withColumn("_fv", array_to_vector(features))
-    keep = list(df.columns)
-    pred_cols = []
-    for (t, cols, _), m in zip(forest["specs"], forest["models"]):
-        cur = VectorSlicer(inputCol="_fv", outputCol="_sv", indices=cols).transform(cur)
-        cur = m.setFeaturesCol("_sv").setPredictionCol(f"_p{t}").setRawPredictionCol(f"_r{t}") \
-            .setProbabilityCol(f"_q{t}").transform(cur)
-        cur = cur.select(*keep, "_fv", *pred_cols, f"_p{t}")
-        pred_cols.append(f"_p{t}")
-    votes = F.array(*[F.col(p) for p in pred_cols])
-    classes = forest["classes"]
-    def is_class(i):
-        return lambda v: v == F.lit(float(i))
-
-    best = F.array_max(F.array(*[
-        F.struct(F.size(F.filter(votes, is_class(i))).alias("n"),
-                 (-F.array_position(votes, float(i))).alias("first"), F.lit(i).alias("c"))
-        for i in range(len(classes))]))
-    names = F.array(*[F.lit(c) for c in classes])
-    return cur.withColumn(out, F.element_at(names, best["c"] + 1)).select(*keep, out)
-
-
-def fit_fast_forest(train: DataFrame, features: str, label: str, n_trees: int = 60,
-                    depth_range: tuple[int, int] = (6, 15), feature_ratio: float = 0.5,
-                    sample_ratio: float = 0.8, min_leaf: int = 4, seed: int = 42):
-    """MLlib random forest with inverse-frequency class weights (one fit)."""
-    counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
-    classes = sorted(counts)
-    n = sum(counts.values())
-    idx = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    wmap = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(n / (len(classes) * counts[c])))])
-    d = train.select(array_to_vector(features).alias("_fv"), F.try_element_at(idx, F.col(label)).alias("_y"),
-                     F.try_element_at(wmap, F.col(label)).alias("_w"))
-    depth = (depth_range[0] + depth_range[1]) // 2
-    rf = RandomForestClassifier(featuresCol="_fv", labelCol="_y", weightCol="_w", numTrees=n_trees,
-                                maxDepth=depth, impurity="entropy", minInstancesPerNode=min_leaf,
-                                featureSubsetStrategy=str(feature_ratio), subsamplingRate=sample_ratio,
-                                seed=seed, maxBins=64)
-    return {"classes": classes, "model": rf.fit(d)}
-
-
-def predict_fast_forest(forest: dict, df: DataFrame, features: str, out: str = "prediction") -> DataFrame:
-    names = F.array(*[F.lit(c) for c in forest["classes"]])
-    p = forest["model"].setFeaturesCol("_fv").setPredictionCol("_p").transform(
-        df.withColumn("_fv", array_to_vector(features)))
-    return p.withColumn(out, F.element_at(names, F.col("_p").cast("int") + 1)).select(*df.columns, out)
-
-
 # --- evaluation ----------------------------------------------------------------------------
 
 def confusion_matrix(pred: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:

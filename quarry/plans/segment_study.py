@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import classify as clf
 from quarry.operators import features as fe
+from quarry.operators import forest as fo
 from quarry.operators.ordering import fill_directional
-from quarry.session import cut_lineage, job_folder, session_memo
+from quarry.session import cut_lineage, input_job_folder, session_memo
 from quarry.sources.tables import read_table
+from quarry.sources.versions import current_version, new_version, publish_version, replace_tables, write_tables
 
 PROFILE = ["gender", "ever_married", "age", "graduated", "profession", "work_experience",
            "spending_score", "family_size", "var_1"]
@@ -24,6 +26,8 @@ BINARY_CODES = {"gender": {"Male": 1, "Female": 0}, "ever_married": {"Yes": 1, "
 CATEGORICAL = ["profession", "spending_score", "var_1"]
 OVA_GRID = [(c, g) for c in (50.0, 100.0, 200.0) for g in (0.01, 0.005, 0.001)]
 OVO_GRID = [(c, g) for c in (10.0, 50.0, 100.0) for g in (0.001, 0.01)]
+# Trees, depth range, share of features and share of rows of the forest used for scoring.
+FOREST = (80, (6, 15), 0.5, 0.8)
 FOREST_GRID = [(d, f, s) for d, f, s in product([(6, 12), (8, 18), (10, 22)], [0.4, 0.5, 0.6], [0.7, 0.8])]
 
 
@@ -108,15 +112,14 @@ def svm_one_vs_one(spark: SparkSession, data_dir: str, c: float = 50.0, gamma: f
     return _rows(clf.predict_svm(model, test, "features"))
 
 
-def balanced_forest(spark: SparkSession, data_dir: str, n_trees: int = 80) -> DataFrame:
+def balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-part predictions of the balanced forest, fitted once per session."""
     def build():
         train, test = prepared_split(spark, data_dir)
-        forest = clf.fit_balanced_forest(train, "shopper_id", "features", "label", n_trees=n_trees)
-        pred = cut_lineage(_rows(clf.predict_forest(forest, test, "features")))
-        pred.count()
-        return pred
-    return session_memo(spark, ("forest_predictions", n_trees), data_dir, build)
+        data = fo.bin_rows(train)
+        trees = fo.grow_trees(data, fo.plan_trees(len(PROFILE), *FOREST))
+        return cut_lineage(_rows(fo.predict_forest(trees, data.cuts, data.classes, test)))
+    return session_memo(spark, ("forest_predictions",), data_dir, build)
 
 
 def _forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,75 +160,79 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, c double, gamma double, accuracy double, is_best boolean")
 
 
-def forest_grid_cv(spark: SparkSession, data_dir: str, refit_trees: int = 150, out_dir: str | None = None) -> DataFrame:
-    """Three-fold tuning of the forest (fast mode per fold), then a refit of
-    the best setting with ``refit_trees`` balanced trees on the train part.
+def forest_grid_cv(spark: SparkSession, data_dir: str, n_trees: int = 60, refit_trees: int = 150,
+                   out_dir: str | None = None) -> DataFrame:
+    """Three-fold tuning of the balanced forest, then a refit of the best setting on the whole train part.
 
-    The refitted trees are saved under ``out_dir`` (default: the session's shared folder).
+    The trees of all settings and folds are grown together.  The refitted ones are
+    saved under ``out_dir`` (default: a shared folder for this input).
     """
     train, _ = prepared_split(spark, data_dir)
-    folds = cut_lineage(fe.stratified_folds(train, "shopper_id", "label", 3, 42))
-
-    def fold_accuracy(job):
-        (dmin, dmax), fr, sr, k = job
-        forest = clf.fit_fast_forest(folds.where(F.col("fold") != k), "features", "label", 60, (dmin, dmax), fr, sr)
-        return clf.accuracy(clf.predict_fast_forest(forest, folds.where(F.col("fold") == k), "features"), "label")
-
-    jobs = [(d, fr, sr, k) for d, fr, sr in FOREST_GRID for k in range(3)]
-    # settings and folds are independent fits: run a few at once
-    with ThreadPoolExecutor(6) as pool:
-        accs = list(pool.map(fold_accuracy, jobs))
-    rows = [[d[0], d[1], fr, sr, sum(accs[3 * i:3 * i + 3]) / 3] for i, (d, fr, sr) in enumerate(FOREST_GRID)]
+    data = fo.bin_rows(fe.stratified_folds(train, "shopper_id", "label", 3, 42), fold="fold")
+    jobs = [(setting, fold) for setting in FOREST_GRID for fold in range(3)]
+    plans = [plan for i, (setting, fold) in enumerate(jobs)
+             for plan in fo.plan_trees(len(PROFILE), n_trees, *setting, seed=42 + i, held_out=fold)]
+    trees = fo.grow_trees(data, plans)
+    accuracies = fo.fold_accuracies(data, [(fold, trees[i * n_trees:(i + 1) * n_trees]) for i, (_, fold) in enumerate(jobs)])
+    rows = [(*depths, features, share, sum(accuracies[3 * i:3 * i + 3]) / 3) for i, (depths, features, share) in enumerate(FOREST_GRID)]
     best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
-    dmin, dmax, fr, sr, _ = rows[best]
-    refit = clf.fit_balanced_forest(train, "shopper_id", "features", "label", refit_trees, (dmin, dmax), fr, sr)
-    out = job_folder(spark, "tuned_forest", out_dir)
-    _save_model(spark, refit, {}, out)
+    refit = fo.grow_trees(data, fo.plan_trees(len(PROFILE), refit_trees, *FOREST_GRID[best]))
+    out = input_job_folder(spark, "tuned_forest", data_dir, out_dir)
+    replace_tables(spark, out, {"trees": fo.trees_table(spark, refit)})
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "depth_min int, depth_max int, feature_ratio double, sample_ratio double, "
                                  "mean_accuracy double, is_best boolean")
 
 
-def _save_model(spark: SparkSession, forest: dict, state: dict, out: str) -> None:
-    """Write the preparation, the forest's description and its trees under ``out``."""
-    fe.save_state({**state, "classes": forest["classes"], "trees": forest["specs"]}, os.path.join(out, "preparation"), spark)
-    clf.save_forest(forest, os.path.join(out, "trees"))
-
-
 def score_with_saved_model(spark: SparkSession, customers: DataFrame, model_dir: str) -> DataFrame:
-    """Predicted segment of every customer by the model that ``segment_batch_score`` saved; nothing is fitted.
+    """Predicted segment of every customer by the model in ``model_dir``, a version that ``segment_batch_score`` saved.
 
     ``customers`` has ``shopper_id`` and the profile columns.  Their gaps are
-    filled from the saved training profiles, never from each other.
+    filled from the saved training profiles, never from each other; nothing is
+    fitted.
     """
     state = fe.load_state(os.path.join(model_dir, "preparation"), spark)
     known = spark.read.parquet(os.path.join(model_dir, "profiles")).withColumn("known", F.lit(True))
     new = customers.select("shopper_id", *PROFILE).withColumn("known", F.lit(False))
-    filled = fill(known.unionByName(new), F.col("known")).where(~F.col("known")).withColumn("segmentation", F.lit(None))
-    forest = clf.load_forest(state["classes"], state["trees"], os.path.join(model_dir, "trees"))
-    return clf.predict_forest(forest, apply_preparation(filled, state), "features").select("shopper_id", "prediction")
+    filled = fill(known.unionByName(new), F.col("known")).where(~F.col("known")).withColumn("segmentation", F.lit(None).cast("string"))
+    trees = fo.read_trees(spark.read.parquet(os.path.join(model_dir, "trees")))
+    return (fo.predict_forest(trees, state["cuts"], state["classes"], apply_preparation(filled, state))
+            .select("shopper_id", "prediction"))
 
 
 def segment_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on every labelled customer; predict every unlabelled one.
 
-    Writes the predictions keyed by shopper, the preparation state, the
-    training profiles that gaps are filled from and the tree models under
-    ``out_dir`` (default: the session's shared folder).  Later customers can be
-    scored from these by ``score_with_saved_model``.
+    Writes a new version under ``out_dir`` (default: a shared folder for this
+    input): the preparation, the training profiles that gaps are filled from, the
+    trees and the predictions keyed by shopper.  It becomes current once complete.
     """
-    out = job_folder(spark, "segment_scores", out_dir)
+    out = input_job_folder(spark, "segment_scores", data_dir, out_dir)
+    version = new_version(out)
     shoppers, is_labelled = read_shoppers(spark, data_dir), F.col("segmentation").isNotNull()
-    filled = cut_lineage(fill(shoppers, is_labelled))
-    state = fit_preparation(filled.where(is_labelled))
-    train = cut_lineage(apply_preparation(filled.where(is_labelled), state))
-    forest = clf.fit_balanced_forest(train, "shopper_id", "features", "label")
-    _save_model(spark, forest, state, out)
-    shoppers.where(is_labelled).drop("segmentation").write.mode("overwrite").parquet(os.path.join(out, "profiles"))
-    score = apply_preparation(filled.where(~is_labelled), state)
-    pred = clf.predict_forest(forest, score, "features").select("shopper_id", "prediction")
-    pred.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
-    return spark.read.parquet(os.path.join(out, "predictions"))
+    filled = cut_lineage(fill(shoppers, is_labelled).where(is_labelled))
+    state = fit_preparation(filled)
+    data = fo.bin_rows(apply_preparation(filled, state))
+    trees = fo.grow_trees(data, fo.plan_trees(len(PROFILE), *FOREST))
+    fe.save_state({**state, "classes": data.classes, "cuts": data.cuts}, os.path.join(version, "preparation"), spark)
+    write_tables({"trees": fo.trees_table(spark, trees), "profiles": shoppers.where(is_labelled).drop("segmentation")}, version)
+    write_tables({"predictions": score_with_saved_model(spark, shoppers.where(~is_labelled), version)}, version)
+    publish_version(spark, out, version)
+    return spark.read.parquet(os.path.join(version, "predictions"))
+
+
+def segment_batch_score_from_saved(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict every unlabelled customer by the model saved last for this input; only without one is a model fitted.
+
+    The predictions are written beside the model, replacing those of the previous run.
+    """
+    out = input_job_folder(spark, "segment_scores", data_dir, out_dir)
+    if current_version(spark, out) is None:
+        segment_batch_score(spark, data_dir, out)
+    customers = read_shoppers(spark, data_dir).where(F.col("segmentation").isNull())
+    scored = replace_tables(spark, os.path.join(out, "scored"), {
+        "predictions": score_with_saved_model(spark, customers, current_version(spark, out))})
+    return spark.read.parquet(os.path.join(scored, "predictions"))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -212,8 +212,21 @@ def test_batch_scoring_covers_every_unlabelled_customer(spark, small_dir):
     labels = {r.segmentation for r in shoppers.where("segmentation is not null").select("segmentation").distinct().collect()}
     assert {r.shopper_id for r in pred} == unlabelled and len(pred) == len(unlabelled)
     assert all(r.prediction in labels for r in pred)
-    state = fe.load_state(os.path.join(out, "preparation"), spark)
-    assert sorted(state["classes"]) == sorted(labels) and len(state["trees"]) == 80
-    assert len(os.listdir(os.path.join(out, "trees"))) == 80
-    later = sg.score_with_saved_model(spark, shoppers.where("segmentation is null"), out)
-    assert sorted(later.collect()) == sorted(pred)
+    version = current_version(spark, out)
+    state = fe.load_state(os.path.join(version, "preparation"), spark)
+    assert sorted(state["classes"]) == sorted(labels) and spark.read.parquet(os.path.join(version, "trees")).count() == 80
+    # later runs score with the saved model, one customer like all of them, and fit nothing
+    saved = sg.segment_batch_score_from_saved(spark, small_dir, out).collect()
+    assert sorted(saved) == sorted(pred) and current_version(spark, out) == version
+    one = shoppers.where("segmentation is null").orderBy("shopper_id").limit(1)
+    assert sg.score_with_saved_model(spark, one, version).collect() == [min(pred)]
+
+
+def test_forest_tuning_marks_the_first_best_setting(spark, small_dir, tmp_path):
+    from quarry.plans import segment_study as sg
+
+    rows = sg.forest_grid_cv(spark, small_dir, n_trees=6, refit_trees=9, out_dir=str(tmp_path)).collect()
+    assert [((r.depth_min, r.depth_max), r.feature_ratio, r.sample_ratio) for r in rows] == sg.FOREST_GRID
+    scores = [r.mean_accuracy for r in rows]
+    assert [r.is_best for r in rows] == [i == scores.index(max(scores)) for i in range(18)] and 0 < max(scores) <= 1
+    assert spark.read.parquet(os.path.join(current_version(spark, str(tmp_path)), "trees")).count() == 9
