@@ -169,8 +169,8 @@ def span_list(spans: Column) -> Column:
 def secret_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document by kind, their places, and how many are live or copied examples.
 
-    ``spans`` lists the basic kinds, then the live values outside of them;
-    counts by kind and ``base_sha256`` cover the basic kinds only.
+    ``spans`` lists the basic kinds and the live values outside of them by their
+    start; counts by kind and ``base_sha256`` cover the basic kinds only.
     """
     found = scan_secrets(read_any(spark, data_dir, "documents"))
     kinds = F.col("spans.kind")
@@ -178,4 +178,4 @@ def secret_digests(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind, *_ in KINDS]
     listed = span_list(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"),
-                        span_list(F.concat("spans", "more_spans")).alias("spans"), "n_live", "n_example")
+                        span_list(F.array_sort(F.concat("spans", "more_spans"))).alias("spans"), "n_live", "n_example")
