@@ -24,7 +24,6 @@ from quarry.llm.shingles import text_buffer, text_slices, word_hashes
 from quarry.sources.tables import read_any
 
 SAMPLE_ROWS = 12_000       # labelled rows of each class that a fit reads at most
-MAX_FEATURES = 20_000      # features that a model holds at most
 PREFIX_BYTES = (4, 5)      # word beginnings that count as features
 GRADES = 3                 # grades above clean
 MIN_ASSOCIATION = 14.0     # likelihood-ratio statistic that a feature needs
@@ -131,7 +130,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPL
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where((F.col("toxic") >= 3) & (F.col("toxic") * good > MIN_RATIO * bad * F.col("clean")))
               .withColumn("gain", gain).where(F.col("gain") >= min(MIN_ASSOCIATION, bad))
-              .orderBy(F.desc("gain"), "feature").limit(MAX_FEATURES).select("feature"))
+              .select("feature"))
     features = np.sort(counts.toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
     rows = sample.mapInArrow(_index(features), "toxic int, held array<bigint>").toPandas()
     return _fit(features, rows["toxic"].to_numpy(), list(rows["held"]))
