@@ -101,3 +101,10 @@ def test_vectors_equal_brute_force(spark):
     assert 0.98 <= found <= 1 and len(got & expected) >= 0.97 * len(expected)
     assert {(i, 0, i, True) for i, *_ in odd} <= got
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    near = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.05]), (6, [1.0, 0.0])]
+    table = spark.createDataFrame([(i, v, 0) for i, v in near], "vec_id bigint, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
