@@ -18,6 +18,7 @@ from quarry.operators import compare as cmp
 from quarry.operators import stats as st
 from quarry.operators import transforms as tr
 from quarry.operators.ordering import rank_by
+from quarry.operators.places import matching_places
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
@@ -153,21 +154,25 @@ def flag_prime(df: DataFrame, gazetteer=DEFAULT_GAZETTEER, keywords=PRIME_KEYWOR
                city: str = "city", place_col: str = "area_name", out: str = "is_prime") -> DataFrame:
     """Mark rows whose place matches its city's gazetteer or a global keyword.
 
-    Matching ignores case: the trimmed place contains an entry, or is
-    contained in one, or contains a keyword.  A city without entries, and a
-    blank place, never match.  The gazetteer is grouped per city and joined
-    (it is a parameter list, small by construction).
+    ``gazetteer`` is a list of (city, place) or a DataFrame with these columns, of
+    any size.  Matching ignores case: the trimmed place contains an entry, or is
+    contained in one, or contains a keyword.  A city without entries, and a blank
+    place, never match.
     """
-    spark = df.sparkSession
-    gaz = (spark.createDataFrame([(c, p.lower()) for c, p in gazetteer], "_gcity string, _gplace string")
-           .groupBy("_gcity").agg(F.collect_list("_gplace").alias("_places")))
-    kw = F.array(*[F.lit(k.lower()) for k in keywords]) if keywords else F.array().cast("array<string>")
-    place = F.lower(strip_ws(place_col))
-    j = df.join(F.broadcast(gaz), df[city] == gaz["_gcity"], "left")
-    hit = (F.exists("_places", lambda p: place.contains(p) | p.contains(place))
-           | F.exists(kw, lambda k: place.contains(k)))
-    ok = F.col("_places").isNotNull() & place.isNotNull() & (place != "")
-    return j.withColumn(out, F.when(ok, F.coalesce(hit, F.lit(False))).otherwise(False)).drop("_gcity", "_places")
+    if not isinstance(gazetteer, DataFrame):
+        gazetteer = df.sparkSession.createDataFrame(list(gazetteer), "city string, place string")
+    entries = gazetteer.select("city", F.lower("place").alias("place"))
+    rows = df.withColumn("_place", F.lower(strip_ws(place_col)))
+    hits = matching_places(rows.select(F.col(city).alias("city"), F.col("_place").alias("place")), entries)
+    hits = hits.select(F.col("city").alias("_hit_city"), F.col("place").alias("_hit_place"))
+    covered = entries.select(F.col("city").alias("_covered")).distinct()
+    keyword = F.lit(False)
+    for k in keywords:
+        keyword |= F.contains("_place", F.lit(k.lower()))
+    prime = F.col("_hit_city").isNotNull() | F.col("_covered").isNotNull() & (F.col("_place") != "") & keyword
+    return (rows.join(hits, (F.col(city) == F.col("_hit_city")) & (F.col("_place") == F.col("_hit_place")), "left")
+            .join(covered, F.col(city) == F.col("_covered"), "left")
+            .select(*df.columns, F.coalesce(prime, F.lit(False)).alias(out)))
 
 
 def prime_location_flags(spark: SparkSession, data_dir: str, gazetteer=DEFAULT_GAZETTEER,

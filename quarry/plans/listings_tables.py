@@ -6,11 +6,14 @@ All count repeated rows, treat a NaN price as null and compare text as stored.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import parse_decimal, strip_ws
 from quarry.operators import stats as st
+from quarry.operators.places import keywords_found
 from quarry.operators.quantiles import quantile_values
 from quarry.operators.repair import RepairStep, repair_chain
 from quarry.plans import listings_study as ls
@@ -21,6 +24,8 @@ PRICE_SEGMENTS = ["Budget", "Mid-range", "Premium"]
 MID_RANGE_FROM, PREMIUM_FROM = 5_000_000, 20_000_000
 PRICE_BANDS = ["Very Low", "Low", "Medium", "High", "Very High"]
 SHOWN_TYPES, SHOWN_DEVELOPERS, DEVELOPER_ROWS = 5, 10, 5
+# Words in a description that name an amenity.
+AMENITY_KEYWORDS = {"parking": ["parking", "garage"], "modular_kitchen": ["modular kitchen"], "marble_flooring": ["marble"]}
 COMPARED_AMENITIES = [a for a in ls.ALL_AMENITIES if a not in ("luxury_flat", "maintenance_staff")]
 
 
@@ -116,6 +121,18 @@ def prime_segment_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("segment", "amenity", "n_rows", "rate_pct"))
 
 
+def description_amenity_conflicts(spark: SparkSession, data_dir: str, keywords: Mapping[str, Sequence[str]] = AMENITY_KEYWORDS) -> DataFrame:
+    """Amenities that a listing's description names but its own amenity column doesn't confirm."""
+    listings = ls.read_listings(spark, data_dir, ["listing_id", "description", *keywords]).dropDuplicates(["listing_id"])
+    named = (keywords_found(listings, F.col("description"), keywords, "listing_id").where(F.size("found") > 0)
+             .select("listing_id", F.explode("found").alias("amenity")))
+    stored = F.create_map(*[part for name in keywords for part in (F.lit(name), F.col(name))])
+    flag = F.col("stored_flag")
+    confirmed = F.coalesce((parse_decimal(flag) > 0) | (F.upper(strip_ws(flag)) == "Y"), F.lit(False))
+    return (named.join(listings, "listing_id").select("listing_id", "amenity", F.element_at(stored, F.col("amenity")).alias("stored_flag"))
+            .where(~confirmed))
+
+
 # --- the same results in plain SQL -------------------------------------------------
 
 _MISSING = "({c} IS NULL OR regexp_full_match({c}, '\\s*') OR lower({c}) IN ('?', 'na', 'n/a', 'none', 'null', 'nan', 'missing', '-', 'undefined'))"
@@ -154,3 +171,9 @@ d AS (SELECT 'property_type' AS dimension, NULL AS city, property_type AS value,
       UNION ALL SELECT 'area', city, area_name, value_score FROM b),
 g AS (SELECT dimension, city, value, count(*) AS n_rows, quantile_cont(value_score, 0.5) AS m FROM d WHERE value IS NOT NULL GROUP BY ALL)
 SELECT dimension, city, value, row_number() OVER (PARTITION BY dimension, city ORDER BY m DESC, value)::INT AS rank, n_rows, m FROM g"""
+
+DESCRIPTION_AMENITY_CONFLICTS_SQL = r"""WITH l AS (SELECT DISTINCT listing_id, lower(description) AS d, parking, modular_kitchen, marble_flooring FROM listings),
+c AS (SELECT listing_id, 'parking' AS amenity, parking AS stored_flag FROM l WHERE contains(d, 'parking') OR contains(d, 'garage')
+      UNION ALL SELECT listing_id, 'modular_kitchen', modular_kitchen FROM l WHERE contains(d, 'modular kitchen')
+      UNION ALL SELECT listing_id, 'marble_flooring', marble_flooring FROM l WHERE contains(d, 'marble'))
+SELECT * FROM c WHERE NOT coalesce(TRY_CAST(trim(stored_flag) AS DOUBLE) > 0 OR upper(trim(stored_flag)) = 'Y', false)"""

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.places import keywords_found, matching_places
 from quarry.operators.repair import RepairStep, repair_chain
 from quarry.operators.stats import two_way_table
 from quarry.plans import listings_study as ls
@@ -119,3 +120,31 @@ def test_prime_segments_compare_amenities(spark, listings):
     got = lt.prime_segment_amenities(spark, data_dir).collect()
     assert len(got) == 45
     assert {r["segment"]: (r["n_rows"], pytest.approx(r["rate_pct"])) for r in got if r["amenity"] == "lift"} == expected
+
+
+def test_large_gazetteer_equals_trying_every_entry(spark):
+    rng = np.random.default_rng(8)
+    syllables = ["ra", "tna", "ne", "el", " park", "hi", "é", "o", " road", "vi", "har"]
+
+    def names(n, longest):
+        return ["".join(rng.choice(syllables, rng.integers(1, longest))) for _ in range(n)]
+
+    places = list(zip(rng.choice(["A", "B", "C"], 1500).tolist(), names(1500, 9)))
+    entries = list(zip(rng.choice(["A", "B"], 100_000, p=[0.995, 0.005]).tolist(), [n + str(i % 997) * (i % 50 != 0) for i, n in enumerate(names(100_000, 7))]))
+    odd = [("A", None), (None, "park"), ("A", "")]
+    got = matching_places(spark.createDataFrame(places + odd, "city string, place string"),
+                          spark.createDataFrame(entries + odd, "city string, place string"))
+    of_city = {c: [e for city, e in set(entries) if city == c] for c in "ABC"}
+    expected = {(c, p) for c, p in set(places) if any(e in p or p in e for e in of_city[c])}
+    assert {tuple(r) for r in got.collect()} == expected and 0 < len(expected) < len(set(places))
+
+
+def test_thousands_of_keywords_equal_substring_search(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list("abcé "), rng.integers(2, 7))) for _ in range(4000)]
+    keywords = {f"k{i:03d}": words[i::400] for i in range(400)}
+    texts = ["".join(rng.choice(list("abcÉé A"), 60)) for _ in range(50)] + [None, "", "xyz"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = {r["id"]: r["found"] for r in keywords_found(rows, F.col("t"), keywords, "id").collect()}
+    assert got == {i: [k for k, ws in sorted(keywords.items()) if t and any(w in t.lower() for w in ws)] for i, t in enumerate(texts)}
+    assert max(map(len, got.values())) > 10

@@ -56,6 +56,7 @@ CASES = [
     (ls.property_type_value_counts, ls.PROPERTY_TYPE_VALUE_COUNTS_SQL),
     (ls.prime_location_flags, ls.PRIME_LOCATION_FLAGS_SQL),
     (lt.listings_repair_job, lt.LISTINGS_REPAIR_SQL), (lt.possession_price_segments, lt.POSSESSION_PRICE_SEGMENTS_SQL),
+    (lt.description_amenity_conflicts, lt.DESCRIPTION_AMENITY_CONFLICTS_SQL),
     (lt.city_type_prices, lt.CITY_TYPE_PRICES_SQL), (lt.value_for_money_breakdown, lt.VALUE_FOR_MONEY_BREAKDOWN_SQL),
     (cm.attribute_induction_fine, cm.ATTRIBUTE_INDUCTION_FINE_SQL),
     (cm.attribute_induction_coarse, cm.ATTRIBUTE_INDUCTION_COARSE_SQL),
