@@ -180,6 +180,29 @@ def _rec_lists(recs: DataFrame, holdout: DataFrame, key: str) -> DataFrame:
     return lists.join(holdout, key)
 
 
+def latest_baskets(lines: DataFrame) -> DataFrame:
+    """``user_id`` and ``product_id`` of the distinct products in every user's latest order."""
+    order = F.struct("order_number", "order_id").alias("placed")
+    products = lines.select("user_id", order, "product_id").distinct()
+    latest = products.groupBy("user_id").agg(F.max("placed").alias("placed"))
+    return products.join(latest, ["user_id", "placed"]).select("user_id", "product_id")
+
+
+def recommend_additions(baskets: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` products per user that rules suggest for their basket and that it lacks.
+
+    ``baskets`` has ``user_id`` and ``product_id``, ``rules`` one item in ``lhs``.
+    A product scores the exact sum of the confidences of all rules that lead to it.
+    """
+    # rules added up by the two products they connect: one row per pair, however many rules there are
+    leads = (rules.select(F.col("lhs")[0].alias("product_id"), F.explode("rhs").alias("suggested"), F.col("confidence").cast("decimal(5,4)").alias("c"))
+             .groupBy("product_id", "suggested").agg(F.sum("c").alias("c")))
+    scores = baskets.join(leads, "product_id").groupBy("user_id", "suggested").agg(F.sum("c").cast("decimal(20,4)").alias("score"))
+    new = scores.withColumnRenamed("suggested", "product_id").join(baskets, ["user_id", "product_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "product_id", "score")
+
+
 def evaluate_at_k(recs: DataFrame, holdout: DataFrame, max_k: int = 10, key: str = "order_id") -> DataFrame:
     """Mean precision (over the number recommended), recall and F1 per k.
 

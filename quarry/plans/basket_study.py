@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import baskets as bk
-from quarry.session import cut_lineage, job_folder
+from quarry.session import cut_lineage, input_job_folder
 from quarry.sources.files import text_sink
 from quarry.sources.tables import read_table
+from quarry.sources.versions import replace_tables
 
 MIN_SUPPORT = 0.003
 MIN_CONFIDENCE = 0.05
@@ -111,7 +112,7 @@ def basket_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mine rules on the training baskets; write both top-100 lists as text
     and the basket count of each part; return the rules."""
-    out = job_folder(spark, "basket_rules", out_dir)
+    out = input_job_folder(spark, "basket_rules", data_dir, out_dir)
     split = _split_baskets(spark, data_dir)
     split.write.mode("overwrite").parquet(os.path.join(out, "baskets"))
     split = spark.read.parquet(os.path.join(out, "baskets"))
@@ -128,6 +129,15 @@ def basket_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return rules
 
 
+def next_basket_recommendations(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Up to ``k`` products for every user to add to their latest basket, as written; a rerun replaces them."""
+    lines = read_table(spark, data_dir, "basket_lines", ["user_id", "order_id", "order_number", "product_id"])
+    baskets = cut_lineage(bk.latest_baskets(lines))
+    out = input_job_folder(spark, "next_baskets", data_dir, out_dir)
+    version = replace_tables(spark, out, {"recommendations": bk.recommend_additions(baskets, association_rules(spark, data_dir), k)})
+    return spark.read.parquet(os.path.join(version, "recommendations"))
+
+
 # --- independent SQL statements ------------------------------------------------------
 
 _BASKETS_SQL = """

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.binning import bin_right_closed
+from quarry.functions.text import null_if_nan, strip_ws
 from quarry.operators import cleaning as cl
 from quarry.operators import cubes as cu
-from quarry.session import job_folder
+from quarry.operators.segments import frequent_segments
+from quarry.session import input_job_folder
 from quarry.sources.files import csv_sink
 from quarry.sources.tables import read_table
 
@@ -116,7 +118,7 @@ def campaign_cube_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns one row per written result with its row count.
     """
-    out = job_folder(spark, "campaign_cubes", out_dir)
+    out = input_job_folder(spark, "campaign_cubes", data_dir, out_dir)
     campaigns = read_campaigns(spark, data_dir)
     ids = cl.identifier_columns(campaigns)
     results = {
@@ -143,6 +145,40 @@ def campaign_cube_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "result string, n_rows bigint")
 
 
+def _keywords() -> Column:
+    """The distinct keywords of a campaign: trimmed, in lower case."""
+    return F.array_distinct(F.filter(F.transform(F.split("common_keywords", ","), lambda k: F.lower(strip_ws(k))), lambda k: k != ""))
+
+
+def campaign_keyword_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns, clicks, conversions and revenue of each marketing keyword; a campaign counts in full for each of its own."""
+    rows = read_campaigns(spark, data_dir, ["common_keywords", "clicks", "conversions", "revenue_generated", "roi"])
+    totals = rows.withColumn("keyword", F.explode(_keywords())).groupBy("keyword").agg(
+        F.count("*").alias("n_campaigns"), F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
+        F.sum("revenue_generated").alias("revenue"), F.avg(null_if_nan("roi")).alias("mean_roi"))
+    return totals.select("keyword", "n_campaigns", "clicks", "conversions", "revenue",
+                         F.try_divide(100.0 * F.col("conversions"), F.col("clicks")).alias("conversion_pct"), "mean_roi")
+
+
+def campaign_payoff_segments(spark: SparkSession, data_dir: str, least_share: float = 0.01, least_rows: int = 20) -> DataFrame:
+    """Combinations of campaign traits with how well their campaigns convert, against all campaigns, and pay back their budget."""
+    rows = read_campaigns(spark, data_dir, ["subscription_tier", "subscription_length", "budget", "bundle_price", "discount_level",
+                                            "common_keywords", "clicks", "conversions", "revenue_generated"])
+    levels = {name: bin_right_closed(*FINE_LEVELS[name]) for name in ("subscription_length_group", "budget_level", "bundle_price_level", "discount_level_group")}
+    traits = [F.concat(F.lit(f"{name}="), value) for name, value in {"subscription_tier": F.col("subscription_tier"), **levels}.items()]
+    keywords = F.transform(F.coalesce(_keywords(), F.array().cast("array<string>")), lambda k: F.concat(F.lit("keyword="), k))
+    paid = null_if_nan("budget").isNotNull() & null_if_nan("revenue_generated").isNotNull()
+    rows = rows.select(F.concat(F.array(*traits), keywords).alias("traits"), "clicks", "conversions",
+                       F.when(paid, F.col("revenue_generated")).alias("revenue"), F.when(paid, F.col("budget")).alias("budget"))
+    overall = rows.agg(F.count("*").alias("n"), F.sum("conversions").alias("conversions"), F.sum("clicks").alias("clicks")).first()
+    base = 100.0 * overall["conversions"] / overall["clicks"] if overall["clicks"] else None
+    found = frequent_segments(rows, ["clicks", "conversions", "revenue", "budget"], max(least_rows, int(least_share * overall["n"])))
+    pct = F.try_divide(100.0 * F.col("conversions"), F.col("clicks"))
+    return found.select("traits", F.col("n_rows").alias("n_campaigns"), pct.alias("conversion_pct"),
+                        F.try_divide(pct, F.lit(base).cast("double")).alias("conversion_lift"),
+                        F.try_divide("revenue", "budget").alias("revenue_ratio"))
+
+
 # --- independent SQL statements ------------------------------------------------------
 
 def _bin_sql(col: str, edges, labels) -> str:
@@ -187,3 +223,9 @@ CAMPAIGN_ICEBERG_CUBE_SQL = "SELECT * FROM (" + _CUBE_SQL + ") c WHERE n_rows >=
 ICEBERG_SIZE_SWEEP_SQL = ("WITH c AS (" + _CUBE_SQL + "), t(minsup) AS (VALUES "
                           + ", ".join(f"({t})" for t in SWEEP_THRESHOLDS) + ")\n"
                           "SELECT minsup::INT AS minsup, (SELECT count(*) FROM c WHERE n_rows >= minsup) AS n_cells FROM t")
+
+CAMPAIGN_KEYWORD_RESULTS_SQL = """
+WITH k AS (SELECT DISTINCT campaign_id, unnest(list_transform(string_split(common_keywords, ','), lambda x: lower(trim(x)))) AS keyword FROM campaigns)
+SELECT keyword, count(*) AS n_campaigns, sum(clicks)::BIGINT AS clicks, sum(conversions)::BIGINT AS conversions, sum(revenue_generated) AS revenue,
+       CASE WHEN sum(clicks) <> 0 THEN 100.0 * sum(conversions) / sum(clicks) END AS conversion_pct, avg(CASE WHEN NOT isnan(roi) THEN roi END) AS mean_roi
+FROM k JOIN campaigns USING (campaign_id) WHERE keyword <> '' GROUP BY keyword"""

@@ -18,7 +18,7 @@ from quarry.functions.text import is_missing_text, parse_decimal, strip_ws
 from quarry.operators import cleaning as cl
 from quarry.operators import stats as st
 from quarry.operators import weighted as wt
-from quarry.session import input_job_folder, job_folder
+from quarry.session import input_job_folder
 from quarry.sources.tables import read_table
 
 CENSUS_COLUMNS = ["respondent_id", "age", "workclass", "fnlwgt", "education", "education_num",
@@ -260,7 +260,7 @@ def census_weighted_report(spark: SparkSession, data_dir: str, out_dir: str | No
     cleaning steps run a single time.  Returns one row per written result set
     (and per cleaning step) with its row count.
     """
-    out = job_folder(spark, "census_report", out_dir)
+    out = input_job_folder(spark, "census_report", data_dir, out_dir)
     clean, steps = clean_census_steps(read_census(spark, data_dir))
     clean_path = os.path.join(out, "census_clean")
     clean.write.mode("overwrite").parquet(clean_path)

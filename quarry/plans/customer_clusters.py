@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cluster as cu
 from quarry.operators import warehouse as wh
 from quarry.plans.warehouse_reports import load_fact
-from quarry.session import cut_lineage, job_folder, session_memo
+from quarry.session import cut_lineage, input_job_folder, session_memo
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "family_size", "married", "n_orders", "total_spend", "recency_days"]
@@ -42,16 +42,9 @@ def _points(spark, data_dir) -> DataFrame:
                         lambda: cut_lineage(shopper_cluster_features(spark, data_dir)))
 
 
-def _fit(points: DataFrame, k: int):
-    return cu.kmeans(points, k, "shopper_id")
-
-
 def _fitted(spark, data_dir, k: int):
     """k-means on the customer points, fitted once per session and k."""
-    def build():
-        assigned, cents, it = _fit(_points(spark, data_dir), k)
-        return cut_lineage(assigned), cents, it
-    return session_memo(spark, ("kmeans", k), data_dir, build)
+    return session_memo(spark, ("kmeans", k), data_dir, lambda: cu.kmeans(_points(spark, data_dir), k, "shopper_id"))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -75,8 +68,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = K) -> DataFr
 def k_sweep(spark: SparkSession, data_dir: str, ks=tuple(K_SWEEP)) -> DataFrame:
     pts = _points(spark, data_dir)
     rows = []
-    for k in ks:
-        assigned, cents, _ = _fitted(spark, data_dir, k)
+    for k, (assigned, cents, _) in cu.kmeans_sweep(pts, ks, "shopper_id").items():
         rows.append((k, cu.inertia(pts, cents), cu.silhouette(pts.join(assigned, "shopper_id"), key="shopper_id")))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
@@ -114,15 +106,16 @@ def customer_clustering_job(spark: SparkSession, data_dir: str, out_dir: str | N
     Features are written once and read back so every later pass starts from
     a stored table.  Returns one row per written result with its row count.
     """
-    out = job_folder(spark, "customer_clusters", out_dir)
+    out = input_job_folder(spark, "customer_clusters", data_dir, out_dir)
     feat_path = os.path.join(out, "features")
     shopper_cluster_features(spark, data_dir).write.mode("overwrite").parquet(feat_path)
     pts = cut_lineage(spark.read.parquet(feat_path))
     sweep = []
+    fits = cu.kmeans_sweep(pts, sorted({k, *K_SWEEP}), "shopper_id")
     for kk in K_SWEEP:
-        a, c, _ = _fit(pts, kk)
+        a, c, _ = fits[kk]
         sweep.append((kk, cu.inertia(pts, c), cu.silhouette(pts.join(a, "shopper_id"), key="shopper_id")))
-    assigned, cents, _ = _fit(pts, k)
+    assigned = fits[k][0]
     j = pts.join(assigned, "shopper_id")
     comps, mean, ratios = cu.principal_components(pts, "features", len(FEATURES))
     results = {

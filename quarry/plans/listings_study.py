@@ -19,7 +19,7 @@ from quarry.operators import stats as st
 from quarry.operators import transforms as tr
 from quarry.operators.ordering import rank_by
 from quarry.operators.places import matching_places
-from quarry.session import job_folder
+from quarry.session import input_job_folder
 from quarry.sources.tables import read_table
 
 # Amenity flag columns of the listings table.
@@ -405,7 +405,7 @@ def listings_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Returns one row per analysis with its row count.
     """
-    out = job_folder(spark, "listings_report", out_dir)
+    out = input_job_folder(spark, "listings_report", data_dir, out_dir)
     rows = []
     for name, fn in LISTINGS_REPORTS.items():
         path = os.path.join(out, name)

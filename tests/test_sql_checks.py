@@ -58,6 +58,7 @@ CASES = [
     (lt.listings_repair_job, lt.LISTINGS_REPAIR_SQL), (lt.possession_price_segments, lt.POSSESSION_PRICE_SEGMENTS_SQL),
     (lt.description_amenity_conflicts, lt.DESCRIPTION_AMENITY_CONFLICTS_SQL),
     (lt.city_type_prices, lt.CITY_TYPE_PRICES_SQL), (lt.value_for_money_breakdown, lt.VALUE_FOR_MONEY_BREAKDOWN_SQL),
+    (cm.campaign_keyword_results, cm.CAMPAIGN_KEYWORD_RESULTS_SQL),
     (cm.attribute_induction_fine, cm.ATTRIBUTE_INDUCTION_FINE_SQL),
     (cm.attribute_induction_coarse, cm.ATTRIBUTE_INDUCTION_COARSE_SQL),
     (cm.attribute_induction_core, cm.ATTRIBUTE_INDUCTION_CORE_SQL),
