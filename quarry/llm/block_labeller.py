@@ -24,21 +24,23 @@ from quarry.llm.page_layouts import layout
 from quarry.llm.shingles import text_buffer, text_slices, word_hashes
 from quarry.sources.tables import read_any
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 192, 64, 24
-PAGES, BATCH, ROUNDS, RATE = 2400, 48, 3, 0.01      # training layouts, pages per step, passes, step size
+PATH_SIZE, WORD_SIZE, HIDDEN = 640, 64, 24
+PAGES, BATCH, ROUNDS, RATE = 2400, 48, 4, 0.01      # training layouts, pages per step, passes, step size
 PADDED_BLOCKS = 20_000                              # blocks, with padding, labelled together
 
 # Tags inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never text of the page.  ``head`` isn't one: its end
-# tag may be left out, and what it holds is hidden by itself.
-_HIDDEN = r"script|style|title|noscript|template|svg|textarea|select|iframe|object"
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    rf"|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# Elements whose content is never text of the page, each with what ends it.
+# ``head`` isn't one: its end tag may be left out, and what it holds is hidden by
+# itself.  A list of choices ends at the latest where other content begins.
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+         "script style title noscript template svg textarea iframe object".split()}
+_ENDS["select"] = re.compile(r"</select\s*>|(?=</?(?:select|form|div|p|h[1-6]|ul|ol|table|section|article|main|footer|body)\b)", re.I)
+_RAW = ("script", "style")        # without an end tag they take the rest of the page
+# As browsers read attributes, a quote counts only right after an equals sign.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -51,7 +53,8 @@ def leaf_blocks(page: str) -> list[tuple[str, str, float]]:
     blocks: list[tuple[str, str, float]] = []
     open_tags: list[tuple[str, str]] = []
     parts: list[str] = []
-    in_links, links, at = 0, 0, 0
+    unclosed: set[str] = set()
+    in_links, links, at = False, 0, 0
 
     def close_block() -> None:
         nonlocal links
@@ -69,27 +72,37 @@ def leaf_blocks(page: str) -> list[tuple[str, str, float]]:
             parts.append(raw)
             links += len(raw.strip()) if in_links else 0
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         add(page[at:token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token[2] or "").lower()
         if not tag:
             continue
+        if tag in _ENDS:
+            if token[1] or tag in unclosed or (tag == "svg" and token[3].endswith("/")):
+                continue
+            if end := _ENDS[tag].search(page, at):
+                at = end.end()
+            elif tag in _RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+            continue
         if tag == "br":
             parts.append(" ")
             continue
         if tag not in INLINE:
             close_block()
-        if token[2]:
+        if token[1]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif tag not in VOID and tag != "head" and not token[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not token[3].endswith("/"):
             if tag not in INLINE:
                 # an open paragraph or inline tag doesn't reach over a new block
                 while open_tags and (open_tags[-1][0] in INLINE or open_tags[-1][0] == "p" or open_tags[-1][0] == tag == "li"):
                     open_tags.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])) if token[4] else ""
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[3])) if token[3] else ""
             open_tags.append((tag, f"{tag} {names}" if names else tag))
         in_links = any(t == "a" for t, _ in open_tags)
     add(page[at:])
@@ -115,7 +128,7 @@ def block_vectors(blocks: list[tuple[str, str, float]]) -> np.ndarray:
     different = {path: i for i, path in enumerate(dict.fromkeys(paths))}
     path = np.minimum(_hashed(list(different), PATH_SIZE) * 4, 1)[[different[p] for p in paths]]
     length = np.log1p([len(t) for t in texts]) / 6
-    return np.column_stack([path, _hashed(list(texts), WORD_SIZE), length, links, np.ones(len(texts))]).astype(np.float32)
+    return np.column_stack([path, np.minimum(_hashed(list(texts), WORD_SIZE), 1), length, links, np.ones(len(texts))]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

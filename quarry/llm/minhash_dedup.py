@@ -133,7 +133,7 @@ def _verify(words: int, percent: int):
     return run
 
 
-def _compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def compare_cells(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``node``, ``linked``) that span the components of each cell, from full sets."""
     size = members.groupBy("component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     docs, shingles = size.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("shingles"), F.lit(0))).first()
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cells = components(met.where("first_node != pivot").distinct(), "first_node", "pivot")
 
     members = sets.join(cells, sets["first_node"] == cells["node"]).select("node", "component", "n_shingles")
-    links = _compare(texts, cut_lineage(members), words, percent)
+    links = compare_cells(texts, cut_lineage(members), words, percent)
     copies = (rows.join(sets.select(*_DIGEST, "first_node"), _DIGEST)
               .where("node != first_node").select("node", F.col("first_node").alias("linked")))
     found = components(links.union(copies), "node", "linked")

@@ -14,6 +14,7 @@ import numpy as np
 ARTICLE_WRAPPERS = [
     "article", "article", "article", "main", "main article", "div content", "div article body", "div post content",
     "div entry content", "section story", "div main text", "div page body", "td content", "div article", "section article",
+    "div inhalt", "div artikel", "div beitrag text", "div contenu", "div texte article", "div contenido", "div articulo cuerpo",
 ]
 # Wrappers of everything else, with words that their texts often hold.
 OTHER_WRAPPERS = [
@@ -29,11 +30,20 @@ OTHER_WRAPPERS = [
     ("div comments", "comment reply wrote agree thanks"), ("section comments", "comments reply says"),
     ("div comment", "great post thanks reply"), ("ol comment list li comment", "reply said on"),
     ("div share social", "share tweet follow"), ("div widget", "recent posts follow"),
+    ("div navigation menue", "startseite kontakt"), ("div seitenleiste", "beliebt archiv"), ("div fusszeile", "impressum datenschutz"),
+    ("div werbung", "anzeige angebot"), ("div kommentare", "kommentar antworten danke"), ("div pied page", "mentions contact"),
+    ("div publicite", "offre promotion"), ("div commentaires", "commentaire merci"), ("div barra lateral", "popular archivo"),
+    ("div pie pagina", "aviso contacto"), ("div publicidad", "oferta compra"), ("div comentarios", "comentario gracias"),
 ]
 # Pieces that also turn up inside an article's wrapper.
 INSIDE = [w for w in OTHER_WRAPPERS if w[0].split()[0] in ("aside", "form") or w[0].split()[-1] in
-          ("ad", "ads", "advert", "promo", "related", "comments", "comment", "social", "sponsored", "notice")]
-TEXT_TAGS = ["p", "p", "p", "p", "p b", "h2", "h3", "li", "ul li", "blockquote p", "div", "td", "pre", "p b p b"]
+          ("ad", "ads", "advert", "promo", "related", "comments", "comment", "social", "sponsored", "notice",
+           "werbung", "kommentare", "publicite", "commentaires", "publicidad", "comentarios")]
+TEXT_TAGS = ["p", "p", "p", "p", "p", "p", "p", "p b", "h2", "h3", "blockquote p", "div", "pre", "p b p b"]
+# Lists, tables and figures, each with the tags that its blocks alternate between.
+TEXT_GROUPS = [["li"], ["ul li"], ["ol li"], ["ol li p"], ["dl dt", "dl dd"], ["dt", "dd"], ["td"], ["table tr td"], ["table tbody tr td"],
+               ["table thead tr th", "table tbody tr td"], ["table tr th", "table tr td"], ["table caption", "table tr td"],
+               ["figure figcaption"], ["figcaption"], ["details summary", "details p"]]
 SYLLABLES = "an be co da er fi go ha in jo ka lo me no or pa qui re st ti un ve wo ya zu ch en ion ing ed th".split()
 
 
@@ -48,11 +58,15 @@ def layout(rng: np.random.Generator) -> list[tuple[str, str, float, bool]]:
     page: list[tuple[str, str, float, bool]] = []
     outer = str(rng.choice(["html body", "html body div", "html body div page", "html body div wrapper div"]))
 
+    framed = rng.random() < 0.88                      # else the article stands in the body itself
+    unnamed = rng.random() < 0.2                      # no wrapper's name says what it holds
+
     def other(wrappers: list, base: str) -> None:
         wrapper, usual = wrappers[rng.integers(len(wrappers))]
-        if rng.random() < 0.1 and base == outer:
+        nameless = rng.random() < (1 if unnamed else 0.1) and base == outer and framed
+        if nameless:
             wrapper = "div " + words(rng, 1)          # a name that says nothing
-        links = rng.random() < 0.6 and "comment" not in wrapper
+        links = nameless or (rng.random() < 0.6 and "omment" not in wrapper)
         leaf = str(rng.choice(["ul li a", "a", "li a"] if links else ["", "p", "div", "p", "span", "h3"]))
         for _ in range(rng.integers(1, 9 if links else 4)):
             size = int(rng.integers(1, 5) if links else rng.integers(2, 40))
@@ -61,12 +75,19 @@ def layout(rng: np.random.Generator) -> list[tuple[str, str, float, bool]]:
 
     for _ in range(rng.integers(0, 5)):
         other(OTHER_WRAPPERS, outer)
-    wrapper = str(rng.choice(ARTICLE_WRAPPERS)) if rng.random() < 0.92 else "div " + words(rng, 1)
-    base = f"{outer} {wrapper}"
+    wrapper = str(rng.choice(ARTICLE_WRAPPERS)) if not unnamed and rng.random() < 0.9 else "div " + words(rng, 1)
+    base = f"{outer} {wrapper}" if framed else outer
     if rng.random() < 0.8:
         page.append((f"{base} h1", words(rng, int(rng.integers(1, 14))), 0.0, True))
     short = 1.0 if rng.random() < 0.15 else 0.25          # some articles are verses or lists of short lines
     for _ in range(rng.integers(1, 40 if short == 1 else 16)):
+        if rng.random() < 0.12:
+            tags = TEXT_GROUPS[rng.integers(len(TEXT_GROUPS))]
+            long = rng.random() < 0.4
+            for i in range(rng.integers(1, 7)):
+                page.append((f"{base} {tags[i % len(tags)]}", words(rng, int(rng.integers(4, 50) if long else rng.integers(1, 9))),
+                             float(rng.random() < 0.06), True))
+            continue
         size = int(rng.integers(1, 8) if rng.random() < short else rng.integers(5, 120))
         page.append((f"{base} {rng.choice(TEXT_TAGS)}", words(rng, size), float(rng.random() < 0.04), True))
         if rng.random() < 0.06:
