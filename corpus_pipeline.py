@@ -60,12 +60,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with live-looking credentials replaced; examples that many sources share stay."""
-    live = (scan_secrets(docs).where(F.size("live_values") > 0).groupBy("doc_id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("live_values"))).alias("live_values"))
-            .withColumnRenamed("doc_id", "holder"))
+    # a text's live values don't depend on its row, so one row for each text has them all
+    live = (scan_secrets(docs.withColumn("holder", _text_digest()), id_col="holder").where(F.size("live_values") > 0)
+            .groupBy("holder").agg(F.first("live_values").alias("live_values")))
     text = F.when(F.col("live_values").isNotNull(), redact(F.col("text"), F.col("live_values"))).otherwise(F.col("text"))
     changed = F.when(F.col("live_values").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return (docs.select(*COLUMNS).join(live, F.col("doc_id").eqNullSafe(F.col("holder")), "left")
+    return (docs.select(*COLUMNS).join(live, _text_digest() == F.col("holder"), "left")
             .withColumn("text", text).withColumn("n_chars", changed).select(*COLUMNS))
 
 
