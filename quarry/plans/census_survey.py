@@ -18,8 +18,9 @@ from quarry.functions.text import is_missing_text, parse_decimal, strip_ws
 from quarry.operators import cleaning as cl
 from quarry.operators import stats as st
 from quarry.operators import weighted as wt
+from quarry.operators.sketches import read_profile, refresh_sketches
 from quarry.session import input_job_folder
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table, table_path
 
 CENSUS_COLUMNS = ["respondent_id", "age", "workclass", "fnlwgt", "education", "education_num",
                   "marital_status", "occupation", "sex", "capital_gain", "capital_loss", "hours_per_week"]
@@ -110,6 +111,12 @@ def approx_census_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.profile_columns(read_census(spark, data_dir), approx=True)
 
 
+def census_profile_from_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts, distinct values and quartiles of every census column, from sketches that only new files are added to."""
+    folder = input_job_folder(spark, "census_sketches", data_dir, out_dir)
+    return read_profile(refresh_sketches(spark, table_path(data_dir, "census"), SCHEMAS["census"], folder))
+
+
 def _one_per_respondent(df: DataFrame) -> DataFrame:
     # rows equal in respondent_id are exact copies
     return df.dropDuplicates(["respondent_id"])

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.operators.sketches import DISTINCT_ERROR, RANK_ERROR
 from quarry.plans import basket_study, census_survey, customer_clusters, listings_study, warehouse_reports
 from quarry.sources.versions import current_version
 from quarry.streaming.fact_append import fact_stream_append
@@ -114,3 +115,46 @@ def test_warehouse_from_csv_equals_warehouse_from_tables(spark, medium_dir, tmp_
     from_tables = current_version(spark, str(tmp_path / "plain"))
     for name in os.listdir(from_tables):
         assert rows(spark.read.parquet(f"{from_csv}/{name}")) == rows(spark.read.parquet(f"{from_tables}/{name}"))
+
+
+def test_lines_that_come_before_their_order_join_the_fact_later(spark, own_dir, tmp_path):
+    path, out = own_dir / "store_orders.parquet", str(tmp_path / "fact")
+    expected = rows(warehouse_reports.star_schema_load(spark, str(own_dir), str(tmp_path / "star")))
+    feed = pq.read_table(path)
+    pq.write_table(feed.slice(0, feed.num_rows // 3), path)
+    spark.catalog.refreshByPath(str(path))
+    early = fact_stream_append(spark, str(own_dir), out).count()
+    pq.write_table(feed, path)
+    spark.catalog.refreshByPath(str(path))
+    for _ in range(2):                                       # a further run adds nothing
+        assert rows(fact_stream_append(spark, str(own_dir), out)) == expected
+    assert 0 < early < len(expected)
+
+
+def test_stored_sketches_read_only_new_files(spark, medium_dir, tmp_path):
+    census, table = pq.read_table(os.path.join(medium_dir, "census.parquet")), tmp_path / "census.parquet"
+    half = census.num_rows // 2
+    os.mkdir(table)
+    pq.write_table(census.slice(0, half), table / "a.parquet")
+    first = census_survey.census_profile_from_sketches(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {r["rows"] for r in first} == {half}
+    seen = os.stat(table / "a.parquet")                      # unreadable from now on, with the same size and time
+    (table / "a.parquet").write_bytes(b"x" * seen.st_size)
+    os.utime(table / "a.parquet", ns=(seen.st_atime_ns, seen.st_mtime_ns))
+    pq.write_table(census.slice(half), table / "b.parquet")
+    merged = {r["column_name"]: r for r in census_survey.census_profile_from_sketches(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert set(merged) == set(census.column_names)
+    for name, got in merged.items():
+        assert (got["rows"], got["nulls"]) == (census.num_rows, census[name].null_count)
+        different = len(set(map(str, census[name].drop_null().to_pylist())))
+        assert abs(got["distinct_estimate"] - different) <= max(1, 4 * DISTINCT_ERROR * different)
+        if census[name].type in ("string", "large_string"):
+            assert got["median"] is None
+            continue
+        values = census[name].to_pandas().dropna()
+        assert (got["lowest"], got["highest"]) == (values.min(), values.max())
+        for mark, at in (("lower_quartile", 0.25), ("median", 0.5), ("upper_quartile", 0.75)):
+            assert (values < got[mark]).mean() - 2 * RANK_ERROR <= at <= (values <= got[mark]).mean() + 2 * RANK_ERROR
+    os.remove(table / "a.parquet")                           # a file that went is no longer counted
+    left = census_survey.census_profile_from_sketches(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {r["rows"] for r in left} == {census.num_rows - half}
