@@ -1,7 +1,9 @@
 """Hand-made cases for the operators; expected values follow from their definitions."""
 
 import math
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,3 +234,13 @@ def test_approx_quantiles_exact_rank_for_small_groups(spark, small_dir):
             else:
                 lo, hi = math.floor(q * n - 0.01 * n), math.ceil(q * n + 0.01 * n)
                 assert got[(city, q)] in vals[max(lo - 1, 0):hi]
+
+
+def test_distances_take_no_more_room_than_their_result():
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=(700, 6)), rng.normal(size=(500, 6))
+    tracemalloc.start()
+    got = cu._distances(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(got, np.linalg.norm(a[:, None] - b[None], axis=2), rtol=1e-12) and peak < 3 * got.nbytes
