@@ -160,13 +160,25 @@ def test_stored_sketches_read_only_new_files(spark, medium_dir, tmp_path):
     assert {r["rows"] for r in left} == {census.num_rows - half}
 
 
-def test_shoppers_without_any_quantity_are_clustered(spark, own_dir):
-    path = own_dir / "order_lines.parquet"
-    orders, lines = pq.read_table(own_dir / "store_orders.parquet"), pq.read_table(path)
-    shopper = customer_clusters.shopper_cluster_features(spark, str(own_dir)).agg({"shopper_id": "min"}).first()[0]
+def drop_quantities(spark, folder):
+    """Take the quantity from all lines of one shopper, and return the shopper."""
+    path = folder / "order_lines.parquet"
+    orders, lines = pq.read_table(folder / "store_orders.parquet"), pq.read_table(path)
+    shopper = customer_clusters.shopper_cluster_features(spark, str(folder)).agg({"shopper_id": "min"}).first()[0]
     theirs = pc.is_in(lines["order_id"], orders.filter(pc.equal(orders["shopper_id"], shopper))["order_id"].combine_chunks())
     quantity = pc.if_else(theirs, None, lines["quantity"])
     pq.write_table(lines.set_column(lines.schema.get_field_index("quantity"), "quantity", quantity), path)
+    return shopper
+
+
+def test_shoppers_without_any_quantity_are_clustered(spark, own_dir):
+    shopper = drop_quantities(spark, own_dir)
     points = {r["shopper_id"]: r for r in customer_clusters.shopper_cluster_features(spark, str(own_dir)).collect()}
     assert points[shopper]["total_spend"] == 0 and None not in points[shopper]["features"]
     assert -1 <= customer_clusters.cluster_silhouette(spark, str(own_dir)).first()["silhouette"] <= 1
+
+
+def test_clustering_job_takes_shoppers_without_any_quantity(spark, own_dir, tmp_path):
+    drop_quantities(spark, own_dir)
+    got = {r["result"]: r["n_rows"] for r in customer_clusters.customer_clustering_job(spark, str(own_dir), str(tmp_path / "job")).collect()}
+    assert got["k_sweep"] == 4 and got["clusters"] == got["projection"] == customer_clusters.shopper_cluster_features(spark, str(own_dir)).count()
