@@ -17,6 +17,8 @@ from quarry.operators import cubes as cb
 from quarry.operators import features as fe
 from quarry.operators import weighted as wt
 from quarry.operators.ordering import digest_rank, fill_directional
+from quarry.operators.quantiles import quantiles
+from quarry.operators.stats import box_stats
 
 
 def test_missing_tokens_untrimmed(spark):
@@ -244,3 +246,15 @@ def test_distances_take_no_more_room_than_their_result():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert np.allclose(got, np.linalg.norm(a[:, None] - b[None], axis=2), rtol=1e-12) and peak < 3 * got.nbytes
+
+
+@pytest.mark.parametrize("figures", [lambda df: box_stats(df, "x", ["g"]), lambda df: quantiles(df, "x", [0.3], ["g"], in_task_limit=0)])
+def test_rows_are_read_once_for_quantiles(spark, figures):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(i):
+        read.add(1)
+        return float(i % 17)
+
+    df = spark.range(500).select((F.col("id") % 3).alias("g"), F.udf(seen, "double").asNondeterministic()("id").alias("x"))
+    assert figures(df).count() == 3 and read.value == 500
