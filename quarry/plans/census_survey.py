@@ -243,7 +243,11 @@ def capital_activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_capital_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _banded(_clean(spark, data_dir).where(F.col("capital_gain").isNotNull()))
+    return _net_capital(_clean(spark, data_dir))
+
+
+def _net_capital(clean: DataFrame) -> DataFrame:
+    b = _banded(clean.where(F.col("capital_gain").isNotNull()))
     net = F.col("capital_gain").cast("double") - F.col("capital_loss").cast("double")
     active = F.when((F.col("capital_gain") > 0) | (F.col("capital_loss") > 0), 1.0).otherwise(0.0)
     return b.groupBy("age_group", "hours_group").agg(
@@ -256,8 +260,11 @@ def capital_gain_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -
 
 
 def capital_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.box_stats(_clean(spark, data_dir).withColumn("capital_gain", F.col("capital_gain").cast("double")),
-                        "capital_gain", by=["sex"])
+    return _capital_box(_clean(spark, data_dir))
+
+
+def _capital_box(clean: DataFrame) -> DataFrame:
+    return st.box_stats(clean.withColumn("capital_gain", F.col("capital_gain").cast("double")), "capital_gain", by=["sex"])
 
 
 def census_weighted_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -291,8 +298,8 @@ def census_weighted_report(spark: SparkSession, data_dir: str, out_dir: str | No
         "capital_activity_shares": wt.weighted_share(
             cleaned, {"gain": gain, "loss": loss, "none": ~gain & ~loss}, "fnlwgt"),
         "capital_gain_histogram": st.histogram(cleaned, "capital_gain", 50),
-        "net_capital_by_band": net_capital_by_band(spark, data_dir),
-        "capital_box_stats": capital_box_stats(spark, data_dir),
+        "net_capital_by_band": _net_capital(cleaned),
+        "capital_box_stats": _capital_box(cleaned),
     }
     rows = [(f"clean_step:{name}", removed) for name, removed in steps]
     for name, df in reports.items():

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.plans import basket_study as bs
+from quarry.plans import census_survey as cs
 from quarry.plans import customer_clusters as cc
 from quarry.plans import warehouse_reports as wr
 from quarry.streaming import fact_append as fa
@@ -230,3 +231,10 @@ def test_forest_tuning_marks_the_first_best_setting(spark, small_dir, tmp_path):
     scores = [r.mean_accuracy for r in rows]
     assert [r.is_best for r in rows] == [i == scores.index(max(scores)) for i in range(18)] and 0 < max(scores) <= 1
     assert spark.read.parquet(os.path.join(current_version(spark, str(tmp_path)), "trees")).count() == 9
+
+
+def test_census_report_cleans_once(spark, small_dir, tmp_path, monkeypatch):
+    calls, clean = [], cs.clean_census_steps
+    monkeypatch.setattr(cs, "clean_census_steps", lambda *a, **k: calls.append(a) or clean(*a, **k))
+    report = {r["result"]: r["n_rows"] for r in cs.census_weighted_report(spark, small_dir, str(tmp_path / "report")).collect()}
+    assert len(calls) == 1 and report["capital_box_stats"] == 2
