@@ -7,7 +7,7 @@ import pytest
 from quarry.llm import itq_dedup, minhash_dedup
 from quarry.llm.components import components
 from quarry.llm.itq_dedup import near_vectors
-from quarry.llm.minhash_dedup import common_counts, linked_to, near_duplicates
+from quarry.llm.minhash_dedup import common_counts, linked_to, near_duplicates, texts_of
 
 
 def reach(ids, linked):
@@ -129,3 +129,24 @@ def test_no_link_at_the_threshold_is_lost(spark, monkeypatch, spread):
     got = {r["vec_id"]: r for r in near_vectors(table).collect()}
     root = reach(range(2000), list(zip(*(x.tolist() for x in np.nonzero(near)))))
     assert {i: (r["n_links"], r["component_id"]) for i, r in got.items()} == {i: (near[i].sum(), root[i]) for i in root}
+
+
+def test_stars_need_no_round(spark, monkeypatch):
+    kept = []
+    in_module = components.__globals__
+    cut = in_module["cut_lineage"]
+    monkeypatch.setitem(in_module, "cut_lineage", lambda df: kept.append(df) or cut(df))
+    stars = spark.createDataFrame([(5, 1), (6, 1), (1, 7), (9, 8)], "a bigint, b bigint")
+    assert {tuple(r) for r in components(stars, "a", "b").collect()} == {(1, 1), (5, 1), (6, 1), (7, 1), (8, 8), (9, 8)}
+    assert len(kept) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a bigint, b bigint")
+    assert {tuple(r) for r in components(chain, "a", "b").collect()} == {(i, 0) for i in range(21)}
+
+
+def test_texts_of_other_documents_stay_behind(spark):
+    texts = spark.range(-3000, 3000).selectExpr("id as node", "concat('text ', id) as text")
+    texts = texts.union(texts.where("node = 7")).union(spark.sql("select cast(null as bigint), 'no id'"))
+    members = spark.range(-50, 50).selectExpr("id as node")
+    got = [tuple(r) for r in texts_of(texts, members).collect()]
+    assert {(i, f"text {i}") for i in range(-50, 50)} <= set(got) and got.count((7, "text 7")) == 2
+    assert len(got) < 110
