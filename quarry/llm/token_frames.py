@@ -21,6 +21,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ LEVEL = 3                   # compression level
 PARTS_TOGETHER = 256        # parts of words that the tokenizer gets as one text
 
 # Latin letters, then ASCII punctuation other than the apostrophe; İ is left out, as its small form is two characters
-_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS_AND_MARKS = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)$", re.MULTILINE)
 
 _END = b"\x8f"              # the last byte of the seek table's closing number
 _TAKES_END = struct.pack("<II", 0x184D2A50, 1)       # skippable frame of one byte
@@ -89,16 +90,20 @@ class WordCodec:
         return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        split = {word: (m[1].lower() if m[1].isascii() else m[1], m[2]) for word in words if (m := _LETTERS_AND_MARKS.fullmatch(word))}
-        parts = list(self.ids_of_part.missing({part for pair in split.values() for part in pair if part}))
+        # no word has a line break, so one search over a list of lines takes all of them apart
+        split = _LETTERS_AND_MARKS.findall("\n".join(words))
+        letters = [part.lower() if part.isascii() else part for part, _ in split]
+        marks = [part for _, part in split]
+        parts = list(self.ids_of_part.missing({*letters, *marks} - {""}))
+        self.ids_of_part[""] = b""
         groups = [parts[at:at + PARTS_TOGETHER] for at in range(0, len(parts), PARTS_TOGETHER)]
         for group, ids in zip(groups, self._encode_all([" ".join(group) for group in groups])):
             packed, ends = ids.tobytes(), 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
             for part, begin, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
                 self.ids_of_part[part] = packed[begin:end]
-        for word, (letters, marks) in split.items():
-            self.ids_of[word] = self.ids_of_part[letters] + (self.ids_of_part[marks] if marks else b"")
-        rest = [word for word in words if word not in split]
+        known, whole = self.ids_of_part.__getitem__, list(map("".join, split))
+        self.ids_of.update(zip(whole, map(add, map(known, letters), map(known, marks))))
+        rest = list(words.difference(whole))
         self.ids_of.update((word, ids.tobytes()) for word, ids in zip(rest, self._encode_all(rest)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
