@@ -140,23 +140,17 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_rows = cut_lineage(inner.where(F.col("split") == "train").drop("split"))
     hold = cut_lineage(inner.where(F.col("split") == "test").drop("split"))
     classes = _classes(fit_rows)
-    jobs = [(name, fit, c, g) for name, grid, fit in (("one_vs_all", OVA_GRID, clf.fit_svm_one_vs_all),
-                                                      ("one_vs_one", OVO_GRID, clf.fit_svm_one_vs_one))
-            for c, g in grid]
+    jobs = [(name, c, g) for name, grid in (("one_vs_all", OVA_GRID), ("one_vs_one", OVO_GRID)) for c, g in grid]
+    models = clf.fit_svms(fit_rows, "features", "label", classes, jobs)
 
-    def score(job):
-        _, fit, c, g = job
-        model = fit(fit_rows, "features", "label", classes, c, g)
-        return clf.accuracy(clf.predict_svm(model, hold, "features"), "label")
-
-    # settings are independent small jobs: run a few at once to keep the cluster busy
+    # settings are scored by independent small jobs: run a few at once to keep the cluster busy
     with ThreadPoolExecutor(4) as pool:
-        scores = list(pool.map(score, jobs))
+        scores = list(pool.map(lambda model: clf.accuracy(clf.predict_svm(model, hold, "features"), "label"), models))
     rows = []
     for name in ("one_vs_all", "one_vs_one"):
         mine = [(j, s) for j, s in zip(jobs, scores) if j[0] == name]
         best = max(range(len(mine)), key=lambda i: (mine[i][1], -i))
-        rows += [(name, j[2], j[3], s, i == best) for i, (j, s) in enumerate(mine)]
+        rows += [(*j, s, i == best) for i, (j, s) in enumerate(mine)]
     return spark.createDataFrame(rows, "model string, c double, gamma double, accuracy double, is_best boolean")
 
 

@@ -38,6 +38,25 @@ def test_rbf_svms_separate_rings(spark):
     assert clf.accuracy(clf.predict_svm(flat, test, "features"), "label") < 0.7
 
 
+def test_svms_of_many_settings_share_their_passes(spark):
+    train, test = _rings(spark)
+    settings = [(kind, c, gamma) for kind in ("one_vs_all", "one_vs_one") for c in (10.0, 100.0) for gamma in (0.5, 1.0)]
+
+    def fitted(chosen):
+        group = f"svm-passes-{len(chosen)}"
+        spark.sparkContext.setJobGroup(group, group)
+        models = clf.fit_svms(train, "features", "label", ["a", "b", "c"], chosen, max_iter=30)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return models, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    models, jobs = fitted(settings)
+    alone, jobs_alone = fitted(settings[-1:])
+    assert jobs < 2 * jobs_alone + 50                        # eight settings with 24 SVMs
+    assert all(clf.accuracy(clf.predict_svm(model, test, "features"), "label") >= 0.9 for model in models)
+    assert models[-1]["pairs"] == alone[0]["pairs"]
+    assert np.allclose(models[-1]["w"], alone[0]["w"])
+
+
 def test_balanced_forest_learns_blobs(spark):
     rng = random.Random(2)
     rows = []
