Order only the values around each median in amenity_uplift

Symptom: amenity_uplift shuffled ten times as much for ten times the listings, 41 MB for 201,000 of them, and took 2114 CPU seconds per GB.
Evidence: every listing became 32 rows, one for each amenity and measure, and all their values were sorted and shuffled just to find medians.
Fix: count listings once by steps of about 1 % in value, then look only at values in the steps that hold a median; all others enter as a number of rows.
Effect: at 1 GB of input CPU 680 -> 452 s, shuffle 0.39 -> 0.03 GB, spill 0.04 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 68 -> 101 MB; at 6 GB of input CPU 3256 -> 1343 s, shuffle 2.08 -> 0.09 GB, spill 2.41 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 99 -> 40 s, peak JVM execution memory of a task 68 -> 103 MB; with hot keys, at 1 GB of input CPU 682 -> 437 s, shuffle 0.39 -> 0.03 GB, spill 0.04 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 68 -> 101 MB.

@@ -2,22 +2,25 @@
 bundles, cohorts, correlations and quadrants.
 
 ``uplift(a, b) = (a - b) / b x 100`` and is reported only when both sides
-have rows and ``b > 0``.  Flags are unpivoted to long form so one pass
-computes every (group, flag, side) pair; medians come from ``quantiles``, so
-a hot group is never merged in a single task.
+have rows and ``b > 0``.  Medians come from ``quantiles``, so a hot group is
+never merged in a single task.  For many flags, rows are first counted in small
+steps of the value, and only the values around each median are looked at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.quantiles import quantiles
+from quarry.operators.quantiles import counted_values, quantiles
 from quarry.operators.stats import guarded_corr
 from quarry.session import cut_lineage
 
+BROADCAST_ROWS = 100_000    # most rows of a table that is sent to every task
+
 
 def uplift(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull() & (b > 0), (a - b) / b * 100.0)
@@ -43,6 +46,35 @@ def segment_premium(df: DataFrame, by: Sequence[str], segment: str, measures: Se
             .withColumn("uplift_pct", uplift(a, b)))
 
 
+def _value_step(value: Column) -> Column:
+    """The step of about 1 % that a value lies in; it never falls as the value grows."""
+    return F.signum(value) * F.rint(100 * F.log1p(F.abs(value)))
+
+
+def _median_steps(df: DataFrame, by: Sequence[str], flags: Sequence[str], measures: Sequence[str],
+                  flag_name: str) -> DataFrame:
+    """The one or two value steps that hold the median of each (group, flag, measure, side).
+
+    ``_n`` is the side's number of rows; ``_below`` and ``_above`` are those in
+    lower and higher steps.  NaN counts as a row but has no part in the median.
+    """
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    counts = {(f, side): f"{f} {side}" for f in flags for side in (True, False)}
+    steps = (df.select(*by, *flags, F.inline(values)).where(F.col("value").isNotNull())
+             .groupBy(*by, "measure", _value_step(F.col("value")).alias("_step"))
+             .agg(*[F.count_if((F.col(f) == 1) == side).alias(name) for (f, side), name in counts.items()]))
+    sides = F.array(*[F.struct(F.lit(f).alias(flag_name), F.lit(side).alias("_side"), F.col(name).alias("_rows"))
+                      for (f, side), name in counts.items()])
+    group = Window.partitionBy(*by, flag_name, "measure", "_side")
+    valued = F.when(F.isnan("_step"), 0).otherwise(F.col("_rows"))
+    return (steps.select(*by, "measure", "_step", F.inline(sides)).where("_rows > 0")
+            .withColumns({"_n": F.sum("_rows").over(group), "_valued": F.sum(valued).over(group),
+                          "_upto": F.sum(valued).over(group.orderBy("_step"))})
+            .withColumns({"_below": F.col("_upto") - valued, "_above": F.col("_valued") - F.col("_upto")})
+            .where("2 * _below <= _valued and 2 * _above <= _valued")
+            .drop("_rows", "_valued", "_upto"))
+
+
 def flag_uplift(df: DataFrame, by: Sequence[str], flags: Sequence[str], measures: Sequence[str],
                 flag_name: str = "amenity") -> DataFrame:
     """Per (group, flag, measure): rows and medians with and without the flag.
@@ -51,15 +83,24 @@ def flag_uplift(df: DataFrame, by: Sequence[str], flags: Sequence[str], measures
     measure only.
     """
     by = list(by)
-    long = df.select(*by, *[F.col(m).cast("double").alias(m) for m in measures], *flags) \
-        .unpivot(by + list(measures), list(flags), flag_name, "_flag")
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
-    long = long.select(*by, flag_name, "_flag", F.inline(pairs)).where(F.col("value").isNotNull())
-    keys = [*by, flag_name, "measure"]
-    long = long.withColumn("_side", F.col("_flag") == 1)
-    cnt = cut_lineage(long.groupBy(*keys, "_side").agg(F.count(F.lit(1)).alias("_n")))
-    biggest = cnt.agg(F.max("_n")).collect()[0][0] or 0
-    med = quantiles(long, "value", [0.5], [*keys, "_side"], ["_m"], biggest=biggest)
+    keys, place = [*by, flag_name, "measure"], [*by, "measure", "_step"]
+    middle = cut_lineage(_median_steps(df, by, flags, measures, flag_name))
+    sent = F.broadcast if middle.count() <= BROADCAST_ROWS else lambda table: table
+    # rows away from all medians go before their flags are worked out
+    wanted = sent(middle.select(*place).distinct())
+    near = reduce(DataFrame.union, [
+        df.select(*by, F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"),
+                  _value_step(F.col(m).cast("double")).alias("_step"), *flags).join(wanted, place, "left_semi")
+        for m in measures])
+    near = (near.unpivot([*place, "value"], list(flags), flag_name, "_flag").withColumn("_side", F.col("_flag") == 1)
+            .join(sent(middle.select(*keys, "_side", "_step")), [*keys, "_side", "_step"]))
+    cnt = middle.groupBy(*keys, "_side").agg(
+        F.max("_n").alias("_n"), F.min("_below").alias("_below"), F.min("_above").alias("_above"))
+    # all other rows only shift the median's rank, so their number is enough
+    others = [cnt.select(*keys, "_side", F.lit(end).alias("value"), F.col(rows).alias("_times")).where("_times > 0")
+              for end, rows in ((float("-inf"), "_below"), (float("inf"), "_above"))]
+    values = reduce(DataFrame.union, others, counted_values(near, "value", [*keys, "_side"]))
+    med = quantiles(values, "value", [0.5], [*keys, "_side"], ["_m"], times="_times")
     sides = cnt.join(med, [*keys, "_side"], "left")
     out = sides.groupBy(*keys).agg(
         F.sum(F.when(F.col("_side"), F.col("_n")).otherwise(0)).alias("n_with"),

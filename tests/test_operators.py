@@ -82,6 +82,36 @@ def test_flag_uplift_and_constant_correlation(spark):
     assert cmp.flag_correlation(const, ["city"], ["f"], "price").count() == 0
 
 
+def test_flag_uplift_takes_odd_rows_and_orders_only_values_near_medians(spark, monkeypatch):
+    import random
+    from statistics import median
+
+    rng = random.Random(4)
+    odd = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
+    rows = [(rng.choice(["a", "b", None]), rng.choice(odd) if rng.random() < 0.1 else rng.lognormvariate(5, 1),
+             rng.choice([0, 1, 1, None]), rng.choice([0, 1])) for _ in range(6000)]
+    rows += [("only NaN with it", math.nan, 1, 0), ("only NaN with it", 5.0, 0, 0), ("two", 4.0, 1, 0), ("two", 2.0, 0, 1)] * 2
+    ordered = []
+
+    def seen(values, *args, **kw):
+        ordered.append(values.count())
+        return quantiles(values, *args, **kw)
+
+    monkeypatch.setattr(cmp, "quantiles", seen)
+    df = spark.createDataFrame(rows, "g string, x double, f int, k int").repartition(3)
+    got = {(r.g, r.amenity): (r.n_with, r.n_without, r.median_with, r.median_without)
+           for r in cmp.flag_uplift(df, ["g"], ["f", "k"], ["x"]).collect()}
+    expected = {}
+    for g in {r[0] for r in rows} - {None}:
+        for at, flag in ((2, "f"), (3, "k")):
+            sides = [[r[1] for r in rows if r[0] == g and r[at] == side and r[1] is not None] for side in (1, 0)]
+            medians = [median(known) if (known := [x for x in side if not math.isnan(x)]) else None for side in sides]
+            if all(sides) and (medians[1] or 0) > 0:
+                expected[g, flag] = (*map(len, sides), *medians)
+    assert got == expected and len(got) == 7
+    assert sum(ordered) < len(rows) / 10
+
+
 def test_title_case_and_placeholders(spark):
     # developer names made up for the test
     df = spark.createDataFrame([(" o'neil a-b ",), ("n/a",), ("NOT available",), ("",)], "d string")
