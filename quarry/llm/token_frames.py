Look up each different word once for many texts in op6_token_frames

Symptom: op6_token_frames took 439 CPU seconds per GB of documents, 407 of them in Python.
Evidence: nearly all of that went into the word codec, which handled every word of every text as a Python object and remembered a word anew for each punctuation mark behind it.
Fix: Arrow splits the texts, finds the different words and takes them apart; Python only sees each different part once for about two megabytes of text, and Arrow joins the ids again.
Effect: at 0.6 GB of input CPU 712 -> 494 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5446 -> 2608 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 17.49 -> 17.49 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 347 -> 290 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,15 +16,15 @@ in, and the last record leaves off its last byte.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from operator import add
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,7 +44,7 @@ LEVEL = 3                   # compression level
 PARTS_TOGETHER = 256        # parts of words that the tokenizer gets as one text
 
 # Latin letters, then ASCII punctuation other than the apostrophe; İ is left out, as its small form is two characters
-_LETTERS_AND_MARKS = re.compile(r"^([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)$", re.MULTILINE)
+_LETTERS_AND_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 _END = b"\x8f"              # the last byte of the seek table's closing number
 _TAKES_END = struct.pack("<II", 0x184D2A50, 1)       # skippable frame of one byte
@@ -53,30 +53,34 @@ _NO_ID = -(1 << 63)
 
 
 class RecentIds(dict):
-    """Packed ids by text.  Those not asked for lately are forgotten, so frequent ones stay."""
+    """Packed ids by text, None for unknown ones.  Those not asked for lately are forgotten, so frequent ones stay."""
 
     def __init__(self):
-        super().__init__()
+        super().__init__({"": b""})
         self.older: dict[str, bytes] = {}
 
-    def missing(self, texts: set[str]) -> set[str]:
-        """The ``texts`` whose ids aren't known; those of all others can be looked up until the next call."""
+    def __missing__(self, text: str) -> bytes | None:
+        ids = self.older.get(text)
+        if ids is not None:
+            self[text] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Put what is known aside if it is much; what isn't asked for until the next time goes."""
         if len(self) > KNOWN_WORDS:
             self.older = dict(self)
             self.clear()
-        new = texts.difference(self)
-        again = new.intersection(self.older)
-        self.update((text, self.older[text]) for text in again)
-        return new - again
+            self[""] = b""
 
 
 class WordCodec:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
-    No token spans white space, so a text's ids are those of its words, and a
-    word's ids are remembered.  In a word of Latin letters and closing
-    punctuation the two are encoded apart, as the tokenizer does; many such
-    parts go through it as one text, for each ends with a word-end token.
+    No token spans white space, so a text's ids are those of its words.  In a
+    word of Latin letters and closing punctuation the two are encoded apart, as
+    the tokenizer does.  Each different part is looked up once for all texts,
+    and its ids are remembered.  Many parts go through the tokenizer as one
+    text, for each ends with a word-end token.
     """
 
     def __init__(self, definition: str):
@@ -84,34 +88,41 @@ class WordCodec:
         self.tokenizer.encode_special_tokens = True      # in a text they are ordinary characters
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.ids_of, self.ids_of_part = RecentIds(), RecentIds()
-
-    def _encode_all(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        # no word has a line break, so one search over a list of lines takes all of them apart
-        split = _LETTERS_AND_MARKS.findall("\n".join(words))
-        letters = [part.lower() if part.isascii() else part for part, _ in split]
-        marks = [part for _, part in split]
-        parts = list(self.ids_of_part.missing({*letters, *marks} - {""}))
-        self.ids_of_part[""] = b""
-        groups = [parts[at:at + PARTS_TOGETHER] for at in range(0, len(parts), PARTS_TOGETHER)]
-        for group, ids in zip(groups, self._encode_all([" ".join(group) for group in groups])):
-            packed, ends = ids.tobytes(), 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
-            for part, begin, end in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                self.ids_of_part[part] = packed[begin:end]
-        known, whole = self.ids_of_part.__getitem__, list(map("".join, split))
-        self.ids_of.update(zip(whole, map(add, map(known, letters), map(known, marks))))
-        rest = list(words.difference(whole))
-        self.ids_of.update((word, ids.tobytes()) for word, ids in zip(rest, self._encode_all(rest)))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        self.ids_of = RecentIds()
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        groups = [" ".join(parts[at:at + PARTS_TOGETHER]) for at in range(0, len(parts), PARTS_TOGETHER)]
+        for packed in self._encode_words(groups):
+            ends = 4 * (np.flatnonzero(self.ends_word[np.frombuffer(packed, "<u4")]) + 1)
+            for begin, end in pairwise([0, *ends.tolist()]):
+                yield packed[begin:end]
+
+    def _look_up(self, texts: pa.Array, encode: Callable[[list[str]], Iterator[bytes]]) -> pa.Array:
+        """The packed ids of each text; null for null."""
+        self.ids_of.forget()
+        places = texts.dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.ids_of.__getitem__, different))
+        new = [at for at, known in enumerate(ids) if known is None]
+        for at, found in zip(new, encode([different[at] for at in new]), strict=True):
+            ids[at] = self.ids_of[different[at]] = found
+        return pa.array(ids, pa.large_binary()).take(places.indices)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(self.ids_of.missing(set().union(*split)))
-        for words in split:
-            yield b"".join(map(self.ids_of.__getitem__, words))
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        places = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(places.dictionary, _LETTERS_AND_MARKS)
+        letters = self._look_up(pc.ascii_lower(pc.struct_field(parts, "letters")), self._encode_parts)
+        marks = self._look_up(pc.struct_field(parts, "marks"), self._encode_parts)
+        others = self._look_up(pc.if_else(parts.is_null(), places.dictionary, None), self._encode_words)
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.coalesce(pc.binary_join_element_wise(letters, marks, nothing), others).take(places.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), nothing).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -173,8 +184,7 @@ def _write(definition: str):
         def documents():
             for batch in batches:
                 for part in text_slices(batch, 1):
-                    texts = [text or "" for text in part.column(1).to_pylist()]
-                    for doc_id, ids in zip(part.column(0).to_pylist(), codec.encode(texts)):
+                    for doc_id, ids in zip(part.column(0).to_pylist(), codec.encode(part.column(1).fill_null(""))):
                         yield doc_id, ids + end
 
         held = []

@@ -54,6 +54,18 @@ def test_words_equal_whole_texts(odd_texts):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_share_what_is_known_of_their_parts(monkeypatch):
+    words, marks = ["tree", "Tree", "Été", "x1", "don't"], ["", ",", "...", "?!"]
+    texts = [" ".join(word + mark for word in words for mark in marks), "tree", "", "tree,\ttree  x1\n\nx1", *words]
+    codec = WordCodec(token_frames.vocabulary_definition())
+    expected = [np.array(codec.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(codec.encode(texts)) == expected
+    assert {"tree", "Tree,", "tree?!", "Été..."}.intersection(codec.ids_of) == {"tree"}
+    monkeypatch.setattr(token_frames, "KNOWN_WORDS", 3)      # nearly all is forgotten between the texts
+    assert [ids for text in texts * 2 for ids in codec.encode([text])] == expected * 2
+    assert len(codec.ids_of) + len(codec.ids_of.older) < 20
+
+
 def test_frames_are_independent_and_checked():
     documents = [(5, b"abcd" * 9), (None, b""), (7, b"wxyz")]
     data = b"".join(r + b"\x8f" for r in file_records(documents, 3))
