Scan texts once and shuffle none of them in op1_secret_ownership

Symptom: op1_secret_ownership shuffled 669 MB for 0.5 GB of documents.
Evidence: 571 MB of that were whole texts, read a second time and joined by hash, only to find where a live value stands alone.
Fix: note the places in the first scan and carry them along with the values; to pay for that, patterns are no longer searched twice for the same match, and a short text that every match holds is looked for first.
Effect: at 0.6 GB of input CPU 578 -> 488 s, shuffle 1.07 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 3488 -> 3113 s, shuffle 10.66 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 6.06 GB, longest task 70 -> 79 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 0.6 GB of input CPU 331 -> 282 s, shuffle 0.27 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -14,6 +14,8 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,11 @@ MORE_KINDS = [
     ("jwt", r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
     ("address", r"://[^\s/:@]*:([^\s/@]+)(?=@)", 1, 6),
 ]
-# A value that another text gives with its keyword, standing alone.
-ALONE = ("alone", r"[A-Za-z0-9][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9]", 0, 12)
+# A value that another text gives with its keyword, standing alone.  No match
+# starts inside a word, so the pattern is tried once for each word.
+ALONE = ("alone", r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9]", 0, 12)
+# Every match has one of these in it; they are found much faster than the pattern.
+SIGNS = {"assign": (":", "="), "access": ("AKIA",), "private_key": ("PRIVATE KEY-----",), "jwt": ("eyJ",), "address": ("://",)}
 COMMON_OWNERS = 4          # a value held by so many owners is a copied example
 MIN_CHARACTERS = 6         # different characters that a live-looking value has at least
 PLACEHOLDER = "<secret>"
@@ -45,11 +50,10 @@ _SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string>"
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """All matches in order as structs: text before, the match, and the secret value."""
-    p = F.lit(pattern)
-    whole = F.regexp_extract_all(text, p, F.lit(0))
-    value = whole if group == 0 else F.regexp_extract_all(text, p, F.lit(group))
-    return F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("match"), value.alias("value"))
+    """All matches in order as structs: text before, the match, and the secret value if that is only a part of it."""
+    found = {"match": 0} | ({"value": group} if group else {})
+    return F.arrays_zip(F.split(text, pattern, -1).alias("before"),
+                        *[F.regexp_extract_all(text, F.lit(pattern), F.lit(at)).alias(name) for name, at in found.items()])
 
 
 def find_spans(text: Column, kinds: list[tuple[str, str, int, int]] = KINDS) -> Column:
@@ -61,16 +65,18 @@ def find_spans(text: Column, kinds: list[tuple[str, str, int, int]] = KINDS) ->
 
     def spans_of(rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
         def step(seen: Column, m: Column) -> Column:
+            value = m["value" if group else "match"]
             begin = seen["at"] + F.length(m["before"])
             end = begin + F.coalesce(F.length(m["match"]), F.lit(0))
             span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                            F.lit(kind).alias("kind"), m["value"].alias("value")).cast(_SPAN)
-            spans = F.when(F.length(m["value"]) >= least, F.concat(seen["spans"], F.array(span)))
+                            F.lit(kind).alias("kind"), value.alias("value")).cast(_SPAN)
+            spans = F.when(F.length(value) >= least, F.concat(seen["spans"], F.array(span)))
             return F.struct(end.alias("at"), spans.otherwise(seen["spans"]).alias("spans"))
 
         start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
         found = F.aggregate(_matches(text, pattern, group), start, step, lambda seen: seen["spans"])
-        return F.when(text.rlike(pattern), found).otherwise(none)
+        signs = [text.contains(sign) for sign in SIGNS.get(kind, ())]
+        return F.when((reduce(or_, signs) if signs else F.lit(True)) & text.rlike(pattern), found).otherwise(none)
 
     found = [spans_of(rank, *kind) for rank, kind in enumerate(kinds)]
     return F.array_sort(F.concat(*found))
@@ -110,30 +116,28 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", repository_col: str =
     text = F.coalesce(text_col, F.lit(""))
     rows = cut_lineage(
         docs.select(F.col(id_col).alias("id"), F.col(repository_col).alias("repository"), F.col(owner_col).alias("owner"),
-                    find_spans(text).alias("spans"), find_spans(text, MORE_KINDS).alias("more"), F.md5(text).alias("text_hash"),
-                    F.array_distinct(F.regexp_extract_all(text, F.lit(ALONE[1]), F.lit(0))).alias("words"))
+                    find_spans(text).alias("spans"), find_spans(text, MORE_KINDS).alias("more"), find_spans(text, [ALONE]).alias("words"))
         .withColumn("row", F.monotonically_increasing_id()))
-    who = ["row", "text_hash", "repository", "owner"]
+    who = ["row", "repository", "owner"]
     by_pattern = (rows.where((F.size("spans") > 0) | (F.size("more") > 0))
                   .select(*who, F.explode(F.array_distinct(F.concat("spans.value", "more.value"))).alias("value"))
                   .withColumn("value", F.when(F.length(_bare(F.col("value"))) >= ALONE[3], _bare(F.col("value"))).otherwise(F.col("value"))))
     known = by_pattern.where(F.length("value") >= ALONE[3]).select("value").distinct()
-    alone = rows.select(*who, F.explode("words").alias("value")).join(known, "value", "left_semi").select(*who, "value")
-    candidates = cut_lineage(by_pattern.union(alone).distinct().withColumn("value_hash", F.sha2("value", 256)))
+    alone = rows.select(*who, F.explode("words").alias("word")).select(*who, "word.value", "word").join(known, "value", "left_semi")
+    # the places of a value go along with it, so texts needn't be read again once it is known to be live
+    candidates = cut_lineage(by_pattern.withColumn("word", F.lit(None).cast(_SPAN)).unionByName(alone)
+                             .groupBy(*who, "value").agg(F.collect_list("word").alias("places"))
+                             .withColumn("value_hash", F.sha2("value", 256)))
     random_looking = F.size(F.array_distinct(F.split("value", ""))) >= MIN_CHARACTERS
-    judged = cut_lineage(
+    judged = (
         candidates.join(ownership(candidates), "value_hash")
-        .select("row", "text_hash", "value", (F.col("owners") >= common_owners).alias("example"),
+        .select("row", "value", "places", (F.col("owners") >= common_owners).alias("example"),
                 ((F.col("owners") < common_owners) & random_looking).alias("live"))
-        .groupBy("row", "text_hash").agg(F.count_if("live").alias("n_live"), F.count_if("example").alias("n_example"),
-                                         F.array_sort(F.collect_list(F.when(F.col("live"), F.col("value")))).alias("live_values")))
-    # places of values that stand alone are looked up only in texts that hold live ones
-    holders = judged.where(F.size("live_values") > 0).groupBy("text_hash").agg(F.first("live_values").alias("values"))
-    placed = (docs.select(text.alias("text"), F.md5(text).alias("text_hash")).join(holders, "text_hash")
-              .select("text_hash", F.filter(find_spans(F.col("text"), [ALONE]), lambda s: F.array_contains("values", s["value"])).alias("alone"))
-              .groupBy("text_hash").agg(F.first("alone").alias("alone")))
+        .groupBy("row").agg(F.count_if("live").alias("n_live"), F.count_if("example").alias("n_example"),
+                            F.array_sort(F.collect_list(F.when(F.col("live"), F.col("value")))).alias("live_values"),
+                            F.flatten(F.collect_list(F.when(F.col("live"), F.col("places")))).alias("alone")))
     none = F.array().cast(f"array<{_SPAN}>")
-    found = (rows.drop("words").join(judged.drop("text_hash"), "row", "left").join(placed, "text_hash", "left")
+    found = (rows.drop("words").join(judged, "row", "left")
              .withColumn("live_values", F.coalesce("live_values", F.array().cast("array<string>")))
              .withColumn("more", _outside(F.filter("more", lambda s: F.array_contains("live_values", s["value"])
                                                    | F.array_contains("live_values", _bare(s["value"]))), F.col("spans")))
@@ -146,10 +150,11 @@ def redact(text: Column, live_values: Column) -> Column:
     """The text with every secret whose value is in ``live_values`` replaced by a placeholder."""
     def cleaned(pattern: str, group: int) -> Callable[[Column], Column]:
         def of(text: Column) -> Column:
+            value = "value" if group else "match"
             parts = F.transform(_matches(text, pattern, group), lambda m: F.concat(
                 m["before"], F.when(m["match"].isNull(), F.lit(""))
-                .when(F.array_contains(live_values, m["value"]) | F.array_contains(live_values, _bare(m["value"])),
-                      F.concat(m["match"].substr(F.lit(1), F.length(m["match"]) - F.length(m["value"])), F.lit(PLACEHOLDER)))
+                .when(F.array_contains(live_values, m[value]) | F.array_contains(live_values, _bare(m[value])),
+                      F.concat(m["match"].substr(F.lit(1), F.length(m["match"]) - F.length(m[value])), F.lit(PLACEHOLDER)))
                 .otherwise(m["match"])))
             return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
         return of
